@@ -131,7 +131,10 @@ WHERE {_ENUM_OK} AND ({_REQUIRED_OK})
 
 def with_silver(body: str) -> str:
     """Prefix a query with a ``silver`` CTE holding the clean events."""
-    return f"WITH silver AS ({CLEAN_EVENTS_SQL})\n{body}"
+    text = body.strip()
+    if text[:5].upper() == "WITH ":
+        return f"WITH silver AS ({CLEAN_EVENTS_SQL}),\n{text[5:]}"
+    return f"WITH silver AS ({CLEAN_EVENTS_SQL})\n{text}"
 
 
 PRICE_TOKENS_SQL = with_silver("""
