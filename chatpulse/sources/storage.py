@@ -137,3 +137,23 @@ def read_days(spark: SparkSession, table_path: str, schema=None) -> DataFrame |
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(table_path)
+
+
+def replace_partitions(
+    spark: SparkSession, df: DataFrame, table_path: str, column: str, values: Iterable
+) -> None:
+    """Replace exactly the ``column=value`` partitions of a table with the rows of ``df``."""
+    store = FileStore(spark)
+    run = uuid.uuid4().hex[:12]
+    base = table_path.rstrip("/")
+    staging, trash = f"{base}/_staging/{run}", f"{base}/_trash/{run}"
+    df.write.mode("overwrite").partitionBy(column).parquet(staging)
+    for v in sorted(set(values)):
+        live, new, old = f"{base}/{column}={v}", f"{staging}/{column}={v}", f"{trash}/{column}={v}"
+        if store.exists(live):
+            store.rename(live, old)
+        if store.exists(new):
+            store.rename(new, live)
+    store.delete(staging)
+    if store.exists(trash):
+        store.delete(trash)
