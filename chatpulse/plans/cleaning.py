@@ -13,12 +13,19 @@ from pyspark.sql import functions as F
 from chatpulse import contract
 from chatpulse.functions.numeric import round_half_up
 from chatpulse.operators import cleaning as C
-from chatpulse.sources.tables import read_rate_card, read_telemetry
+from chatpulse.sources.storage import materialized_silver
+from chatpulse.sources.tables import TELEMETRY_EVENTS, read_rate_card, read_telemetry, table_path
 
 
 def clean_events_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver events derived from the feed in ``data_dir``."""
-    return C.clean_events(read_telemetry(spark, data_dir))
+    """Silver events of the feed in ``data_dir``, materialized once per version of the feed.
+
+    The first call for a given feed version (path, size and modification time) runs the
+    cleaning job and publishes silver, partitioned by arrival day and sorted by event time,
+    under the cluster's shared folder; later calls read that table, so every report scans
+    silver in parallel and reads only the columns it needs.
+    """
+    return materialized_silver(spark, table_path(data_dir, TELEMETRY_EVENTS), lambda: read_telemetry(spark, data_dir))
 
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:

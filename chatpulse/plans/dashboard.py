@@ -9,9 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chatpulse.operators import analytics as A
-from chatpulse.operators import cleaning as C
 from chatpulse.operators import gold as G
-from chatpulse.plans.cleaning import CLEAN_EVENTS_SQL, with_silver
+from chatpulse.plans.cleaning import CLEAN_EVENTS_SQL, clean_events_of, with_silver
 from chatpulse.plans.gold import (
     CONVERSATION_STATS_BODY,
     FEEDBACK_CATEGORIES_BODY,
@@ -26,7 +25,7 @@ from chatpulse.sources.tables import DateLike, day_or_latest, in_range, processe
 
 def _feed(spark: SparkSession, data_dir: str):
     bronze = read_telemetry(spark, data_dir)
-    return bronze, C.clean_events(bronze)
+    return bronze, clean_events_of(spark, data_dir)
 
 
 def model_perf_day(spark: SparkSession, data_dir: str, d: DateLike = None) -> DataFrame:

@@ -1,21 +1,21 @@
 """Gold-table jobs computed from the feed in ``data_dir``.
 
-Each job derives silver on the fly (one shuffle for deduplication) and aggregates it. The
-``*_SQL`` constants give the same tables in DuckDB SQL for testing.
+Each job aggregates the silver table of the feed (built once per feed version, see
+:func:`chatpulse.plans.cleaning.clean_events_of`). The ``*_SQL`` constants give the same tables
+in DuckDB SQL for testing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatpulse.operators import cleaning as C
 from chatpulse.operators import gold as G
-from chatpulse.plans.cleaning import with_silver
+from chatpulse.plans.cleaning import clean_events_of, with_silver
 from chatpulse.sources.tables import processed_days, read_telemetry
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.clean_events(read_telemetry(spark, data_dir))
+    return clean_events_of(spark, data_dir)
 
 
 def model_perf(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversation_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """One conversation statistics row per processed day."""
     bronze = read_telemetry(spark, data_dir)
-    return G.conversation_stats(C.clean_events(bronze), processed_days(bronze))
+    return G.conversation_stats(clean_events_of(spark, data_dir), processed_days(bronze))
 
 
 def prompt_analytics(spark: SparkSession, data_dir: str) -> DataFrame:

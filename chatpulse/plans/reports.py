@@ -5,16 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatpulse.operators import cleaning as C
 from chatpulse.operators import gold as G
 from chatpulse.operators import reports as R
-from chatpulse.plans.cleaning import with_silver
+from chatpulse.plans.cleaning import clean_events_of, with_silver
 from chatpulse.plans.gold import MODEL_PERF_BODY, r
 from chatpulse.sources.tables import DateLike, as_date, in_range, read_telemetry
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.clean_events(read_telemetry(spark, data_dir))
+    return clean_events_of(spark, data_dir)
 
 
 def conversation_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +45,7 @@ def latency_trend_slope(spark: SparkSession, data_dir: str, a: DateLike = None,
     """Linear trend of each model's daily mean latency over a range."""
     bronze = read_telemetry(spark, data_dir)
     origin = F.lit(as_date(a)) if a is not None else bronze.select(F.min("event_date")).scalar()
-    return R.latency_trend_slope(G.model_perf(C.clean_events(bronze)), in_range(a, b), origin)
+    return R.latency_trend_slope(G.model_perf(clean_events_of(spark, data_dir)), in_range(a, b), origin)
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:

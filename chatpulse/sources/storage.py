@@ -157,3 +157,49 @@ def replace_partitions(
     store.delete(staging)
     if store.exists(trash):
         store.delete(trash)
+
+
+def source_fingerprint(spark: SparkSession, path: str) -> str:
+    """A short digest of a dataset's path, total size and latest modification time."""
+    import hashlib
+
+    store = FileStore(spark)
+    fs, p = store._p(path)
+    size, mtime = 0, 0
+    it = fs.listFiles(p, True)
+    while it.hasNext():
+        status = it.next()
+        size += int(status.getLen())
+        mtime = max(mtime, int(status.getModificationTime()))
+    qualified = str(fs.makeQualified(p))
+    return hashlib.sha1(f"{qualified}|{size}|{mtime}".encode()).hexdigest()[:16]
+
+
+def materialized_silver(spark: SparkSession, source_path: str, feed) -> DataFrame:
+    """Read the silver table built from ``source_path``, building and publishing it first if needed.
+
+    ``feed`` is a callable returning the delivered feed rows. The table is written to a staging
+    folder of this run and published by one rename, so concurrent or interrupted runs never
+    expose a partial table.
+    """
+    from chatpulse import contract
+    from chatpulse.operators.cleaning import clean_events
+
+    store = FileStore(spark)
+    base = f"{shared_folder(spark).rstrip('/')}/chatpulse-silver"
+    target = f"{base}/{source_fingerprint(spark, source_path)}"
+    if not store.exists(f"{target}/_SUCCESS"):
+        staging = f"{base}/_staging/{uuid.uuid4().hex[:12]}"
+        silver = clean_events(feed())
+        (
+            silver.repartitionByRange("event_date", "event_timestamp")
+            .sortWithinPartitions("event_date", "event_timestamp")
+            .write.mode("overwrite")
+            .partitionBy("event_date")
+            .parquet(staging)
+        )
+        if not store.exists(target):
+            store.rename(staging, target)
+        else:
+            store.delete(staging)
+    return spark.read.schema(contract.SILVER_SCHEMA).parquet(target).select(*contract.COLUMNS)
