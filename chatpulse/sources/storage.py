@@ -130,8 +130,9 @@ def replace_days(
 
 
 def read_days(spark: SparkSession, table_path: str, schema=None) -> DataFrame | None:
-    """Read a day-partitioned table, or ``None`` when it does not exist yet."""
-    if not FileStore(spark).exists(table_path):
+    """Read a partitioned table, or ``None`` when it has no visible partition yet."""
+    visible = [d for d in FileStore(spark).list_dirs(table_path) if not d.startswith(("_", "."))]
+    if not visible:
         return None
     reader = spark.read
     if schema is not None:
