@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatpulse.functions.numeric import round_half_up
@@ -91,10 +91,11 @@ def approx_heavy_users(silver: DataFrame, k: int = HEAVY_COUNTERS, share: float
     total = users.select(F.count(F.lit(1))).scalar()
     summaries = users.mapInPandas(_partition_summary(k), "user_id string, n long")
     merged = summaries.groupBy("user_id").agg(F.sum("n").alias("n"))
-    # Final reduction over the merged summaries (at most k rows per partition, a bounded set).
-    ranked = merged.withColumn("_rank", F.row_number().over(Window.orderBy(F.desc("n"), "user_id")))
-    cut = F.coalesce(ranked.where(F.col("_rank") == k + 1).select("n").scalar(), F.lit(0))
-    estimate = ranked.select("user_id", (F.col("n") - cut).alias("approx_events"))
+    # Final reduction: subtract the (k+1)-th largest merged counter (0 when there are at most k).
+    top = merged.orderBy(F.desc("n"), "user_id").limit(k + 1)
+    cut_row = top.agg(F.count(F.lit(1)).alias("c"), F.min("n").alias("m"))
+    cut = F.coalesce(cut_row.select(F.when(F.col("c") > k, F.col("m"))).scalar(), F.lit(0))
+    estimate = merged.select("user_id", (F.col("n") - cut).alias("approx_events"))
     threshold = F.lit(share) * total - total / F.lit(k + 1.0)
     return estimate.where((F.col("approx_events") > 0) & (F.col("approx_events") >= threshold)).select(
         "user_id",
