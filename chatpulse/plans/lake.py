@@ -95,7 +95,11 @@ def _counts(df: DataFrame | None, table: str, days: list[dt.date]) -> DataFrame:
 
 
 def ingest_landing_job(
-    spark: SparkSession, landing: DataFrame, lake_root: str, days: Sequence[dt.date] | None = None
+    spark: SparkSession,
+    landing: DataFrame,
+    lake_root: str,
+    days: Sequence[dt.date] | None = None,
+    route_versions: bool = False,
 ) -> DataFrame:
     """Classify landing files, write bronze and the bronze-stage quarantine, then the manifest.
 
@@ -107,7 +111,8 @@ def ingest_landing_job(
     run_days = _days_of(landing)
     if not run_days:
         return L.ingest_metrics(L.classify(landing))
-    classified = L.classify(landing).persist(StorageLevel.MEMORY_AND_DISK)
+    classify = L.classify_with_versions if route_versions else L.classify
+    classified = classify(landing).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         replace_days(spark, L.bronze_rows(classified), lake.bronze, run_days, ("event_date", "event_type"))
         replace_days(spark, L.quarantine_records(classified), lake.quarantine(BRONZE), run_days)
@@ -135,6 +140,56 @@ def read_bronze_events(spark: SparkSession, lake_root: str, days: Sequence[dt.da
     return L.typed_events(_select_days(bronze, days))
 
 
+def quarantine_replay_job(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Replay every bronze-stage quarantined file through the current rules.
+
+    Files that are now accepted are added to bronze once (files already in bronze are skipped,
+    so replaying twice changes nothing) and every replayed file is marked in
+    ``quarantine_replays``. Returns event_date, file_name, first_reason, replay_outcome, event_id.
+    """
+    lake = Lake(lake_root)
+    quarantine = read_days(spark, lake.quarantine(BRONZE))
+    if quarantine is None:
+        return spark.createDataFrame(
+            [], "event_date date, file_name string, first_reason string, replay_outcome string, event_id string"
+        )
+    rejected = quarantine.select(
+        "event_date",
+        F.col("original_filename").alias("file_name"),
+        F.col("original_content").alias("content"),
+        F.col("error_class").alias("outcome"),
+    )
+    outcomes = L.replay_outcomes(rejected).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        accepted = outcomes.where(F.col("replay_outcome") == "accepted")
+        ids = F.from_json(F.col("content"), "event_type string, event_id string")
+        new_rows = accepted.select(
+            "event_date", "file_name", ids["event_type"].alias("event_type"), ids["event_id"].alias("event_id"), "content"
+        )
+        bronze = read_days(spark, lake.bronze)
+        if bronze is not None:
+            new_rows = new_rows.join(bronze.select("event_date", "file_name"), ["event_date", "file_name"], "left_anti")
+        new_days = _days_of(new_rows)
+        if new_days:
+            existing = (
+                bronze.where(F.col("event_date").isin(new_days)).select(*new_rows.columns)
+                if bronze is not None
+                else new_rows.limit(0)
+            )
+            replace_days(spark, existing.unionByName(new_rows), lake.bronze, new_days, ("event_date", "event_type"))
+        marks = outcomes.select(
+            "event_date", "file_name", "replay_outcome", F.current_timestamp().alias("replayed_at")
+        )
+        replay_days = _days_of(outcomes)
+        replace_days(spark, marks, f"{lake.root}/quarantine_replays", replay_days)
+        rows = outcomes.drop("content").collect()
+    finally:
+        outcomes.unpersist()
+    return spark.createDataFrame(
+        rows, "event_date date, file_name string, first_reason string, replay_outcome string, event_id string"
+    )
+
+
 # --- Bronze -> silver -------------------------------------------------------------------------
 
 

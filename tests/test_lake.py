@@ -85,3 +85,39 @@ def test_missing_day_is_a_no_op(spark, sf0001, scratch_dir):
     root = os.path.join(scratch_dir, "lake")
     out = K.refresh_days(spark, landing, root, [dt.date(1999, 1, 1)])
     assert out.count() == 0
+
+
+def test_quarantine_replay_appends_once(spark, sf001, scratch_dir):
+    landing = read_landing(spark, sf001)
+    root = os.path.join(scratch_dir, "lake")
+    K.ingest_landing_job(spark, landing, root)
+    before = spark.read.parquet(f"{root}/bronze").count()
+    first = K.quarantine_replay_job(spark, root).collect()
+    rejected = spark.read.parquet(f"{root}/quarantine/stage=bronze").count()
+    assert len(first) == rejected
+    accepted = [r for r in first if r["replay_outcome"] == "accepted"]
+    assert all(r["first_reason"] == "missing_fields" and r["event_id"] is not None for r in accepted)
+    after_one = spark.read.parquet(f"{root}/bronze").count()
+    assert after_one == before + len(accepted)
+    K.quarantine_replay_job(spark, root)
+    assert spark.read.parquet(f"{root}/bronze").count() == after_one
+    marks = spark.read.parquet(f"{root}/quarantine_replays").count()
+    assert marks == rejected
+
+
+def test_version_routing_accepts_legacy_and_rejects_unknown(spark, scratch_dir):
+    import json
+
+    # Documents made up for this test.
+    legacy = json.dumps({"event_id": "e1", "event_type": "feedback", "timestamp": "2026-06-01T00:00:00Z",
+                         "schema_version": "1.0", "feedback_rating": 4})
+    future = json.dumps({"event_id": "e2", "event_type": "feedback", "event_timestamp": "2026-06-01T00:00:00Z",
+                         "schema_version": "9.9"})
+    rows = [(dt.date(2026, 6, 1), "a.json", legacy), (dt.date(2026, 6, 1), "b.json", future)]
+    df = spark.createDataFrame(rows, "event_date date, file_name string, content string")
+    root = os.path.join(scratch_dir, "lake")
+    metrics = {r["outcome"]: r["files"] for r in K.ingest_landing_job(spark, df, root, route_versions=True).collect()}
+    assert metrics == {"accepted": 1, "unknown_schema_version": 1}
+    bronze = spark.read.parquet(f"{root}/bronze").collect()
+    assert [r["event_id"] for r in bronze] == ["e1"]
+    assert json.loads(bronze[0]["content"])["rating_value"] == "4"
