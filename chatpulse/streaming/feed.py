@@ -207,30 +207,44 @@ SESSION_GAP_SECONDS = 30 * 60
 def activity_sessions(silver: DataFrame) -> DataFrame:
     """Runs of a user's events separated by more than 30 minutes of inactivity.
 
-    Events with an id repeated on several days count once. A gaps-and-islands pass over each
-    user's events in time order numbers the sessions; one aggregate then summarises them.
+    Events with an id repeated on several days count once. Two phases keep a very active user
+    from landing in one task: events are first sessionized within (user, UTC day of event time)
+    pieces, then the resulting fragments (far fewer rows than events) are stitched per user
+    whenever the gap between one fragment's end and the next one's start is at most 30 minutes.
     """
     from pyspark.sql import Window
 
+    gap_us = F.lit(SESSION_GAP_SECONDS * 1_000_000)
     events = C.earliest_copy(
         silver.where(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull()).select(
             "event_id", "event_date", "user_id", "event_timestamp", "event_type", "estimated_cost_usd"
         )
+    ).withColumn("_day", F.floor(F.unix_micros("event_timestamp") / F.lit(86_400_000_000)))
+    piece = Window.partitionBy("user_id", "_day").orderBy("event_timestamp", "event_id")
+    gap = F.unix_micros("event_timestamp") - F.lag(F.unix_micros("event_timestamp")).over(piece)
+    marked = events.withColumn("_new", F.when(gap.isNull() | (gap > gap_us), 1).otherwise(0))
+    numbered = marked.withColumn(
+        "_frag", F.sum("_new").over(piece.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    order = Window.partitionBy("user_id").orderBy("event_timestamp", "event_id")
-    gap = F.unix_micros("event_timestamp") - F.lag(F.unix_micros("event_timestamp")).over(order)
-    marked = events.withColumn(
-        "_new", F.when(gap.isNull() | (gap > F.lit(SESSION_GAP_SECONDS * 1_000_000)), 1).otherwise(0)
+    fragments = numbered.groupBy("user_id", "_day", "_frag").agg(
+        F.min("event_timestamp").alias("_start"),
+        F.max("event_timestamp").alias("_end"),
+        F.count(F.lit(1)).alias("_events"),
+        F.count_if(F.col("event_type") == "model_response").alias("_responses"),
+        F.sum(F.col("estimated_cost_usd").cast(EXACT_SUM_TYPE)).alias("_cost"),
     )
-    numbered = marked.withColumn(
-        "_sid", F.sum("_new").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    per_user = Window.partitionBy("user_id").orderBy("_start", "_day", "_frag")
+    frag_gap = F.unix_micros("_start") - F.lag(F.unix_micros("_end")).over(per_user)
+    stitched = fragments.withColumn("_new", F.when(frag_gap.isNull() | (frag_gap > gap_us), 1).otherwise(0))
+    stitched = stitched.withColumn(
+        "_sid", F.sum("_new").over(per_user.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
-    agg = numbered.groupBy("user_id", "_sid").agg(
-        F.min("event_timestamp").alias("session_start"),
-        F.max("event_timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.count_if(F.col("event_type") == "model_response").alias("responses"),
-        F.sum(F.col("estimated_cost_usd").cast(EXACT_SUM_TYPE)).alias("_c"),
+    agg = stitched.groupBy("user_id", "_sid").agg(
+        F.min("_start").alias("session_start"),
+        F.max("_end").alias("session_end"),
+        F.sum("_events").alias("events"),
+        F.sum("_responses").alias("responses"),
+        F.sum("_cost").alias("_c"),
     )
     return agg.select(
         "user_id",
