@@ -184,3 +184,57 @@ FROM (
   FROM telemetry_events
 )
 """
+
+
+def _sql_names_where(checks: list[tuple[str, str]]) -> str:
+    items = ", ".join(f"CASE WHEN {cond} THEN '{name}' END" for name, cond in sorted(checks))
+    return f"list_filter([{items}], lambda x: x IS NOT NULL)"
+
+
+_ENUM_BAD = _sql_names_where(
+    [(c, f"{c} IS NOT NULL AND {c} NOT IN ({_sql_list(v)})") for c, v in contract.ENUMS.items()]
+)
+_needed_by: dict[str, list[str]] = {}
+for _t, _fields in contract.REQUIRED.items():
+    for _f in _fields:
+        _needed_by.setdefault(_f, []).append(_t)
+_MISSING = _sql_names_where(
+    [("event_type", "event_type IS NULL")]
+    + [(f, f"{f} IS NULL AND event_type IN ({_sql_list(ts)})") for f, ts in _needed_by.items()]
+)
+
+ENUM_CHECK_SQL = f"""
+SELECT event_date, event_id, bad_columns FROM (
+  SELECT event_date, event_id, {_ENUM_BAD} AS bad_columns FROM ({DEDUP_KEEP_FIRST_SQL})
+) WHERE len(bad_columns) > 0
+"""
+
+REQUIRED_CHECK_SQL = f"""
+SELECT event_date, event_id, event_type, missing_columns FROM (
+  SELECT event_date, event_id, event_type, {_MISSING} AS missing_columns FROM ({DEDUP_KEEP_FIRST_SQL})
+) WHERE len(missing_columns) > 0
+"""
+
+_UUID = "^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+
+CONTRACT_CHECK_SQL = f"""
+SELECT event_date, event_id, violations FROM (
+  SELECT event_date, event_id, {_sql_names_where([
+      ("bad_timestamp", f"({_sql_parse_ts('event_timestamp')}) IS NULL"),
+      ("bad_event_id", f"NOT regexp_matches(event_id, '{_UUID}')"),
+      ("rating_out_of_range", "rating_value IS NOT NULL AND NOT (rating_value BETWEEN 1 AND 5)"),
+  ])} AS violations
+  FROM ({DEDUP_KEEP_FIRST_SQL})
+) WHERE len(violations) > 0
+"""
+
+SILVER_QUARANTINE_SQL = f"""
+SELECT DISTINCT event_date, source_file, event_id, event_type, ['null_event_id'] AS reasons
+FROM telemetry_events WHERE event_id IS NULL
+UNION ALL
+SELECT event_date, source_file, event_id, event_type,
+       list_sort(list_concat(list_transform(bad, lambda x: 'bad_enum:' || x),
+                             list_transform(miss, lambda x: 'missing:' || x))) AS reasons
+FROM (SELECT *, {_ENUM_BAD} AS bad, {_MISSING} AS miss FROM ({DEDUP_KEEP_FIRST_SQL}))
+WHERE len(bad) > 0 OR len(miss) > 0
+"""

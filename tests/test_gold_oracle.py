@@ -14,6 +14,10 @@ CASES = [
     (PC.silver_metrics, PC.SILVER_METRICS_SQL),
     (PC.derive_event_date, PC.DERIVE_EVENT_DATE_SQL),
     (PC.price_tokens, PC.PRICE_TOKENS_SQL),
+    (PC.enum_check, PC.ENUM_CHECK_SQL),
+    (PC.required_check, PC.REQUIRED_CHECK_SQL),
+    (PC.contract_check, PC.CONTRACT_CHECK_SQL),
+    (PC.silver_quarantine, PC.SILVER_QUARANTINE_SQL),
     (PG.model_perf, PG.MODEL_PERF_SQL),
     (PG.user_activity, PG.USER_ACTIVITY_SQL),
     (PG.conversation_stats, PG.CONVERSATION_STATS_SQL),
