@@ -189,3 +189,22 @@ GROUP BY event_date, feedback_category
 """
 
 FEEDBACK_CATEGORIES_SQL = with_silver(FEEDBACK_CATEGORIES_BODY)
+
+_GOLD_BODIES = {
+    "model_perf": MODEL_PERF_BODY,
+    "user_activity": USER_ACTIVITY_BODY,
+    "conversation_stats": CONVERSATION_STATS_BODY,
+    "prompt_analytics": PROMPT_ANALYTICS_BODY,
+    "feedback_summary": FEEDBACK_SUMMARY_BODY,
+    "feedback_categories": FEEDBACK_CATEGORIES_BODY,
+}
+
+# Rows per gold table and processed day (0 for a table with no rows that day).
+GOLD_MANIFEST_SQL = with_silver(
+    "\nUNION ALL\n".join(
+        f"SELECT '{n}' AS table_name, d.event_date, coalesce(c.rows, 0) AS rows "
+        f"FROM (SELECT DISTINCT event_date FROM telemetry_events) d LEFT JOIN "
+        f"(SELECT event_date, count(*) AS rows FROM ({body}) GROUP BY event_date) c USING (event_date)"
+        for n, body in _GOLD_BODIES.items()
+    )
+)
