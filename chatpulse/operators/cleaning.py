@@ -65,23 +65,6 @@ def dedup_keep_first(bronze: DataFrame) -> DataFrame:
     return kept.select(*[F.col(c) if c in DEDUP_KEYS else F.col(f"_row.{c}").alias(c) for c in bronze.columns])
 
 
-def dedup_with_copies(bronze: DataFrame) -> DataFrame:
-    """Like :func:`dedup_keep_first`, plus ``_copies``: how many rows shared the kept row's key."""
-    cols = [c for c in bronze.columns if c not in DEDUP_KEYS]
-    kept = (
-        bronze.where(F.col("event_id").isNotNull())
-        .groupBy(*DEDUP_KEYS)
-        .agg(
-            F.min_by(F.struct(*cols), F.struct("event_type", "source_file")).alias("_row"),
-            F.count(F.lit(1)).alias("_copies"),
-        )
-    )
-    return kept.select(
-        *[F.col(c) if c in DEDUP_KEYS else F.col(f"_row.{c}").alias(c) for c in bronze.columns],
-        "_copies",
-    )
-
-
 def tag_checks(deduped: DataFrame) -> DataFrame:
     """Add ``bad_columns`` (enum failures) and ``missing_columns`` (required-field failures)."""
     return deduped.withColumn("bad_columns", enum_violations()).withColumn("missing_columns", missing_required())
@@ -154,30 +137,30 @@ def silver_metrics(bronze: DataFrame) -> DataFrame:
     """Per-day accounting of bronze rows into silver.
 
     ``rows_in = null_id_rejects + duplicates_removed + enum_rejects + required_rejects + rows_out``;
-    a row counts once, under the first check it fails.
+    a row counts once, under the first check it fails. One aggregation over (day, event id)
+    serves every count: rows without an id form one group per day (combined map-side), every
+    other group is a kept row whose copies are counted as duplicates.
     """
-    per_day = bronze.groupBy("event_date").agg(
-        F.count(F.lit(1)).alias("rows_in"),
-        F.count_if(F.col("event_id").isNull()).alias("null_id_rejects"),
+    cols = [c for c in bronze.columns if c not in DEDUP_KEYS]
+    grouped = bronze.groupBy(*DEDUP_KEYS).agg(
+        F.min_by(F.struct(*cols), F.struct("event_type", "source_file")).alias("_row"),
+        F.count(F.lit(1)).alias("_copies"),
     )
-    tagged = tag_checks(dedup_with_copies(bronze))
-    enum_bad = F.size("bad_columns") > 0
-    req_bad = F.size("missing_columns") > 0
-    kept = tagged.groupBy("event_date").agg(
-        (F.sum("_copies") - F.count(F.lit(1))).alias("duplicates_removed"),
-        F.count_if(enum_bad).alias("enum_rejects"),
-        F.count_if(~enum_bad & req_bad).alias("required_rejects"),
-        F.count_if(~enum_bad & ~req_bad).alias("rows_out"),
+    kept = grouped.select(
+        *[F.col(c) if c in DEDUP_KEYS else F.col(f"_row.{c}").alias(c) for c in bronze.columns], "_copies"
     )
-    zero = F.lit(0).cast("bigint")
-    return per_day.join(kept, "event_date", "left").select(
-        "event_date",
-        "rows_in",
-        "null_id_rejects",
-        F.coalesce("duplicates_removed", zero).alias("duplicates_removed"),
-        F.coalesce("enum_rejects", zero).alias("enum_rejects"),
-        F.coalesce("required_rejects", zero).alias("required_rejects"),
-        F.coalesce("rows_out", zero).alias("rows_out"),
+    tagged = tag_checks(kept)
+    has_id = F.col("event_id").isNotNull()
+    enum_bad = has_id & (F.size("bad_columns") > 0)
+    req_bad = has_id & (F.size("bad_columns") == 0) & (F.size("missing_columns") > 0)
+    ok = has_id & (F.size("bad_columns") == 0) & (F.size("missing_columns") == 0)
+    return tagged.groupBy("event_date").agg(
+        F.sum("_copies").alias("rows_in"),
+        F.coalesce(F.sum(F.when(~has_id, F.col("_copies"))), F.lit(0).cast("bigint")).alias("null_id_rejects"),
+        F.coalesce(F.sum(F.when(has_id, F.col("_copies") - 1)), F.lit(0).cast("bigint")).alias("duplicates_removed"),
+        F.count_if(enum_bad).alias("enum_rejects"),
+        F.count_if(req_bad).alias("required_rejects"),
+        F.count_if(ok).alias("rows_out"),
     )
 
 
