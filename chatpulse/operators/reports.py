@@ -457,30 +457,45 @@ def latency_breakdown(silver: DataFrame, window: Column) -> DataFrame:
 
 
 def user_tier_history(silver: DataFrame) -> DataFrame:
-    """Slowly changing tier history per user from successful logins (gaps and islands)."""
+    """Slowly changing tier history per user from successful logins (gaps and islands).
+
+    Two phases keep a very active user from being one task: runs of equal tier are first found
+    within (user, UTC day) pieces, then the run fragments (far fewer rows than logins) are
+    stitched per user, starting a new version wherever the tier differs from the previous
+    fragment's.
+    """
     logins = earliest_copy(
         silver.where(
             _et("user_login")
             & (F.col("login_status") == "success")
             & F.col("user_id").isNotNull()
             & F.col("event_timestamp").isNotNull()
-        )
-    )
-    order = Window.partitionBy("user_id").orderBy("event_timestamp", "event_id")
-    changed = F.lag("subscription_tier").over(order).eqNullSafe(F.col("subscription_tier"))
-    marked = logins.select(
-        "user_id",
-        "event_timestamp",
-        "event_id",
-        "subscription_tier",
-        F.when(changed, F.lit(0)).otherwise(F.lit(1)).alias("_new"),
+        ).select("event_id", "event_date", "user_id", "event_timestamp", "subscription_tier")
+    ).withColumn("_day", F.floor(F.unix_micros("event_timestamp") / F.lit(86_400_000_000)))
+    piece = Window.partitionBy("user_id", "_day").orderBy("event_timestamp", "event_id")
+    same = F.lag("subscription_tier").over(piece).eqNullSafe(F.col("subscription_tier")) & F.lag(
+        "event_id"
+    ).over(piece).isNotNull()
+    runs = logins.withColumn("_new", F.when(same, 0).otherwise(1)).withColumn(
+        "_run", F.sum("_new").over(piece.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    fragments = runs.groupBy("user_id", "_day", "_run").agg(
+        F.min_by("subscription_tier", F.struct("event_timestamp", "event_id")).alias("subscription_tier"),
+        F.min(F.struct("event_timestamp", "event_id")).alias("_first"),
+        F.count(F.lit(1)).alias("_logins"),
+    )
+    per_user = Window.partitionBy("user_id").orderBy("_first")
+    continues = F.lag("subscription_tier").over(per_user).eqNullSafe(F.col("subscription_tier")) & F.lag(
+        "_first"
+    ).over(per_user).isNotNull()
+    versioned = fragments.withColumn("_new", F.when(continues, 0).otherwise(1)).withColumn(
+        "version",
+        F.sum("_new").over(per_user.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"),
     )
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    versioned = marked.withColumn("version", F.sum("_new").over(running).cast("int"))
     versions = versioned.groupBy("user_id", "version").agg(
-        F.min_by("subscription_tier", F.struct("event_timestamp", "event_id")).alias("subscription_tier"),
-        F.min("event_timestamp").alias("valid_from"),
-        F.count(F.lit(1)).alias("logins"),
+        F.min_by("subscription_tier", "_first").alias("subscription_tier"),
+        F.min("_first.event_timestamp").alias("valid_from"),
+        F.sum("_logins").alias("logins"),
     )
     nxt = Window.partitionBy("user_id").orderBy("version")
     return versions.select(
