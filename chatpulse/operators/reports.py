@@ -362,29 +362,62 @@ def feedback_by_model(silver: DataFrame) -> DataFrame:
 def attribute_prompt_category(silver: DataFrame, responses: DataFrame) -> DataFrame:
     """As-of join: each response gets the category of its conversation's latest earlier prompt.
 
-    Prompts and responses are stacked and ordered per conversation by (time, prompts before
-    responses at equal time, event id); the last prompt category seen is carried forward. A
-    response with a null timestamp gets no category.
+    "Latest earlier" orders by (time, prompts before responses at equal time, event id). Two
+    phases keep one very long conversation from being one task:
+
+    1. within (conversation, UTC day) pieces, prompts and responses are stacked in that order
+       and the last prompt category seen is carried forward;
+    2. responses that found no prompt earlier in their own day take the last prompt of the
+       latest earlier day, carried forward over one summary row per (conversation, day).
+
+    A response with a null timestamp gets no category.
     """
-    prompts = silver.where(_et("prompt_submitted") & F.col("event_timestamp").isNotNull()).select(
-        "conversation_id", "event_timestamp", "event_id", "prompt_category"
-    ).select(
-        "conversation_id", "event_timestamp", "event_id", F.lit(0).alias("_kind"), "prompt_category",
-        F.lit(None).cast("string").alias("_rid"),
-    )
-    resp = responses.where(F.col("event_timestamp").isNotNull()).select(
-        "conversation_id", "event_timestamp", "event_id", F.lit(1).alias("_kind"),
-        F.lit(None).cast("string").alias("prompt_category"), F.col("event_id").alias("_rid"),
+    day = F.floor(F.unix_micros("event_timestamp") / F.lit(86_400_000_000))
+    prompts = (
+        silver.where(_et("prompt_submitted") & F.col("event_timestamp").isNotNull())
+        .select("conversation_id", "event_timestamp", "event_id", "prompt_category")
+        .withColumn("_day", day)
+    )
+    resp = (
+        responses.where(F.col("event_timestamp").isNotNull())
+        .select("conversation_id", "event_timestamp", "event_id")
+        .withColumn("_day", day)
+    )
+    stacked = prompts.select(
+        "conversation_id", "_day", "event_timestamp", "event_id", F.lit(0).alias("_kind"), "prompt_category"
+    ).unionByName(
+        resp.select(
+            "conversation_id", "_day", "event_timestamp", "event_id", F.lit(1).alias("_kind"),
+            F.lit(None).cast("string").alias("prompt_category"),
+        )
     )
-    w = (
-        Window.partitionBy("conversation_id")
+    piece = (
+        Window.partitionBy("conversation_id", "_day")
         .orderBy("event_timestamp", "_kind", "event_id")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    carried = prompts.unionByName(resp).withColumn(
-        "_cat", F.last("prompt_category", ignorenulls=True).over(w)
+    carried = stacked.withColumn("_seen", F.max(1 - F.col("_kind")).over(piece)).withColumn(
+        "_cat", F.last("prompt_category", ignorenulls=True).over(piece)
+    )
+    in_day = carried.where(F.col("_kind") == 1)
+    resolved = in_day.where(F.col("_seen") == 1).select(F.col("event_id").alias("_rid"), F.col("_cat").alias("prompt_category"))
+    pending = in_day.where(F.col("_seen") == 0).select("conversation_id", "_day", F.col("event_id").alias("_rid"))
+    # One row per (conversation, day with prompts): that day's last prompt category.
+    last_of_day = prompts.groupBy("conversation_id", "_day").agg(
+        F.max_by("prompt_category", F.struct("event_timestamp", "event_id")).alias("_last")
+    )
+    days = (
+        last_of_day.select("conversation_id", "_day", F.lit(0).alias("_kind"), "_last", F.lit(None).cast("string").alias("_rid"))
+        .unionByName(pending.select("conversation_id", "_day", F.lit(1).alias("_kind"), F.lit(None).cast("string").alias("_last"), "_rid"))
+    )
+    # Pending responses sort before their own day's summary, so they see only earlier days.
+    across = (
+        Window.partitionBy("conversation_id")
+        .orderBy("_day", F.desc("_kind"))
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    attributed = carried.where(F.col("_kind") == 1).select("_rid", F.col("_cat").alias("prompt_category"))
+    fallback = days.withColumn("_carry", F.last("_last", ignorenulls=True).over(across)).where(F.col("_kind") == 1)
+    attributed = resolved.unionByName(fallback.select("_rid", F.col("_carry").alias("prompt_category")))
     return responses.select(F.col("event_id").alias("_rid")).join(attributed, "_rid", "left")
 
 

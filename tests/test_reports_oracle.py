@@ -38,3 +38,35 @@ CASES = [
 def test_matches_reference_sql(spark, request, which, job, sql, ordered):
     data_dir = request.getfixturevalue(which)
     assert_matches(job(spark, data_dir), data_dir, sql, ordered=ordered)
+
+
+def test_prompt_attribution_across_days_and_ties(spark):
+    import datetime as dt
+
+    from chatpulse import contract
+    from chatpulse.operators.reports import attribute_prompt_category
+
+    def ev(eid, etype, ts, cat=None, conv="c1"):
+        row = {c: None for c in contract.COLUMNS}
+        row.update(event_id=eid, event_type=etype, event_date=dt.date(2026, 6, 2), conversation_id=conv,
+                   event_timestamp=ts, prompt_category=cat)
+        return row
+
+    t = dt.datetime
+    # Events made up for this test.
+    rows = [
+        ev("p0", "prompt_submitted", t(2026, 6, 1, 23, 59), "coding"),
+        ev("r1", "model_response", t(2026, 6, 2, 0, 1)),              # previous day's prompt
+        ev("p2", "prompt_submitted", t(2026, 6, 2, 0, 5), "math"),
+        ev("p3", "prompt_submitted", t(2026, 6, 2, 0, 5), "writing"),  # same time, greater id wins
+        ev("r4", "model_response", t(2026, 6, 2, 0, 5)),              # prompt at equal time counts
+        ev("r5", "model_response", t(2026, 6, 1, 8, 0)),              # nothing earlier
+        ev("r6", "model_response", None),                              # no timestamp
+        ev("r7", "model_response", t(2026, 6, 5, 9, 0)),              # several days later
+        ev("q1", "prompt_submitted", t(2026, 6, 3, 1, 0), "research", conv="c2"),
+        ev("s1", "model_response", t(2026, 6, 3, 2, 0), conv="c2"),
+    ]
+    silver = spark.createDataFrame(rows, contract.SILVER_SCHEMA)
+    responses = silver.where("event_type = 'model_response'")
+    got = {r["_rid"]: r["prompt_category"] for r in attribute_prompt_category(silver, responses).collect()}
+    assert got == {"r1": "coding", "r4": "writing", "r5": None, "r6": None, "r7": "writing", "s1": "research"}
