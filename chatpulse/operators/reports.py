@@ -191,14 +191,21 @@ def late_arrival_report(silver: DataFrame) -> DataFrame:
 
 
 def duplicate_report(bronze: DataFrame) -> DataFrame:
-    """Per-day redeliveries and conflicts in the raw feed."""
-    payload_cols = [c for c in bronze.columns if c not in ("source_file",)]
-    per_day = bronze.groupBy("event_date").agg(
-        F.count(F.lit(1)).alias("records"), F.count_if(F.col("event_id").isNull()).alias("null_ids")
+    """Per-day redeliveries and conflicts in the raw feed.
+
+    One aggregation turns the feed into its distinct records with their multiplicity (identical
+    redeliveries are combined map-side); every count below derives from that frame, so the raw
+    feed is scanned and shuffled once.
+    """
+    payload_cols = [c for c in bronze.columns if c != "source_file"]
+    records = bronze.groupBy(*bronze.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_day = records.groupBy("event_date").agg(
+        F.sum("_n").alias("records"),
+        F.count(F.lit(1)).alias("distinct_records"),
+        F.coalesce(F.sum(F.when(F.col("event_id").isNull(), F.col("_n"))), F.lit(0).cast("bigint")).alias("null_ids"),
     )
-    distinct_records = bronze.distinct().groupBy("event_date").agg(F.count(F.lit(1)).alias("distinct_records"))
     per_id = (
-        bronze.where(F.col("event_id").isNotNull())
+        records.where(F.col("event_id").isNotNull())
         .select("event_date", "event_id", F.struct(*payload_cols).alias("_payload"))
         .distinct()
         .groupBy("event_date", "event_id")
@@ -212,18 +219,14 @@ def duplicate_report(bronze: DataFrame) -> DataFrame:
         F.count_if(F.col("_first") < F.col("event_date")).alias("repeated_from_earlier_day"),
     )
     zero = F.lit(0).cast("bigint")
-    return (
-        per_day.join(distinct_records, "event_date", "left")
-        .join(ids, "event_date", "left")
-        .select(
-            "event_date",
-            "records",
-            "distinct_records",
-            "null_ids",
-            F.coalesce("ids", zero).alias("ids"),
-            F.coalesce("conflicting_ids", zero).alias("conflicting_ids"),
-            F.coalesce("repeated_from_earlier_day", zero).alias("repeated_from_earlier_day"),
-        )
+    return per_day.join(ids, "event_date", "left").select(
+        "event_date",
+        "records",
+        "distinct_records",
+        "null_ids",
+        F.coalesce("ids", zero).alias("ids"),
+        F.coalesce("conflicting_ids", zero).alias("conflicting_ids"),
+        F.coalesce("repeated_from_earlier_day", zero).alias("repeated_from_earlier_day"),
     )
 
 
