@@ -121,3 +121,37 @@ def test_version_routing_accepts_legacy_and_rejects_unknown(spark, scratch_dir):
     bronze = spark.read.parquet(f"{root}/bronze").collect()
     assert [r["event_id"] for r in bronze] == ["e1"]
     assert json.loads(bronze[0]["content"])["rating_value"] == "4"
+
+
+def _day_files(root, day):
+    found = {}
+    for dirpath, _, files in os.walk(root):
+        if f"event_date={day}" in dirpath and "/_" not in dirpath:
+            for f in files:
+                p = os.path.join(dirpath, f)
+                found[p] = (os.path.getsize(p), os.path.getmtime(p))
+    return found
+
+
+def test_backfill_leaves_other_days_untouched(spark, sf0001, scratch_dir):
+    landing = read_landing(spark, sf0001)
+    root = os.path.join(scratch_dir, "lake")
+    days = K._days_of(landing)[:3]
+    K.refresh_days(spark, landing, root, days)
+    before = {d: _day_files(root, d) for d in (days[0], days[2])}
+    assert all(before.values())
+    K.refresh_days(spark, landing, root, [days[1]])
+    after = {d: _day_files(root, d) for d in (days[0], days[2])}
+    assert after == before
+
+
+def test_ingest_round_trip(spark, sf0001, scratch_dir):
+    from chatpulse.operators import landing as L
+
+    landing = read_landing(spark, sf0001)
+    root = os.path.join(scratch_dir, "lake")
+    K.ingest_landing_job(spark, landing, root)
+    stored = spark.read.parquet(f"{root}/bronze").select("event_date", "file_name", "event_type", "event_id", "content")
+    assert _rows(stored) == _rows(L.bronze_rows(L.classify(landing)))
+    rejected = spark.read.parquet(f"{root}/quarantine/stage=bronze").count()
+    assert stored.count() + rejected == landing.count()
