@@ -121,3 +121,21 @@ def windows(words: Words, size: int, short: bool = False) -> tuple[np.ndarray, n
         whole |= few
     at, end = at[whole], end[whole]
     return span_hashes(word_hashes(words), at, end), at
+
+
+def join_words(words: Words, keep: np.ndarray) -> pa.Array:
+    """Each text's kept words, joined by one space."""
+    starts, ends, text = words.starts[keep], words.ends[keep], words.text[keep]
+    follows = np.append(text[1:] == text[:-1], False)[: len(text)]
+    length = ends - starts + follows
+    stop = np.cumsum(length)
+    out = np.full(int(stop[-1]) if len(stop) else 0, 0x20, np.uint8)
+    letters = np.ones(len(out), bool)
+    letters[stop[follows] - 1] = False
+    edge = np.zeros(len(words.data) + 1, np.int8)
+    edge[starts] += 1
+    edge[ends] -= 1
+    out[letters] = words.data[np.cumsum(edge[:-1], dtype=np.int8).astype(bool)]
+    borders = np.concatenate(([0], stop))[np.searchsorted(text, np.arange(len(words.offsets)))]
+    joined = pa.Array.from_buffers(pa.large_string(), len(borders) - 1, [None, pa.py_buffer(borders), pa.py_buffer(out)])
+    return joined.cast(pa.string())
