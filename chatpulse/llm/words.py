@@ -28,7 +28,7 @@ LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 
 _BASE = 0x9E3779B97F4A7C15
-_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
+BYTE_VALUES = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 _powers = np.ones((2, 1), np.uint64)
 
 
@@ -103,7 +103,7 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
 
 
 def word_hashes(words: Words) -> np.ndarray:
-    return span_hashes(_VALUES[words.data], words.starts, words.ends)
+    return span_hashes(BYTE_VALUES[words.data], words.starts, words.ends)
 
 
 def windows(words: Words, size: int, short: bool = False) -> tuple[np.ndarray, np.ndarray]:
