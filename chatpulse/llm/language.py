@@ -74,12 +74,13 @@ def _text_counts(batches):
 
 
 def _shares(batches):
-    """Each text's n-grams and the shares of the text that they make up."""
+    """Each text's n-grams (int32) and the shares of the text that they make up (float32)."""
     for piece in pieces(batches, "text"):
         grams, borders = n_grams(piece["text"])
         rows = [np.unique(grams[a:b], return_counts=True) for a, b in zip(borders[:-1], borders[1:])]
-        share = [(count / max(1, count.sum())).tolist() for _, count in rows]
-        columns = [piece["language"], pa.array([g.tolist() for g, _ in rows], pa.list_(pa.int32())), pa.array(share, pa.list_(pa.float64()))]
+        held = pa.array([g.astype(np.int32).tobytes() for g, _ in rows], pa.binary())
+        share = pa.array([(count / max(1, count.sum())).astype(np.float32).tobytes() for _, count in rows], pa.binary())
+        columns = [piece["language"], held, share]
         yield pa.RecordBatch.from_arrays(columns, ["language", "grams", "shares"])
 
 
@@ -141,9 +142,12 @@ def fit_language_model(docs: DataFrame, text: str, language: str, per_language:
 
     share = F.element_at(F.create_map(*[F.lit(x) for k in names for x in (k, min(1.0, per_language / sizes[k]))]), F.col("language"))
     drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30)
-    sample = rows.where(drawn).mapInArrow(_shares, "language string, grams array<int>, shares array<double>").collect()
+    sample = rows.where(drawn).mapInArrow(_shares, "language string, grams binary, shares binary").collect()
     sample.sort(key=lambda r: (r["language"], r["grams"], r["shares"]))
-    texts = [(g := np.array(r["grams"], np.int64), np.array(r["shares"]) * rarity[g], names.index(r["language"])) for r in sample]
+    texts = []
+    for row in sample:
+        grams = np.frombuffer(row["grams"], np.int32)
+        texts.append((grams, (np.frombuffer(row["shares"], np.float32) * rarity[grams]).astype(np.float32), names.index(row["language"])))
     learned, left = [t for i, t in enumerate(texts) if i % 5], texts[::5]
     weights, bias = fit_weights(learned, len(names))
     scores = np.array([x @ weights[g] + bias for g, x, _ in left])
