@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 import zlib
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql.window import Window
 
 from chatpulse.llm.vocabulary import DistinctEncoder
 from chatpulse.llm.wavelet import dump_shard, load_shard
+from chatpulse.llm.words import pieces, text_bytes
 from chatpulse.sources.storage import run_folder
 from chatpulse.sources.tables import read_table
 
@@ -31,12 +33,28 @@ SHARD_TOKENS = 1 << 22
 BEFORE_SPACE = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}] "
 
 
-class TextEncoder:
-    """Whole texts to ids of a byte-level vocabulary, encoding each distinct word once.
+LETTER, STOP, BLANK = np.zeros((3, 256), bool)
+LETTER[[c for c in range(128) if chr(c).isalpha()]] = True
+STOP[list(b".,:;!?|\n")] = True
+BLANK[[0x20, *range(0x09, 0x0E), *range(0x1C, 0x20)]] = True
+
 
-    The vocabulary's split pattern never takes a letter, digit or sign together with a space that
-    follows it. A text is therefore cut before its spaces, unless white space stands there.
+def _cuts(data: np.ndarray) -> np.ndarray:
+    """Places where no token of a byte-level vocabulary with the usual split pattern can reach across.
+
+    These are: before a space that follows no white space, between a letter and a stop, and between
+    a single line break and a letter.
     """
+    cut = np.zeros(len(data) + 1, bool)
+    if len(data) > 1:
+        last, this = data[:-1], data[1:]
+        cut[1:-1] = (this == 0x20) & ~BLANK[last] | STOP[this] & LETTER[last]
+        cut[2:-1] |= (LETTER[this] & (last == 10))[1:] & ~BLANK[data[:-2]] & (data[:-2] < 0x80)
+    return cut
+
+
+class TextEncoder:
+    """Whole texts to ids of a byte-level vocabulary, encoding each distinct word once."""
 
     def __init__(self, file: str):
         from tokenizers import Tokenizer
@@ -55,25 +73,29 @@ class TextEncoder:
         for special in self._special:
             whole = pc.or_(whole, pc.match_substring(texts, special))
         whole = whole.to_numpy(zero_copy_only=False)
-        parts = pc.split_pattern(pc.if_else(pa.array(whole), "", texts), " ")
-        words, text = parts.flatten(), parts.value_parent_indices().to_numpy()
-        first = np.append(True, text[1:] != text[:-1])
-        words = pc.binary_join_element_wise(pc.if_else(pa.array(first), "", " "), words, "")
-        ids, count = self._words(words)
-        length = np.bincount(text, weights=count, minlength=len(texts)).astype(np.int64)
-        if not whole.any():
-            return ids, length
-        split = np.split(ids, np.cumsum(length)[:-1])
-        for i, row in zip(np.flatnonzero(whole), self._encode(texts.filter(pa.array(whole)).to_pylist())):
-            split[i] = np.array(row, np.uint32)
-        return np.concatenate(split), np.fromiter(map(len, split), np.int64, len(split))
+        data, offsets = text_bytes(texts)
+        cut = _cuts(data)
+        for i in np.flatnonzero(whole):
+            cut[offsets[i] : offsets[i + 1]] = False
+        cut[offsets] = True
+        borders = np.flatnonzero(cut)
+        buffers = [None, pa.py_buffer(borders), pa.py_buffer(np.ascontiguousarray(data))]
+        ids, count = self._words(pa.Array.from_buffers(pa.large_string(), len(borders) - 1, buffers))
+        before = np.concatenate(([0], np.cumsum(count)))
+        return ids, np.diff(before[np.searchsorted(borders, offsets)])
+
+
+@lru_cache(maxsize=1)
+def _encoder(file: str) -> TextEncoder:
+    """The worker's encoder, which keeps the words it has seen from task to task."""
+    return TextEncoder(file)
 
 
 def _write(file: str, folder: str, end_id: int):
     def run(batches):
         from pyarrow import fs
 
-        encoder, (store, base) = TextEncoder(file), fs.FileSystem.from_uri(folder)
+        encoder, (store, base) = _encoder(file), fs.FileSystem.from_uri(folder)
         store.create_dir(base, recursive=True)
         partition, attempt, part = TaskContext.get().partitionId(), uuid.uuid4().hex[:12], 0
         held, size = [], 0
@@ -85,11 +107,11 @@ def _write(file: str, folder: str, end_id: int):
                 out.write(dump_shard(docs, lengths, ids))
             return pa.RecordBatch.from_pydict({"file": [name], "tokens": [len(ids)]})
 
-        for batch in batches:
-            ids, length = encoder(batch["text"])
+        for piece in pieces(batches, "text"):
+            ids, length = encoder(piece["text"])
             end = np.cumsum(length)
             ids, length = np.insert(ids, end, end_id), length + 1
-            docs, end = pc.fill_null(batch["id"], -1).to_numpy(), np.cumsum(length)
+            docs, end = pc.fill_null(piece["id"], -1).to_numpy(), np.cumsum(length)
             start = 0
             while start < len(length):
                 done = end[start - 1] if start else 0

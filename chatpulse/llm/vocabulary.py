@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +33,11 @@ class DistinctEncoder:
         if new:
             ids = self._encode(new)
             length = np.fromiter(map(len, ids), np.int64, len(ids))
-            flat = np.fromiter((i for row in ids for i in row), np.uint32, int(length.sum()))
+            flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(length.sum()))
             self._place.update(zip(new, range(len(self._borders) - 1, len(self._borders) - 1 + len(new))))
             self._ids = np.concatenate((self._ids, flat))
             self._borders = np.concatenate((self._borders, self._borders[-1] + np.cumsum(length)))
-        place = np.fromiter((self._place[s] for s in distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+        place = np.fromiter(map(self._place.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
         start, count = self._borders[place], self._borders[place + 1] - self._borders[place]
         before = np.cumsum(count) - count
         return self._ids[np.repeat(start - before, count) + np.arange(int(count.sum()))], count
