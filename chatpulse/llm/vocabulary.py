@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Distinct strings that a worker remembers between batches.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
 
 
 class DistinctEncoder:

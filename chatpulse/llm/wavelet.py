@@ -31,8 +31,9 @@ class WaveletMatrix:
         depth = max(1, int(ids.max()).bit_length() if n else 1)
         width = -(-n // (8 * BLOCK_BYTES)) * BLOCK_BYTES
         planes = np.zeros((depth, width), np.uint8)
+        ids = ids.astype(np.uint16 if depth <= 16 else np.uint32)
         for k in range(depth):
-            on = (ids >> np.uint32(depth - 1 - k)) & np.uint32(1) > 0
+            on = ids & ids.dtype.type(1 << (depth - 1 - k)) != 0
             packed = np.packbits(on, bitorder="little")
             planes[k, : len(packed)] = packed
             ids = np.concatenate((ids[~on], ids[on]))
@@ -91,13 +92,14 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """The whole sequence."""
-        out = np.zeros(self.n, np.uint32)
-        for k in reversed(range(len(self.planes))):
+        depth = len(self.planes)
+        out = np.zeros(self.n, np.uint16 if depth <= 16 else np.uint32)
+        for k in reversed(range(depth)):
             on, below = self._bits(k), out
-            out = np.empty(self.n, np.uint32)
-            out[~on] = below[: int(self.zeros[k])]
-            out[on] = below[int(self.zeros[k]) :] | np.uint32(1 << (len(self.planes) - 1 - k))
-        return out
+            below[int(self.zeros[k]) :] |= below.dtype.type(1 << (depth - 1 - k))
+            out = np.empty_like(below)
+            out[~on], out[on] = below[: int(self.zeros[k])], below[int(self.zeros[k]) :]
+        return out.astype(np.uint32)
 
 
 def dump_shard(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> bytes:
