@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Money and rounded metrics are summed in this exact decimal type so the total does not depend
-# on the order in which partitions are combined.
+# on the order in which partitions are combined. Values that it can't hold are left out.
 EXACT_SUM_TYPE = "decimal(30,9)"
 
 
@@ -26,7 +26,7 @@ def round_half_up(c: Column | str, digits: int) -> Column:
 def exact_sum(c: Column | str) -> Column:
     """Sum a double column as an exact decimal and return a double."""
     x = F.col(c) if isinstance(c, str) else c
-    return F.sum(x.cast(EXACT_SUM_TYPE)).cast("double")
+    return F.sum(x.try_cast(EXACT_SUM_TYPE)).cast("double")
 
 
 def exact_mean(c: Column | str) -> Column:

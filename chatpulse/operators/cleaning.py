@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from chatpulse import contract
 from chatpulse.functions.timecols import is_iso_datetime, parse_instant, utc_date
 
-UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$"
+UUID_PATTERN = r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}\z"
 
 DEDUP_KEYS = ("event_date", "event_id")
 

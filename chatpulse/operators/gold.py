@@ -100,7 +100,7 @@ def model_perf(silver: DataFrame) -> DataFrame:
             F.count("time_to_first_token_ms").alias("ttft_n"),
             F.sum("prompt_token_count").alias("in_tok"),
             F.sum("response_token_count").alias("out_tok"),
-            F.sum(F.col("estimated_cost_usd").cast(EXACT_SUM_TYPE)).alias("cost"),
+            F.sum(F.col("estimated_cost_usd").try_cast(EXACT_SUM_TYPE)).alias("cost"),
             F.count("estimated_cost_usd").alias("cost_n"),
         )
     )
@@ -183,7 +183,7 @@ def user_activity(silver: DataFrame) -> DataFrame:
             F.count_if(is_resp).alias("_requests"),
             F.sum(F.when(is_resp, F.col("prompt_token_count"))).alias("total_input_tokens"),
             F.sum(F.when(is_resp, F.col("response_token_count"))).alias("total_output_tokens"),
-            F.sum(F.when(is_resp, F.col("estimated_cost_usd").cast(EXACT_SUM_TYPE))).cast("double").alias("_cost"),
+            F.sum(F.when(is_resp, F.col("estimated_cost_usd").try_cast(EXACT_SUM_TYPE))).cast("double").alias("_cost"),
             F.avg(F.when(is_resp, F.col("total_latency_ms"))).alias("_lat"),
             F.count_if(is_prompt).alias("_prompts"),
             F.avg(F.when(is_prompt, F.col("prompt_char_count"))).alias("_plen"),

@@ -23,7 +23,7 @@ MODEL = ("model_name", "model_provider")
 
 
 def _cost_sum(cond: Column | None = None) -> Column:
-    c = F.col("estimated_cost_usd").cast(EXACT_SUM_TYPE)
+    c = F.col("estimated_cost_usd").try_cast(EXACT_SUM_TYPE)
     return F.sum(c if cond is None else F.when(cond, c))
 
 
@@ -117,7 +117,7 @@ def rolling_7day_model_metrics(model_perf: DataFrame) -> DataFrame:
         *MODEL,
         F.sum("invocation_count").over(w).alias("invocations_7d"),
         F.sum("success_count").over(w).alias("successes_7d"),
-        F.sum(F.col("total_cost_usd").cast(EXACT_SUM_TYPE)).over(w).cast("double").alias("_cost"),
+        F.sum(F.col("total_cost_usd").try_cast(EXACT_SUM_TYPE)).over(w).cast("double").alias("_cost"),
         F.count(F.lit(1)).over(w).alias("days_7d"),
     )
     return rolled.select(

@@ -180,23 +180,20 @@ FROM ({MODEL_PERF_BODY}) GROUP BY model_name, model_provider
 ORDER BY avg_success_rate, model_name, model_provider
 """)
 
+# The daily tables' rows are stacked and summed by day; days without a model response are left out.
 DAILY_KPIS_SQL = with_silver(f"""
-SELECT mp.event_date, total_invocations, total_cost_usd, avg_latency, avg_success_rate,
-       avg_rating, total_feedback, total_conversations_started
-FROM (
-  SELECT event_date, CAST(sum(invocation_count) AS BIGINT) AS total_invocations,
-    CAST(sum(CAST(total_cost_usd AS {_DEC})) AS DOUBLE) AS total_cost_usd,
-    CAST(sum(CAST(avg_latency_ms AS {_DEC})) AS DOUBLE) / count(avg_latency_ms) AS avg_latency,
-    CAST(sum(CAST(success_rate_pct AS {_DEC})) AS DOUBLE) / count(success_rate_pct) AS avg_success_rate
-  FROM ({MODEL_PERF_BODY}) GROUP BY event_date
-) mp
-LEFT JOIN (
-  SELECT event_date, CAST(sum(CAST(avg_rating AS {_DEC})) AS DOUBLE) / count(avg_rating) AS avg_rating,
-         CAST(sum(count) AS BIGINT) AS total_feedback
-  FROM ({FEEDBACK_SUMMARY_BODY}) GROUP BY event_date
-) fb ON fb.event_date = mp.event_date
-LEFT JOIN ({CONVERSATION_STATS_BODY}) cs ON cs.event_date = mp.event_date
-ORDER BY mp.event_date
+WITH stacked AS (
+  SELECT event_date, invocation_count, total_cost_usd, avg_latency_ms, success_rate_pct FROM ({MODEL_PERF_BODY})
+  UNION ALL BY NAME SELECT event_date, avg_rating AS rating, count AS feedback FROM ({FEEDBACK_SUMMARY_BODY})
+  UNION ALL BY NAME SELECT event_date, total_conversations_started AS started FROM ({CONVERSATION_STATS_BODY})
+)
+SELECT event_date, CAST(sum(invocation_count) AS BIGINT) AS total_invocations,
+  CAST(sum(CAST(total_cost_usd AS {_DEC})) AS DOUBLE) AS total_cost_usd,
+  CAST(sum(CAST(avg_latency_ms AS {_DEC})) AS DOUBLE) / count(avg_latency_ms) AS avg_latency,
+  CAST(sum(CAST(success_rate_pct AS {_DEC})) AS DOUBLE) / count(success_rate_pct) AS avg_success_rate,
+  CAST(sum(CAST(rating AS {_DEC})) AS DOUBLE) / count(rating) AS avg_rating,
+  CAST(sum(feedback) AS BIGINT) AS total_feedback, CAST(sum(started) AS BIGINT) AS total_conversations_started
+FROM stacked GROUP BY event_date HAVING count(invocation_count) > 0 ORDER BY event_date
 """)
 
 LATENCY_HEATMAP_SQL = with_silver("""

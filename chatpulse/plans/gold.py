@@ -105,31 +105,29 @@ GROUP BY event_date, user_id
 
 LATEST_TIER_SQL = with_silver(LATEST_TIER_BODY)
 
+_RESPONSE = "FILTER (WHERE event_type = 'model_response')"
+_PROMPT = "FILTER (WHERE event_type = 'prompt_submitted')"
+_USER_COST = f"CAST(sum(CAST(estimated_cost_usd AS DECIMAL(30,9))) {_RESPONSE} AS DOUBLE)"
+
+# A figure is null, not 0, for a user without any event of its kind that day.
 USER_ACTIVITY_BODY = f"""
-SELECT u.user_id,
-  l.login_count, l.successful_logins,
-  m.total_requests, m.total_input_tokens, m.total_output_tokens, m.total_cost_usd, m.avg_latency_ms,
-  p.prompt_count, p.avg_prompt_length,
-  s.session_count, c.conversation_count,
-  t.subscription_tier, u.event_date
-FROM (SELECT DISTINCT event_date, user_id FROM silver WHERE user_id IS NOT NULL) u
-LEFT JOIN (SELECT event_date, user_id, count(*) AS login_count,
-                  count(*) FILTER (WHERE login_status = 'success') AS successful_logins
-           FROM silver WHERE event_type = 'user_login' GROUP BY ALL) l USING (event_date, user_id)
-LEFT JOIN (SELECT event_date, user_id, count(*) AS total_requests,
-                  CAST(sum(prompt_token_count) AS BIGINT) AS total_input_tokens,
-                  CAST(sum(response_token_count) AS BIGINT) AS total_output_tokens,
-                  {r("CAST(sum(CAST(estimated_cost_usd AS DECIMAL(30,9))) AS DOUBLE)", 4)} AS total_cost_usd,
-                  {r("avg(total_latency_ms)", 1)} AS avg_latency_ms
-           FROM silver WHERE event_type = 'model_response' GROUP BY ALL) m USING (event_date, user_id)
-LEFT JOIN (SELECT event_date, user_id, count(*) AS prompt_count,
-                  {r("avg(prompt_char_count)", 1)} AS avg_prompt_length
-           FROM silver WHERE event_type = 'prompt_submitted' GROUP BY ALL) p USING (event_date, user_id)
-LEFT JOIN (SELECT event_date, user_id, count(DISTINCT session_id) AS session_count
-           FROM silver WHERE session_id IS NOT NULL GROUP BY ALL) s USING (event_date, user_id)
-LEFT JOIN (SELECT event_date, user_id, count(*) AS conversation_count
-           FROM silver WHERE event_type = 'conversation_started' GROUP BY ALL) c USING (event_date, user_id)
-LEFT JOIN ({LATEST_TIER_BODY}) t USING (event_date, user_id)
+SELECT user_id,
+  nullif(count_if(event_type = 'user_login'), 0) AS login_count,
+  CASE WHEN bool_or(event_type = 'user_login')
+       THEN count_if(event_type = 'user_login' AND login_status = 'success') END AS successful_logins,
+  nullif(count_if(event_type = 'model_response'), 0) AS total_requests,
+  CAST(sum(prompt_token_count) {_RESPONSE} AS BIGINT) AS total_input_tokens,
+  CAST(sum(response_token_count) {_RESPONSE} AS BIGINT) AS total_output_tokens,
+  {r(_USER_COST, 4)} AS total_cost_usd,
+  {r(f"avg(total_latency_ms) {_RESPONSE}", 1)} AS avg_latency_ms,
+  nullif(count_if(event_type = 'prompt_submitted'), 0) AS prompt_count,
+  {r(f"avg(prompt_char_count) {_PROMPT}", 1)} AS avg_prompt_length,
+  nullif(count(DISTINCT session_id), 0) AS session_count,
+  nullif(count_if(event_type = 'conversation_started'), 0) AS conversation_count,
+  arg_max(subscription_tier, (event_timestamp IS NOT NULL, event_timestamp, event_id))
+    FILTER (WHERE event_type = 'user_login' AND login_status = 'success') AS subscription_tier,
+  event_date
+FROM silver WHERE user_id IS NOT NULL GROUP BY user_id, event_date
 """
 
 USER_ACTIVITY_SQL = with_silver(USER_ACTIVITY_BODY)

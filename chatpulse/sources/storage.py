@@ -10,6 +10,8 @@ redoes the whole swap, so restarts converge to the same tables.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import inspect
 import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
@@ -162,8 +164,6 @@ def replace_partitions(
 
 def source_fingerprint(spark: SparkSession, path: str) -> str:
     """A short digest of a dataset's path, total size and latest modification time."""
-    import hashlib
-
     store = FileStore(spark)
     fs, p = store._p(path)
     size, mtime = 0, 0
@@ -176,31 +176,38 @@ def source_fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha1(f"{qualified}|{size}|{mtime}".encode()).hexdigest()[:16]
 
 
+def cleaning_version() -> str:
+    """A digest of the cleaning rules, so that rows cleaned by older rules are not served."""
+    from chatpulse import contract
+    from chatpulse.functions import numeric, timecols
+    from chatpulse.operators import cleaning
+
+    sources = "".join(inspect.getsource(m) for m in (contract, numeric, timecols, cleaning))
+    return hashlib.sha1(sources.encode()).hexdigest()[:12]
+
+
 def materialized_silver(spark: SparkSession, source_path: str, feed) -> DataFrame:
-    """Read the silver table built from ``source_path``, building and publishing it first if needed.
+    """Read the silver table built from ``source_path``, building it first if needed.
 
-    ``feed`` is a callable returning the delivered feed rows. The table is written to a staging
-    folder of this run and published by one rename, so concurrent or interrupted runs never
-    expose a partial table.
+    ``feed`` is a callable returning the delivered feed rows. Every build writes a folder of its
+    own, and only folders that Spark has marked as complete are read. An interrupted build is
+    therefore never served, and builds that run at the same time don't meet.
     """
     from chatpulse import contract
     from chatpulse.operators.cleaning import clean_events
 
     store = FileStore(spark)
     base = f"{shared_folder(spark).rstrip('/')}/chatpulse-silver"
-    target = f"{base}/{source_fingerprint(spark, source_path)}"
-    if not store.exists(f"{target}/_SUCCESS"):
-        staging = f"{base}/_staging/{uuid.uuid4().hex[:12]}"
-        silver = clean_events(feed())
+    versions = f"{base}/{source_fingerprint(spark, source_path)}-{cleaning_version()}"
+    complete = (f"{versions}/{d}" for d in sorted(store.list_dirs(versions)))
+    target = next((d for d in complete if store.exists(f"{d}/_SUCCESS")), None)
+    if target is None:
+        target = f"{versions}/{uuid.uuid4().hex[:12]}"
         (
-            silver.repartitionByRange("event_date", "event_timestamp")
+            clean_events(feed())
+            .repartitionByRange("event_date", "event_timestamp", "event_id")
             .sortWithinPartitions("event_date", "event_timestamp")
-            .write.mode("overwrite")
-            .partitionBy("event_date")
-            .parquet(staging)
+            .write.partitionBy("event_date")
+            .parquet(target)
         )
-        if not store.exists(target):
-            store.rename(staging, target)
-        else:
-            store.delete(staging)
     return spark.read.schema(contract.SILVER_SCHEMA).parquet(target).select(*contract.COLUMNS)

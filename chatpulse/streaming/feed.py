@@ -169,7 +169,7 @@ def hourly_partials(silver: DataFrame) -> DataFrame:
         F.count_if(F.col("status") != "success").alias("failures"),
         F.sum("total_latency_ms").alias("lat_sum"),
         F.count("total_latency_ms").alias("lat_n"),
-        F.sum(F.col("estimated_cost_usd").cast(EXACT_SUM_TYPE)).alias("cost"),
+        F.sum(F.col("estimated_cost_usd").try_cast(EXACT_SUM_TYPE)).alias("cost"),
     )
 
 
@@ -231,7 +231,7 @@ def activity_sessions(silver: DataFrame) -> DataFrame:
         F.max("event_timestamp").alias("_end"),
         F.count(F.lit(1)).alias("_events"),
         F.count_if(F.col("event_type") == "model_response").alias("_responses"),
-        F.sum(F.col("estimated_cost_usd").cast(EXACT_SUM_TYPE)).alias("_cost"),
+        F.sum(F.col("estimated_cost_usd").try_cast(EXACT_SUM_TYPE)).alias("_cost"),
     )
     per_user = Window.partitionBy("user_id").orderBy("_start", "_day", "_frag")
     frag_gap = F.unix_micros("_start") - F.lag(F.unix_micros("_end")).over(per_user)
@@ -262,13 +262,13 @@ def activity_sessions(silver: DataFrame) -> DataFrame:
 def dedup_within_watermark(stream: DataFrame, delay: str = WATERMARK_DELAY) -> DataFrame:
     """Drop redelivered events by ``event_id`` within a watermark, before validation.
 
-    Event time is the parsed event timestamp, or the arrival day when it cannot be parsed.
-    State for an id is kept only until the watermark passes its event time plus the delay.
-    Rows without an id cannot be matched and pass through.
+    Event time is the parsed event timestamp, or the arrival day when it cannot be parsed. It never
+    runs ahead of the end of the arrival day, so that a wrong clock can't move the watermark past
+    events still to come. State for an id is kept until the watermark passes its event time plus the
+    delay. Rows without an id cannot be matched and pass through.
     """
-    timed = stream.withColumn(
-        "_event_time", F.coalesce(parse_instant("event_timestamp"), F.col("event_date").cast("timestamp"))
-    )
+    arrival = F.col("event_date").cast("timestamp")
+    event_time = F.least(F.coalesce(parse_instant("event_timestamp"), arrival), arrival + F.expr("INTERVAL 1 DAY"))
+    timed = stream.withColumn("_event_time", event_time)
     keyed = timed.where(F.col("event_id").isNotNull()).withWatermark("_event_time", delay)
-    return keyed.dropDuplicatesWithinWatermark(["event_id"])
-
+    return keyed.dropDuplicatesWithinWatermark(["event_id"]).union(timed.where(F.col("event_id").isNull()))

@@ -11,12 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from chatpulse import contract
 from chatpulse.operators import gold as G
 from chatpulse.sources.storage import run_folder
-from chatpulse.sources.tables import TELEMETRY_EVENTS
+from chatpulse.sources.tables import TELEMETRY_EVENTS, table_path
 from chatpulse.streaming import feed as S
 
 
+#: Every batch rebuilds the days it touches, so batches take many files.
+FILES_PER_BATCH = 1000
+
+
 def _telemetry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return S.feed_stream(spark, data_dir, glob=f"{TELEMETRY_EVENTS}.parquet", max_files=1)
+    # The table may be a file or a folder; Spark streams a single file only if a pattern names it.
+    path = table_path(data_dir, TELEMETRY_EVENTS)
+    return S.feed_stream(spark, f"{path[:-1]}[{path[-1]}]", max_files=FILES_PER_BATCH)
 
 
 def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
