@@ -156,7 +156,8 @@ def read_token_shards(spark: SparkSession, folder: str) -> DataFrame:
     """One row per document in the files: where its ids start in the corpus, their number and checksum."""
     earlier = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     files = spark.read.parquet(f"{folder}/files").withColumn("before", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)))
-    found = spark.read.format("binaryFile").load(f"{folder}/ids").select(F.element_at(F.split("path", "/"), -1).alias("file"), "content")
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.ids")
+    found = reader.load(folder).select(F.element_at(F.split("path", "/"), -1).alias("file"), "content")
     return found.join(files, "file").select("file", "content", "before").mapInArrow(_read, "id long, start long, n_tokens long, ids_crc32 long, file string")
 
 
