@@ -111,6 +111,9 @@ REQUIRED: dict[str, tuple[str, ...]] = {
 # The four keys every landing document must carry (their values may be null).
 ENVELOPE_KEYS = ("event_id", "event_type", "event_timestamp", "schema_version")
 
+# The keys common to all events.
+COMMON_FIELDS = ("event_id", "event_type", "event_timestamp", "event_date", "schema_version")
+
 CURRENT_SCHEMA_VERSION = "2.0"
 
 # Field renames from the legacy 1.0 document layout to the current one.

@@ -2,7 +2,7 @@
 
 Layout under a lake root (all Parquet, partitioned by arrival day):
 
-* ``bronze/event_date=D/event_type=T``: accepted landing documents, content kept verbatim
+* ``bronze/event_date=D/kind=T``: accepted landing documents, content kept verbatim
 * ``quarantine/stage=bronze|silver/event_date=D``: rejected files and rejected events
 * ``silver/event_date=D``: clean typed events, sorted by event time within the day
 * ``gold/<table>/event_date=D``: the six daily tables
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,7 @@ from chatpulse.operators import cleaning as C
 from chatpulse.operators import gold as G
 from chatpulse.operators import landing as L
 from chatpulse.sources.storage import FileStore, read_days, replace_days, run_folder
-from chatpulse.sources.tables import DateLike, as_date, read_landing, read_telemetry
+from chatpulse.sources.tables import DateLike, as_date, read_landing, read_landing_folder, read_telemetry
 
 BRONZE = "bronze"
 QUARANTINE = "quarantine"
@@ -93,6 +94,17 @@ def _counts(df: DataFrame | None, table: str, days: list[dt.date]) -> DataFrame:
 
 # --- Landing -> bronze ------------------------------------------------------------------------
 
+BRONZE_PARTITIONS = ("event_date", "kind")
+
+
+def _with_kind(rows: DataFrame) -> DataFrame:
+    """Add the event type's folder: one per known type and one for all else.
+
+    The type itself stays a column of the files, because folder names don't keep every text.
+    """
+    known = F.col("event_type").isin(*contract.EVENT_TYPES)
+    return rows.withColumn("kind", F.when(known, F.col("event_type")).otherwise("other"))
+
 
 def ingest_landing_job(
     spark: SparkSession,
@@ -114,8 +126,9 @@ def ingest_landing_job(
     classify = L.classify_with_versions if route_versions else L.classify
     classified = classify(landing).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        replace_days(spark, L.bronze_rows(classified), lake.bronze, run_days, ("event_date", "event_type"))
-        replace_days(spark, L.quarantine_records(classified), lake.quarantine(BRONZE), run_days)
+        replace_days(spark, _with_kind(L.bronze_rows(classified)), lake.bronze, run_days, BRONZE_PARTITIONS)
+        rejected = L.quarantine_records(classified).withColumn("replayed", F.lit(False))
+        replace_days(spark, rejected, lake.quarantine(BRONZE), run_days)
         bronze = read_days(spark, lake.bronze)
         quarantine = read_days(spark, lake.quarantine(BRONZE))
         manifest = _counts(bronze, BRONZE, run_days).unionByName(_counts(quarantine, QUARANTINE, run_days))
@@ -141,11 +154,11 @@ def read_bronze_events(spark: SparkSession, lake_root: str, days: Sequence[dt.da
 
 
 def quarantine_replay_job(spark: SparkSession, lake_root: str) -> DataFrame:
-    """Replay every bronze-stage quarantined file through the current rules.
+    """Replay every quarantined landing file through the current rules.
 
-    Files that are now accepted are added to bronze once (files already in bronze are skipped,
-    so replaying twice changes nothing) and every replayed file is marked in
-    ``quarantine_replays``. Returns event_date, file_name, first_reason, replay_outcome, event_id.
+    Files that are now accepted are added to bronze, unless they are there already, and marked as
+    replayed in the quarantine. Replaying again, also after a stop, changes nothing more. Returns
+    event_date, file_name, first_reason, replay_outcome, event_id.
     """
     lake = Lake(lake_root)
     quarantine = read_days(spark, lake.quarantine(BRONZE))
@@ -159,35 +172,26 @@ def quarantine_replay_job(spark: SparkSession, lake_root: str) -> DataFrame:
         F.col("original_content").alias("content"),
         F.col("error_class").alias("outcome"),
     )
-    outcomes = L.replay_outcomes(rejected).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        accepted = outcomes.where(F.col("replay_outcome") == "accepted")
-        ids = F.from_json(F.col("content"), "event_type string, event_id string")
-        new_rows = accepted.select(
-            "event_date", "file_name", ids["event_type"].alias("event_type"), ids["event_id"].alias("event_id"), "content"
-        )
-        bronze = read_days(spark, lake.bronze)
-        if bronze is not None:
-            new_rows = new_rows.join(bronze.select("event_date", "file_name"), ["event_date", "file_name"], "left_anti")
-        new_days = _days_of(new_rows)
-        if new_days:
-            existing = (
-                bronze.where(F.col("event_date").isin(new_days)).select(*new_rows.columns)
-                if bronze is not None
-                else new_rows.limit(0)
-            )
-            replace_days(spark, existing.unionByName(new_rows), lake.bronze, new_days, ("event_date", "event_type"))
-        marks = outcomes.select(
-            "event_date", "file_name", "replay_outcome", F.current_timestamp().alias("replayed_at")
-        )
-        replay_days = _days_of(outcomes)
-        replace_days(spark, marks, f"{lake.root}/quarantine_replays", replay_days)
-        rows = outcomes.drop("content").collect()
-    finally:
-        outcomes.unpersist()
-    return spark.createDataFrame(
-        rows, "event_date date, file_name string, first_reason string, replay_outcome string, event_id string"
-    )
+    written = run_folder(spark, "replay-outcomes")
+    L.replay_outcomes(rejected).write.parquet(written)
+    outcomes = spark.read.parquet(written)
+    accepted = outcomes.where(F.col("replay_outcome") == "accepted")
+    file_key = ["event_date", "file_name"]
+    new_rows = L.bronze_rows(accepted.withColumnRenamed("replay_outcome", "outcome"))
+    bronze = read_days(spark, lake.bronze)
+    if bronze is not None:
+        new_rows = new_rows.join(bronze.select(*file_key), file_key, "left_anti")
+    _with_kind(new_rows).write.mode("append").partitionBy(*BRONZE_PARTITIONS).parquet(lake.bronze)
+
+    unmarked = quarantine.where(~F.col("replayed")).withColumnRenamed("original_filename", "file_name")
+    days = _days_of(unmarked.join(accepted.select(*file_key), file_key, "left_semi"))
+    if days:
+        now = accepted.select("event_date", F.col("file_name").alias("original_filename"), F.lit(True).alias("_now"))
+        marked = quarantine.where(F.col("event_date").isin(days)).join(now, ["event_date", "original_filename"], "left")
+        marked = marked.withColumn("replayed", F.col("replayed") | F.coalesce("_now", F.lit(False)))
+        replace_days(spark, marked.select(*quarantine.columns), lake.quarantine(BRONZE), days)
+        _write_manifest(spark, lake, BRONZE, _counts(read_days(spark, lake.bronze), BRONZE, days), days)
+    return outcomes.drop("content")
 
 
 # --- Bronze -> silver -------------------------------------------------------------------------
@@ -199,11 +203,11 @@ def bronze_to_silver_job(
     """Deduplicate and validate feed rows into silver; quarantine rejects; return silver metrics.
 
     ``feed`` has the bronze contract columns plus ``source_file``. Silver is written sorted by
-    event time within each day, replacing the run's days.
+    event time within each day, replacing the run's days; a given day without rows ends up empty.
     """
     lake = Lake(lake_root)
     feed = _select_days(feed, days)
-    run_days = _days_of(feed)
+    run_days = _days_of(feed) if days is None else sorted(set(days))
     metrics = C.silver_metrics(feed)
     if not run_days:
         return metrics
@@ -243,6 +247,11 @@ def silver_to_gold_job(spark: SparkSession, lake_root: str, days: Sequence[dt.da
     return rows
 
 
+def read_gold(spark: SparkSession, lake_root: str, table: str) -> DataFrame:
+    """A stored gold table."""
+    return spark.read.parquet(Lake(lake_root).gold(table))
+
+
 def read_manifest(spark: SparkSession, lake_root: str) -> DataFrame:
     m = read_days(spark, Lake(lake_root).manifest())
     if m is None:
@@ -360,3 +369,115 @@ def compact_day_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze_to_silver_job(spark, read_telemetry(spark, data_dir), root)
     return compact_days(spark, Lake(root).silver)
 
+
+def quarantine_replay_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every file, replay the quarantine twice, and return both tables as stored."""
+    root = run_folder(spark, "replay")
+    ingest_landing_job(spark, read_landing(spark, data_dir), root)
+    quarantine_replay_job(spark, root)
+    quarantine_replay_job(spark, root)
+    bronze, quarantine = read_days(spark, Lake(root).bronze), read_days(spark, Lake(root).quarantine(BRONZE))
+    document = L.envelope_fields("content")
+    text = lambda *names: [F.lit(None).cast("string").alias(n) for n in names]
+    accepted = bronze.select(
+        F.lit(BRONZE).alias("layer"),
+        "event_date",
+        "file_name",
+        *[document[k].alias(k) for k in ("event_id", "event_type", "event_timestamp", "schema_version")],
+        *text("first_reason"),
+        F.lit(None).cast("boolean").alias("replayed"),
+        *text("original_content"),
+    )
+    rejected = quarantine.select(
+        F.lit(QUARANTINE).alias("layer"),
+        "event_date",
+        F.col("original_filename").alias("file_name"),
+        *text("event_id", "event_type", "event_timestamp", "schema_version"),
+        F.col("error_class").alias("first_reason"),
+        "replayed",
+        "original_content",
+    )
+    return accepted.unionByName(rejected)
+
+
+def _stored_lake(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Silver and gold of every arrival day in a fresh lake; returns its root."""
+    root = run_folder(spark, name)
+    feed = read_telemetry(spark, data_dir)
+    bronze_to_silver_job(spark, feed, root)
+    silver_to_gold_job(spark, root, _days_of(feed))
+    return root
+
+
+def silver_to_gold_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the six gold tables and return every stored row, with nulls where a table lacks a column."""
+    root = _stored_lake(spark, data_dir, "gold")
+    tables = []
+    for name in G.GOLD_TABLES:
+        stored = read_gold(spark, root, name)
+        values = [c for c in stored.columns if c != "event_date"]
+        tables.append(stored.select(F.lit(name).alias("table_name"), "event_date", *values))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tables)
+
+
+def audit_layers(spark: SparkSession, feed: DataFrame, lake_root: str) -> DataFrame:
+    """Compare the feed with stored silver, and stored silver with stored gold, day by day.
+
+    Returns event_date, check_name, expected (from the source layer), actual (stored) and passed.
+    """
+    silver = read_silver(spark, lake_root)
+    of = lambda kind: F.count_if(F.col("event_type") == kind)
+    tokens = F.coalesce("prompt_token_count", F.lit(0)) + F.coalesce("response_token_count", F.lit(0))
+    in_silver = silver.groupBy("event_date").agg(
+        F.count(F.lit(1)).alias("silver_rows"),
+        of("model_response").alias("responses"),
+        F.sum(F.when(F.col("event_type") == "model_response", tokens)).alias("tokens"),
+        of("model_response").alias("user_requests"),
+        of("user_login").alias("logins"),
+        of("conversation_started").alias("conversations"),
+        of("prompt_submitted").alias("prompts"),
+        of("feedback").alias("feedback"),
+    )
+    rejects = ("null_id_rejects", "duplicates_removed", "enum_rejects", "required_rejects")
+    due = C.silver_metrics(feed).select(
+        "event_date", (F.col("rows_in") - sum(F.col(c) for c in rejects)).alias("silver_rows")
+    )
+    in_gold = {
+        "model_perf": {"responses": "invocation_count", "tokens": "total_input_tokens + total_output_tokens"},
+        "user_activity": {"user_requests": "total_requests", "logins": "login_count"},
+        "conversation_stats": {"conversations": "total_conversations_started"},
+        "prompt_analytics": {"prompts": "submission_count"},
+        "feedback_summary": {"feedback": "count"},
+    }
+
+    def long(daily: DataFrame, side: str) -> DataFrame:
+        checks = [c for c in daily.columns if c != "event_date"]
+        return daily.unpivot("event_date", checks, "check_name", side)
+
+    expected = long(due, "expected").unionByName(long(in_silver.drop("silver_rows"), "expected"))
+    actual = long(in_silver.select("event_date", "silver_rows"), "actual")
+    for table, sums in in_gold.items():
+        totals = [F.sum(F.expr(value)).alias(check) for check, value in sums.items()]
+        actual = actual.unionByName(long(read_gold(spark, lake_root, table).groupBy("event_date").agg(*totals), "actual"))
+    checks = ["silver_rows", *[check for sums in in_gold.values() for check in sums]]
+    every = feed.select("event_date").distinct().select("event_date", F.explode(F.lit(checks)).alias("check_name"))
+    keys = ["event_date", "check_name"]
+    zero = F.lit(0).cast("bigint")
+    return (
+        every.join(expected, keys, "left")
+        .join(actual, keys, "left")
+        .select(*keys, F.coalesce("expected", zero).alias("expected"), F.coalesce("actual", zero).alias("actual"))
+        .withColumn("passed", F.col("expected") == F.col("actual"))
+    )
+
+
+def layer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build silver and gold from the feed and audit what was stored."""
+    return audit_layers(spark, read_telemetry(spark, data_dir), _stored_lake(spark, data_dir, "audit"))
+
+
+def landing_folder_to_silver(spark: SparkSession, folder: str, lake_root: str) -> DataFrame:
+    """Take a folder of landing files through bronze and quarantine to silver; return silver as stored."""
+    ingest_landing_job(spark, read_landing_folder(spark, folder), lake_root)
+    bronze_to_silver_job(spark, read_bronze_events(spark, lake_root), lake_root)
+    return read_silver(spark, lake_root).select(*contract.COLUMNS)

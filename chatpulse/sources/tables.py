@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatpulse import contract
+from chatpulse.sources.storage import FileStore
 
 TELEMETRY_EVENTS = "telemetry_events"
 LANDING_DOCS = "landing_docs"
@@ -40,6 +41,39 @@ def read_landing(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, LANDING_DOCS)
 
 
+def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing files ``<day>/<name>.json`` in a folder, as rows like :func:`read_landing`.
+
+    The text of each file is kept byte for byte. A folder that doesn't exist holds no files.
+    """
+    if not FileStore(spark).exists(folder):
+        return spark.createDataFrame([], "file_path string, event_date date, file_name string, content string")
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", "*.json")
+        .load(folder)
+    )
+    file_path = F.concat_ws("/", F.slice(F.split("path", "/"), -2, 2))
+    return files.select(
+        file_path.alias("file_path"),
+        F.split_part(file_path, F.lit("/"), F.lit(1)).try_cast("date").alias("event_date"),
+        F.split_part(file_path, F.lit("/"), F.lit(2)).alias("file_name"),
+        F.col("content").cast("string").alias("content"),
+    ).where("event_date IS NOT NULL")
+
+
+def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed records from every Parquet and JSON Lines file under a folder.
+
+    The contract gives the columns and types, so a column that a file lacks is null and no file
+    decides how another is read.
+    """
+    reader = spark.read.schema(contract.BRONZE_SCHEMA).option("recursiveFileLookup", True)
+    parquet = reader.option("pathGlobFilter", "*.parquet").parquet(folder)
+    return parquet.unionByName(reader.option("pathGlobFilter", "*.json*").json(folder))
+
+
 def read_rate_card(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, RATE_CARD)
 

@@ -101,8 +101,10 @@ def test_quarantine_replay_appends_once(spark, sf001, scratch_dir):
     assert after_one == before + len(accepted)
     K.quarantine_replay_job(spark, root)
     assert spark.read.parquet(f"{root}/bronze").count() == after_one
-    marks = spark.read.parquet(f"{root}/quarantine_replays").count()
-    assert marks == rejected
+    stored = spark.read.parquet(f"{root}/quarantine/stage=bronze")
+    assert stored.count() == rejected
+    marked = {r["original_filename"] for r in stored.where("replayed").collect()}
+    assert marked == {r["file_name"] for r in accepted}
 
 
 def test_version_routing_accepts_legacy_and_rejects_unknown(spark, scratch_dir):
