@@ -10,14 +10,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatpulse.operators.cleaning import earliest_copy
-from chatpulse.operators.reports import feedback_per_response
+from chatpulse.operators.reports import BEFORE, SO_FAR, feedback_per_response, place_in_conversation
 
 HOUR_MICROS = 3_600_000_000
 MINUTE_MICROS = 60_000_000
 
-_SO_FAR = (Window.unboundedPreceding, Window.currentRow)
-_BEFORE = (Window.unboundedPreceding, -1)
-
 
 def user_retention_cohorts(silver: DataFrame, last_day: Column) -> DataFrame:
     """Share of each first-login cohort that logs in again on every later day up to ``last_day``.
@@ -49,52 +46,6 @@ def user_retention_cohorts(silver: DataFrame, last_day: Column) -> DataFrame:
     )
 
 
-def place_in_conversation(events: DataFrame) -> DataFrame:
-    """Each response's turn in its conversation and the latest prompt not after it.
-
-    ``events`` holds prompts and responses, each id once. Turns follow the time, those without a
-    time last, then the id. Among prompts of one time the greatest id counts; a response without a
-    time has no prompt. Returns event_id, turn, prompt_event_id and prompt_category.
-    """
-    is_response = F.col("event_type") == "model_response"
-    timed = F.col("event_timestamp").isNotNull()
-    prompt = F.struct(F.col("event_id").alias("id"), F.col("prompt_category").alias("category"))
-    stacked = events.where(is_response | ((F.col("event_type") == "prompt_submitted") & timed)).select(
-        "conversation_id",
-        "event_id",
-        "event_timestamp",
-        is_response.cast("int").alias("_response"),
-        F.when(~is_response, prompt).alias("_prompt"),
-        F.floor(F.unix_micros("event_timestamp") / HOUR_MICROS).alias("_hour"),
-    )
-    order = (F.col("event_timestamp").asc_nulls_last(), "_response", "event_id")
-    in_piece = Window.partitionBy("conversation_id", "_hour").orderBy(*order).rowsBetween(*_SO_FAR)
-    placed = (
-        stacked.withColumn("_turn", F.sum("_response").over(in_piece))
-        .withColumn("_latest", F.last("_prompt", ignorenulls=True).over(in_piece))
-        .where("_response = 1")
-    )
-    pieces = stacked.groupBy("conversation_id", "_hour").agg(
-        F.sum("_response").alias("_responses"),
-        F.max_by("_prompt", F.when(F.col("_prompt").isNotNull(), F.struct("event_timestamp", "event_id"))).alias("_last"),
-    )
-    earlier = Window.partitionBy("conversation_id").orderBy(F.col("_hour").asc_nulls_last()).rowsBetween(*_BEFORE)
-    carried = pieces.select(
-        F.col("conversation_id").alias("_conversation"),
-        F.col("_hour").alias("_piece"),
-        F.coalesce(F.sum("_responses").over(earlier), F.lit(0)).alias("_turns_before"),
-        F.last("_last", ignorenulls=True).over(earlier).alias("_prompt_before"),
-    )
-    same_piece = (F.col("conversation_id") == F.col("_conversation")) & F.col("_hour").eqNullSafe(F.col("_piece"))
-    answered = F.when(timed, F.coalesce("_latest", "_prompt_before"))
-    return placed.join(carried, same_piece).select(
-        "event_id",
-        (F.col("_turn") + F.col("_turns_before")).alias("turn"),
-        answered["id"].alias("prompt_event_id"),
-        answered["category"].alias("prompt_category"),
-    )
-
-
 def conversation_turns(silver: DataFrame) -> DataFrame:
     """One row per model response: its turn, the prompt it answers and the feedback on it.
 
@@ -156,7 +107,7 @@ def server_load_by_hour(silver: DataFrame) -> DataFrame:
         F.sum(F.when(started, F.col("total_latency_ms"))).alias("_latency"),
     )
     minute = F.floor(F.col("_at") / MINUTE_MICROS)
-    in_minute = Window.partitionBy("server_id", "_minute").orderBy("_at").rowsBetween(*_SO_FAR)
+    in_minute = Window.partitionBy("server_id", "_minute").orderBy("_at").rowsBetween(*SO_FAR)
     minutes = (
         moments.withColumn("_minute", minute)
         .withColumn("_load", F.sum("_change").over(in_minute))
@@ -166,7 +117,7 @@ def server_load_by_hour(silver: DataFrame) -> DataFrame:
             *[F.sum(c).alias(c) for c in ("_change", "_starts", "_wait", "_waits", "_latency")],
         )
     )
-    earlier = Window.partitionBy("server_id").orderBy("_minute").rowsBetween(*_BEFORE)
+    earlier = Window.partitionBy("server_id").orderBy("_minute").rowsBetween(*BEFORE)
     loaded = minutes.withColumn("_peak", F.col("_peak") + F.coalesce(F.sum("_change").over(earlier), F.lit(0)))
     hours = (
         loaded.where("_starts > 0")

@@ -21,6 +21,9 @@ from chatpulse.operators.cleaning import earliest_copy
 
 MODEL = ("model_name", "model_provider")
 
+SO_FAR = (Window.unboundedPreceding, Window.currentRow)
+BEFORE = (Window.unboundedPreceding, -1)
+
 
 def _cost_sum(cond: Column | None = None) -> Column:
     c = F.col("estimated_cost_usd").try_cast(EXACT_SUM_TYPE)
@@ -362,66 +365,60 @@ def feedback_by_model(silver: DataFrame) -> DataFrame:
     )
 
 
-def attribute_prompt_category(silver: DataFrame, responses: DataFrame) -> DataFrame:
-    """As-of join: each response gets the category of its conversation's latest earlier prompt.
-
-    "Latest earlier" orders by (time, prompts before responses at equal time, event id). Two
-    phases keep one very long conversation from being one task:
+def place_in_conversation(events: DataFrame) -> DataFrame:
+    """Each response's turn in its conversation and the latest prompt not after it.
 
-    1. within (conversation, UTC day) pieces, prompts and responses are stacked in that order
-       and the last prompt category seen is carried forward;
-    2. responses that found no prompt earlier in their own day take the last prompt of the
-       latest earlier day, carried forward over one summary row per (conversation, day).
-
-    A response with a null timestamp gets no category.
+    ``events`` holds prompts and responses, each id once. Turns follow the time, those without a
+    time last, then the id. Among prompts of one time the greatest id counts; a response without a
+    time has no prompt. A conversation is split by the hour, so that a very long one is many tasks.
+    Returns event_id, turn, prompt_event_id and prompt_category.
     """
-    day = F.floor(F.unix_micros("event_timestamp") / F.lit(86_400_000_000))
-    prompts = (
-        silver.where(_et("prompt_submitted") & F.col("event_timestamp").isNotNull())
-        .select("conversation_id", "event_timestamp", "event_id", "prompt_category")
-        .withColumn("_day", day)
-    )
-    resp = (
-        responses.where(F.col("event_timestamp").isNotNull())
-        .select("conversation_id", "event_timestamp", "event_id")
-        .withColumn("_day", day)
-    )
-    stacked = prompts.select(
-        "conversation_id", "_day", "event_timestamp", "event_id", F.lit(0).alias("_kind"), "prompt_category"
-    ).unionByName(
-        resp.select(
-            "conversation_id", "_day", "event_timestamp", "event_id", F.lit(1).alias("_kind"),
-            F.lit(None).cast("string").alias("prompt_category"),
-        )
+    is_response = F.col("event_type") == "model_response"
+    timed = F.col("event_timestamp").isNotNull()
+    prompt = F.struct(F.col("event_id").alias("id"), F.col("prompt_category").alias("category"))
+    stacked = events.where(is_response | ((F.col("event_type") == "prompt_submitted") & timed)).select(
+        "conversation_id",
+        "event_id",
+        "event_timestamp",
+        is_response.cast("int").alias("_response"),
+        F.when(~is_response, prompt).alias("_prompt"),
+        F.floor(F.unix_micros("event_timestamp") / 3_600_000_000).alias("_hour"),
+    )
+    order = (F.col("event_timestamp").asc_nulls_last(), "_response", "event_id")
+    in_piece = Window.partitionBy("conversation_id", "_hour").orderBy(*order).rowsBetween(*SO_FAR)
+    placed = (
+        stacked.withColumn("_turn", F.sum("_response").over(in_piece))
+        .withColumn("_latest", F.last("_prompt", ignorenulls=True).over(in_piece))
+        .where("_response = 1")
+    )
+    pieces = stacked.groupBy("conversation_id", "_hour").agg(
+        F.sum("_response").alias("_responses"),
+        F.max_by("_prompt", F.when(F.col("_prompt").isNotNull(), F.struct("event_timestamp", "event_id"))).alias("_last"),
+    )
+    earlier = Window.partitionBy("conversation_id").orderBy(F.col("_hour").asc_nulls_last()).rowsBetween(*BEFORE)
+    carried = pieces.select(
+        F.col("conversation_id").alias("_conversation"),
+        F.col("_hour").alias("_piece"),
+        F.coalesce(F.sum("_responses").over(earlier), F.lit(0)).alias("_turns_before"),
+        F.last("_last", ignorenulls=True).over(earlier).alias("_prompt_before"),
+    )
+    same_piece = (F.col("conversation_id") == F.col("_conversation")) & F.col("_hour").eqNullSafe(F.col("_piece"))
+    answered = F.when(timed, F.coalesce("_latest", "_prompt_before"))
+    return placed.join(carried, same_piece).select(
+        "event_id",
+        (F.col("_turn") + F.col("_turns_before")).alias("turn"),
+        answered["id"].alias("prompt_event_id"),
+        answered["category"].alias("prompt_category"),
     )
-    piece = (
-        Window.partitionBy("conversation_id", "_day")
-        .orderBy("event_timestamp", "_kind", "event_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    carried = stacked.withColumn("_seen", F.max(1 - F.col("_kind")).over(piece)).withColumn(
-        "_cat", F.last("prompt_category", ignorenulls=True).over(piece)
-    )
-    in_day = carried.where(F.col("_kind") == 1)
-    resolved = in_day.where(F.col("_seen") == 1).select(F.col("event_id").alias("_rid"), F.col("_cat").alias("prompt_category"))
-    pending = in_day.where(F.col("_seen") == 0).select("conversation_id", "_day", F.col("event_id").alias("_rid"))
-    # One row per (conversation, day with prompts): that day's last prompt category.
-    last_of_day = prompts.groupBy("conversation_id", "_day").agg(
-        F.max_by("prompt_category", F.struct("event_timestamp", "event_id")).alias("_last")
-    )
-    days = (
-        last_of_day.select("conversation_id", "_day", F.lit(0).alias("_kind"), "_last", F.lit(None).cast("string").alias("_rid"))
-        .unionByName(pending.select("conversation_id", "_day", F.lit(1).alias("_kind"), F.lit(None).cast("string").alias("_last"), "_rid"))
-    )
-    # Pending responses sort before their own day's summary, so they see only earlier days.
-    across = (
-        Window.partitionBy("conversation_id")
-        .orderBy("_day", F.desc("_kind"))
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    fallback = days.withColumn("_carry", F.last("_last", ignorenulls=True).over(across)).where(F.col("_kind") == 1)
-    attributed = resolved.unionByName(fallback.select("_rid", F.col("_carry").alias("prompt_category")))
-    return responses.select(F.col("event_id").alias("_rid")).join(attributed, "_rid", "left")
+
+
+def attribute_prompt_category(silver: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each response (``_rid``) with the category of its conversation's latest earlier prompt."""
+    columns = ("conversation_id", "event_id", "event_timestamp")
+    prompts = silver.where(_et("prompt_submitted")).select("event_type", *columns, "prompt_category")
+    asked = responses.select(F.lit("model_response").alias("event_type"), *columns)
+    placed = place_in_conversation(prompts.unionByName(asked, allowMissingColumns=True))
+    return placed.select(F.col("event_id").alias("_rid"), "prompt_category")
 
 
 def feedback_by_prompt_category(silver: DataFrame) -> DataFrame:

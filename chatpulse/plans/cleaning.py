@@ -18,12 +18,11 @@ from chatpulse.sources.tables import TELEMETRY_EVENTS, read_rate_card, read_tele
 
 
 def clean_events_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver events of the feed in ``data_dir``, materialized once per version of the feed.
+    """Silver events of the feed in ``data_dir``, cleaned once per day of the feed.
 
-    The first call for a given feed version (path, size and modification time) runs the
-    cleaning job and publishes silver, partitioned by arrival day and sorted by event time,
-    under the cluster's shared folder; later calls read that table, so every report scans
-    silver in parallel and reads only the columns it needs.
+    The first call after a change to the feed cleans the days that the changed files hold and
+    stores them by arrival day under the cluster's shared folder. Later calls read that table, so
+    every report scans silver in parallel and reads only the columns it needs.
     """
     return materialized_silver(spark, table_path(data_dir, TELEMETRY_EVENTS), lambda: read_telemetry(spark, data_dir))
 
@@ -65,7 +64,7 @@ def silver_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table computed from the feed (no write)."""
-    return clean_events_of(spark, data_dir)
+    return C.clean_events(read_telemetry(spark, data_dir))
 
 
 def price_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,9 +14,10 @@ import hashlib
 import inspect
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -162,18 +163,15 @@ def replace_partitions(
         store.delete(trash)
 
 
-def source_fingerprint(spark: SparkSession, path: str) -> str:
-    """A short digest of a dataset's path, total size and latest modification time."""
-    store = FileStore(spark)
-    fs, p = store._p(path)
-    size, mtime = 0, 0
-    it = fs.listFiles(p, True)
-    while it.hasNext():
-        status = it.next()
-        size += int(status.getLen())
-        mtime = max(mtime, int(status.getModificationTime()))
-    qualified = str(fs.makeQualified(p))
-    return hashlib.sha1(f"{qualified}|{size}|{mtime}".encode()).hexdigest()[:16]
+def source_version(spark: SparkSession, path: str) -> str:
+    """A short digest of the names, sizes and times of a dataset's files; their content isn't read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    count, total = files.agg(F.count("path"), _sum_of_hashes("path", "length", "modificationTime")).first()
+    return hashlib.sha1(f"{count}|{total}".encode()).hexdigest()[:16]
+
+
+def _sum_of_hashes(*columns: str) -> Column:
+    return F.sum(F.xxhash64(*columns).cast("decimal(38,0)")).cast("string")
 
 
 def cleaning_version() -> str:
@@ -186,28 +184,75 @@ def cleaning_version() -> str:
     return hashlib.sha1(sources.encode()).hexdigest()[:12]
 
 
-def materialized_silver(spark: SparkSession, source_path: str, feed) -> DataFrame:
-    """Read the silver table built from ``source_path``, building it first if needed.
+def materialized_silver(spark: SparkSession, source_path: str, feed: Callable[[], DataFrame]) -> DataFrame:
+    """Read the silver table of the feed at ``source_path``, first building the days that changed.
 
-    ``feed`` is a callable returning the delivered feed rows. Every build writes a folder of its
-    own, and only folders that Spark has marked as complete are read. An interrupted build is
-    therefore never served, and builds that run at the same time don't meet.
+    ``feed`` returns the delivered rows. ``rows/build=B/event_date=D`` holds a day's clean events and
+    each folder of ``index`` says, for one version of the feed, which build serves which day. A day is
+    cleaned again only if a file that holds rows of it came, went or changed. An index is written
+    after its rows and builds have folders of their own, so a build that was interrupted is never
+    read and builds that run at the same time don't meet.
     """
     from chatpulse import contract
-    from chatpulse.operators.cleaning import clean_events
 
     store = FileStore(spark)
-    base = f"{shared_folder(spark).rstrip('/')}/chatpulse-silver"
-    versions = f"{base}/{source_fingerprint(spark, source_path)}-{cleaning_version()}"
-    complete = (f"{versions}/{d}" for d in sorted(store.list_dirs(versions)))
-    target = next((d for d in complete if store.exists(f"{d}/_SUCCESS")), None)
-    if target is None:
-        target = f"{versions}/{uuid.uuid4().hex[:12]}"
-        (
-            clean_events(feed())
-            .repartitionByRange("event_date", "event_timestamp", "event_id")
-            .sortWithinPartitions("event_date", "event_timestamp")
-            .write.partitionBy("event_date")
-            .parquet(target)
-        )
-    return spark.read.schema(contract.SILVER_SCHEMA).parquet(target).select(*contract.COLUMNS)
+    source = hashlib.sha1(source_path.encode()).hexdigest()[:12]
+    base = f"{shared_folder(spark).rstrip('/')}/chatpulse-silver/{source}-{cleaning_version()}"
+    version = source_version(spark, source_path)
+    whole_builds = {b for b in store.list_dirs(f"{base}/rows") if store.exists(f"{base}/rows/{b}/_SUCCESS")}
+    indexes = [i for i in store.list_dirs(f"{base}/index") if store.exists(f"{base}/index/{i}/_SUCCESS")]
+    served = None
+    for index in (i for i in indexes if i.startswith(version)):
+        days = spark.read.schema(_INDEX).parquet(f"{base}/index/{index}").collect()
+        if whole_builds.issuperset(d["build"] for d in days):
+            served = days
+            break
+    if served is None:
+        known = spark.read.schema(_INDEX).parquet(*[f"{base}/index/{i}" for i in indexes]) if indexes else None
+        served = _build_changed_days(spark, base, feed, known, whole_builds)
+        index = spark.createDataFrame(served, _INDEX).coalesce(1)
+        index.write.parquet(f"{base}/index/{version}-{uuid.uuid4().hex[:12]}")
+    paths = [f"{base}/rows/{d['build']}/event_date={d['event_date']}" for d in served if d["has_rows"]]
+    if not paths:
+        return spark.createDataFrame([], contract.SILVER_SCHEMA)
+    rows = spark.read.schema(contract.SILVER_SCHEMA).option("basePath", f"{base}/rows").parquet(*paths)
+    return rows.select(*contract.COLUMNS)
+
+
+_INDEX = "event_date date, files string, build string, has_rows boolean"
+
+
+def _build_changed_days(
+    spark: SparkSession, base: str, feed: Callable[[], DataFrame], known: DataFrame | None, whole_builds: set[str]
+) -> list[Row]:
+    """Clean the days whose files no whole build has seen; return the index, a row per day."""
+    from chatpulse.operators.cleaning import clean_events
+
+    file = ("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    held = feed().select("event_date", *[F.col(c).alias(c[10:]) for c in file]).distinct()
+    days = held.groupBy("event_date").agg(_sum_of_hashes(*[c[10:] for c in file]).alias("files"))
+    if known is None:
+        known = spark.createDataFrame([], _INDEX)
+    usable = known.where(F.col("build").isin(list(whole_builds))).groupBy("event_date", "files").agg(
+        F.max(F.struct("build", "has_rows")).alias("_b")
+    )
+    # One row per calendar day.
+    found = days.join(usable, ["event_date", "files"], "left").select("event_date", "files", "_b.*").collect()
+    changed = [d["event_date"] for d in found if d["build"] is None]
+    if not changed:
+        return found
+    build = f"build={uuid.uuid4().hex[:12]}"
+    (
+        clean_events(feed().where(F.col("event_date").isin(changed)))
+        .repartitionByRange("event_date", "event_timestamp", "event_id")
+        .sortWithinPartitions("event_date", "event_timestamp")
+        .write.partitionBy("event_date")
+        .parquet(f"{base}/rows/{build}")
+    )
+    written = set(FileStore(spark).list_dirs(f"{base}/rows/{build}"))
+    return [
+        d
+        if d["build"] is not None
+        else Row(**d.asDict() | {"build": build, "has_rows": f"event_date={d['event_date']}" in written})
+        for d in found
+    ]

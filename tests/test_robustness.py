@@ -80,3 +80,17 @@ def test_an_interrupted_silver_build_is_not_served(spark, sf0001, scratch_dir):
     store.delete(found)
     assert shared_folder(spark) in version
     assert build().count() == whole
+
+
+def test_only_days_of_changed_files_are_cleaned_again(spark, sf0001, scratch_dir):
+    path = f"{scratch_dir}/telemetry_events.parquet"
+    feed = read_telemetry(spark, sf0001)
+    old, new = dt.date(2026, 6, 10), dt.date(2026, 6, 11)
+    feed.where(F.col("event_date") <= old).repartitionByRange(4, "event_date").write.parquet(path)
+    build = lambda: materialized_silver(spark, path, lambda: read_telemetry(spark, scratch_dir))
+    first = set(build().inputFiles())
+    assert set(build().inputFiles()) == first
+    feed.where(F.col("event_date") == new).write.mode("append").parquet(path)
+    second = build()
+    assert {f for f in second.inputFiles() if f"event_date={new}" not in f} == first
+    assert sorted(map(str, second.collect())) == sorted(map(str, cleaning.clean_events(spark, scratch_dir).collect()))
