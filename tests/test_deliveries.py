@@ -96,3 +96,13 @@ def test_event_types_are_stored_unchanged(spark, scratch_dir):
 def test_a_missing_landing_folder_is_no_input(spark, scratch_dir):
     assert read_landing_folder(spark, f"{scratch_dir}/none").count() == 0
     assert K.landing_folder_to_silver(spark, f"{scratch_dir}/none", f"{scratch_dir}/lake").count() == 0
+
+
+def test_only_numbers_fill_number_columns(spark):
+    # Documents made up for this test.
+    values = [5, "5", " 5", 5.5, "5d", "NaN", True, None, 12345678901234567]
+    rows = [(dt.date(2026, 6, 1), str(i), json.dumps({"turn_count": v, "estimated_cost_usd": v})) for i, v in enumerate(values)]
+    bronze = spark.createDataFrame(rows, "event_date date, file_name string, content string")
+    typed = L.typed_events(bronze).orderBy("source_file").select("turn_count", "estimated_cost_usd").collect()
+    assert [r[0] for r in typed] == [5, 5, None, None, None, None, None, None, 12345678901234567]
+    assert [r[1] for r in typed] == [5.0, 5.0, None, 5.5, None, None, None, None, 12345678901234567.0]
