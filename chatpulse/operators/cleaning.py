@@ -65,6 +65,11 @@ def dedup_keep_first(bronze: DataFrame) -> DataFrame:
     return kept.select(*[F.col(c) if c in DEDUP_KEYS else F.col(f"_row.{c}").alias(c) for c in bronze.columns])
 
 
+def _first_copies(bronze: DataFrame, *results: Column) -> DataFrame:
+    """The kept copies with only their keys and check results, so that no other column is shuffled."""
+    return dedup_keep_first(bronze.select(*DEDUP_KEYS, "event_type", "source_file", *results))
+
+
 def tag_checks(deduped: DataFrame) -> DataFrame:
     """Add ``bad_columns`` (enum failures) and ``missing_columns`` (required-field failures)."""
     return deduped.withColumn("bad_columns", enum_violations()).withColumn("missing_columns", missing_required())
@@ -94,13 +99,13 @@ def clean_events(bronze: DataFrame) -> DataFrame:
 
 def enum_check(bronze: DataFrame) -> DataFrame:
     """Deduplicated events with at least one enum violation: event_date, event_id, bad_columns."""
-    tagged = dedup_keep_first(bronze).withColumn("bad_columns", enum_violations())
+    tagged = _first_copies(bronze, enum_violations().alias("bad_columns"))
     return tagged.where(F.size("bad_columns") > 0).select("event_date", "event_id", "bad_columns")
 
 
 def required_check(bronze: DataFrame) -> DataFrame:
     """Deduplicated events missing a field their type requires."""
-    tagged = dedup_keep_first(bronze).withColumn("missing_columns", missing_required())
+    tagged = _first_copies(bronze, missing_required().alias("missing_columns"))
     return tagged.where(F.size("missing_columns") > 0).select(
         "event_date", "event_id", "event_type", "missing_columns"
     )
@@ -119,7 +124,9 @@ def silver_rejects(bronze: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("reasons", F.array(F.lit("null_event_id")))
     )
-    tagged = tag_checks(dedup_keep_first(bronze))
+    tagged = _first_copies(
+        bronze, enum_violations().alias("bad_columns"), missing_required().alias("missing_columns")
+    )
     reasons = F.array_sort(
         F.concat(
             F.transform("bad_columns", lambda c: F.concat(F.lit("bad_enum:"), c)),
@@ -141,19 +148,13 @@ def silver_metrics(bronze: DataFrame) -> DataFrame:
     serves every count: rows without an id form one group per day (combined map-side), every
     other group is a kept row whose copies are counted as duplicates.
     """
-    cols = [c for c in bronze.columns if c not in DEDUP_KEYS]
-    grouped = bronze.groupBy(*DEDUP_KEYS).agg(
-        F.min_by(F.struct(*cols), F.struct("event_type", "source_file")).alias("_row"),
+    outcome = F.when(F.size(enum_violations()) > 0, "enum").when(F.size(missing_required()) > 0, "required").otherwise("ok")
+    tagged = bronze.groupBy(*DEDUP_KEYS).agg(
+        F.min_by(outcome, F.struct("event_type", "source_file")).alias("_outcome"),
         F.count(F.lit(1)).alias("_copies"),
     )
-    kept = grouped.select(
-        *[F.col(c) if c in DEDUP_KEYS else F.col(f"_row.{c}").alias(c) for c in bronze.columns], "_copies"
-    )
-    tagged = tag_checks(kept)
     has_id = F.col("event_id").isNotNull()
-    enum_bad = has_id & (F.size("bad_columns") > 0)
-    req_bad = has_id & (F.size("bad_columns") == 0) & (F.size("missing_columns") > 0)
-    ok = has_id & (F.size("bad_columns") == 0) & (F.size("missing_columns") == 0)
+    enum_bad, req_bad, ok = (has_id & (F.col("_outcome") == o) for o in ("enum", "required", "ok"))
     return tagged.groupBy("event_date").agg(
         F.sum("_copies").alias("rows_in"),
         F.coalesce(F.sum(F.when(~has_id, F.col("_copies"))), F.lit(0).cast("bigint")).alias("null_id_rejects"),
@@ -177,8 +178,8 @@ def contract_check(bronze: DataFrame) -> DataFrame:
             ("rating_out_of_range", F.col("rating_value").isNotNull() & ~F.col("rating_value").between(1, 5)),
         ]
     )
-    checked = dedup_keep_first(bronze).select("event_date", "event_id", violations.alias("violations"))
-    return checked.where(F.size("violations") > 0)
+    checked = _first_copies(bronze, violations.alias("violations")).where(F.size("violations") > 0)
+    return checked.select("event_date", "event_id", "violations")
 
 
 def derive_event_date(bronze: DataFrame) -> DataFrame:

@@ -6,7 +6,10 @@ day; there is no fallback to an earlier day). Range parameters default to the wh
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chatpulse.operators import analytics as A
 from chatpulse.operators import gold as G
@@ -20,96 +23,98 @@ from chatpulse.plans.gold import (
     USER_ACTIVITY_BODY,
     r,
 )
-from chatpulse.sources.tables import DateLike, day_or_latest, in_range, processed_days, read_telemetry
+from chatpulse.sources.storage import materialized_gold
+from chatpulse.sources.tables import (
+    TELEMETRY_EVENTS,
+    DateLike,
+    as_date,
+    in_range,
+    processed_days,
+    read_telemetry,
+    table_path,
+)
+
+
+def _gold(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, list[dt.date]]:
+    """A stored daily table and the feed's days; days that changed are built first."""
+    source = table_path(data_dir, TELEMETRY_EVENTS)
+    build = lambda silver, days: G.build_gold(silver, days)[table]
+    return materialized_gold(spark, source, lambda: read_telemetry(spark, data_dir), table, build)
 
 
-def _feed(spark: SparkSession, data_dir: str):
-    bronze = read_telemetry(spark, data_dir)
-    return bronze, clean_events_of(spark, data_dir)
+def _gold_day(spark: SparkSession, data_dir: str, table: str, d: DateLike) -> tuple[DataFrame, Column]:
+    """A stored daily table and the day asked for, by default the feed's latest."""
+    rows, days = _gold(spark, data_dir, table)
+    return rows, F.lit(as_date(d) or max(days, default=None)).cast("date")
 
 
 def model_perf_day(spark: SparkSession, data_dir: str, d: DateLike = None) -> DataFrame:
     """Model performance for one day, busiest model first."""
-    bronze, silver = _feed(spark, data_dir)
-    return A.model_perf_day(G.model_perf(silver), day_or_latest(d, bronze))
+    return A.model_perf_day(*_gold_day(spark, data_dir, "model_perf", d))
 
 
 def top_users_day(spark: SparkSession, data_dir: str, d: DateLike = None, n: int = 20) -> DataFrame:
     """The day's top n users by cost."""
-    bronze, silver = _feed(spark, data_dir)
-    return A.top_users_day(G.user_activity(silver), day_or_latest(d, bronze), n)
+    return A.top_users_day(*_gold_day(spark, data_dir, "user_activity", d), n)
 
 
 def conversation_stats_day(spark: SparkSession, data_dir: str, d: DateLike = None) -> DataFrame:
     """The conversation statistics row of one day."""
-    bronze, silver = _feed(spark, data_dir)
-    return A.conversation_stats_day(G.conversation_stats(silver, processed_days(bronze)), day_or_latest(d, bronze))
+    return A.conversation_stats_day(*_gold_day(spark, data_dir, "conversation_stats", d))
 
 
 def prompt_analytics_day(spark: SparkSession, data_dir: str, d: DateLike = None) -> DataFrame:
     """Prompt analytics for one day, busiest category first."""
-    bronze, silver = _feed(spark, data_dir)
-    return A.prompt_analytics_day(G.prompt_analytics(silver), day_or_latest(d, bronze))
+    return A.prompt_analytics_day(*_gold_day(spark, data_dir, "prompt_analytics", d))
 
 
 def feedback_summary_day(spark: SparkSession, data_dir: str, d: DateLike = None) -> DataFrame:
     """Feedback summary for one day, most frequent type first."""
-    bronze, silver = _feed(spark, data_dir)
-    return A.feedback_summary_day(G.feedback_summary(silver), day_or_latest(d, bronze))
+    return A.feedback_summary_day(*_gold_day(spark, data_dir, "feedback_summary", d))
 
 
 def feedback_categories_day(spark: SparkSession, data_dir: str, d: DateLike = None) -> DataFrame:
     """Feedback per category for one day, most frequent first."""
-    bronze, silver = _feed(spark, data_dir)
-    return A.feedback_categories_day(G.feedback_categories(silver), day_or_latest(d, bronze))
+    return A.feedback_categories_day(*_gold_day(spark, data_dir, "feedback_categories", d))
 
 
 def model_perf_trend(spark: SparkSession, data_dir: str, a: DateLike = None, b: DateLike = None) -> DataFrame:
     """Model performance rows over a date range."""
-    _, silver = _feed(spark, data_dir)
-    return A.model_perf_trend(G.model_perf(silver), in_range(a, b))
+    return A.model_perf_trend(_gold(spark, data_dir, "model_perf")[0], in_range(a, b))
 
 
 def model_reliability(spark: SparkSession, data_dir: str, a: DateLike = None, b: DateLike = None) -> DataFrame:
     """Daily model performance rolled up per model, least reliable first."""
-    _, silver = _feed(spark, data_dir)
-    return A.model_reliability(G.model_perf(silver), in_range(a, b))
+    return A.model_reliability(_gold(spark, data_dir, "model_perf")[0], in_range(a, b))
 
 
 def top_user_days(
     spark: SparkSession, data_dir: str, a: DateLike = None, b: DateLike = None, n: int = 20
 ) -> DataFrame:
     """The n costliest user-days over a range."""
-    _, silver = _feed(spark, data_dir)
-    return A.top_user_days(G.user_activity(silver), in_range(a, b), n)
+    return A.top_user_days(_gold(spark, data_dir, "user_activity")[0], in_range(a, b), n)
 
 
 def feedback_trend(spark: SparkSession, data_dir: str, a: DateLike = None, b: DateLike = None) -> DataFrame:
     """Feedback summary rows over a date range."""
-    _, silver = _feed(spark, data_dir)
-    return A.feedback_trend(G.feedback_summary(silver), in_range(a, b))
+    return A.feedback_trend(_gold(spark, data_dir, "feedback_summary")[0], in_range(a, b))
 
 
 def daily_kpis(spark: SparkSession, data_dir: str, a: DateLike = None, b: DateLike = None) -> DataFrame:
     """One KPI row per day combining model, feedback and conversation tables."""
-    bronze, silver = _feed(spark, data_dir)
-    return A.daily_kpis(
-        G.model_perf(silver),
-        G.feedback_summary(silver),
-        G.conversation_stats(silver, processed_days(bronze)),
-        in_range(a, b),
-    )
+    tables = [_gold(spark, data_dir, t)[0] for t in ("model_perf", "feedback_summary", "conversation_stats")]
+    return A.daily_kpis(*tables, in_range(a, b))
 
 
 def latency_heatmap(spark: SparkSession, data_dir: str, a: DateLike = None, b: DateLike = None) -> DataFrame:
     """95th percentile latency per UTC hour and weekday."""
-    _, silver = _feed(spark, data_dir)
+    silver = clean_events_of(spark, data_dir)
     return A.latency_heatmap(silver, in_range(a, b))
 
 
 def feedback_by_latency(spark: SparkSession, data_dir: str, a: DateLike = None, b: DateLike = None) -> DataFrame:
     """Mean rating of responses per latency bucket."""
-    _, silver = _feed(spark, data_dir)
+    silver = clean_events_of(spark, data_dir)
     return A.feedback_by_latency(silver, in_range(a, b))
 
 
@@ -117,9 +122,8 @@ def recent_events(
     spark: SparkSession, data_dir: str, event_type: str | None = None, n: int = 100, d: DateLike = None
 ) -> DataFrame:
     """The n newest clean events across all days (or of day ``d``), optionally of one type."""
-    bronze, silver = _feed(spark, data_dir)
-    day = day_or_latest(d, bronze) if d is not None else None
-    return A.recent_events(silver, event_type, n, day)
+    day = None if d is None else F.lit(as_date(d))
+    return A.recent_events(clean_events_of(spark, data_dir), event_type, n, day)
 
 
 def recent_feedback(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:

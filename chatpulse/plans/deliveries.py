@@ -17,7 +17,15 @@ from pyspark.sql import types as T
 from chatpulse import contract
 from chatpulse.operators import gold as G
 from chatpulse.plans import lake as K
-from chatpulse.sources.storage import FileStore, read_days, replace_days, run_folder
+from chatpulse.sources.storage import (
+    FileStore,
+    day_partition,
+    read_stored,
+    replace_partitions,
+    replaced_folders,
+    run_folder,
+    stored_partitions,
+)
 from chatpulse.sources.tables import read_feed_files, read_telemetry
 
 FEED_PARTITIONS = ("event_date", "delivery")
@@ -31,20 +39,13 @@ def _feed_path(lake_root: str) -> str:
 
 def read_feed(spark: SparkSession, lake_root: str) -> DataFrame:
     """Every stored record with the delivery that brought it."""
-    feed = read_days(spark, _feed_path(lake_root), _FEED_SCHEMA)
-    return spark.createDataFrame([], _FEED_SCHEMA) if feed is None else feed.select(*_FEED_SCHEMA.names)
+    return read_stored(spark, _feed_path(lake_root), _FEED_SCHEMA).select(*_FEED_SCHEMA.names)
 
 
 def store_delivery(spark: SparkSession, records: DataFrame, lake_root: str, delivery: str) -> None:
     """Keep a delivery's records by arrival day; storing the same delivery again changes nothing."""
-    (
-        records.withColumn("delivery", F.lit(delivery))
-        .repartition("event_date", F.pmod(F.hash("source_file"), F.lit(16)))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*FEED_PARTITIONS)
-        .parquet(_feed_path(lake_root))
-    )
+    rows = records.withColumn("delivery", F.lit(delivery)).hint("rebalance", F.col("event_date"))
+    replace_partitions(spark, rows, _feed_path(lake_root), FEED_PARTITIONS)
     days = records.select("event_date").distinct()
     days.write.mode("overwrite").parquet(f"{lake_root}/arrivals/delivery={delivery}")
 
@@ -121,20 +122,33 @@ def _stored_rows(spark: SparkSession, lake_root: str, days: list[dt.date]) -> li
     """Rows of each stored table on each day: nine tables times the calendar."""
     lake = K.Lake(lake_root)
     tables = [("bronze", "bronze", read_feed(spark, lake_root)), ("silver", "silver", K.read_silver(spark, lake_root))]
-    tables.append(("quarantine", "quarantine", read_days(spark, lake.quarantine(K.SILVER))))
+    tables.append(("quarantine", "quarantine", read_stored(spark, lake.quarantine(K.SILVER))))
     tables += [("gold", name, K.read_gold(spark, lake_root, name)) for name in G.GOLD_TABLES]
     counts = [K._counts(df, name, days).withColumn("layer", F.lit(layer)) for layer, name, df in tables]
     rows = reduce(DataFrame.unionByName, counts).select("layer", "table_name", "event_date", "rows").collect()
     return [tuple(r) for r in rows]
 
 
+def _replace_feed_days(spark: SparkSession, rows: DataFrame, lake_root: str, days: list[dt.date]) -> None:
+    path, changed = _feed_path(lake_root), {day_partition(d) for d in days}
+    partitions = [p for p in stored_partitions(spark, path) if p.split("/")[0] in changed]
+    replace_partitions(spark, rows.hint("rebalance", F.col("event_date")), path, FEED_PARTITIONS, partitions)
+
+
+def replaced_versions(spark: SparkSession, lake_root: str) -> list[str]:
+    """Folders of the lake that no table reads any more; after an erasure they still hold its records."""
+    tables = [_feed_path(lake_root), *K.Lake(lake_root).tables()]
+    return [folder for table in tables for folder in replaced_folders(spark, table)]
+
+
 def erase_user(spark: SparkSession, lake_root: str, user_id: str) -> DataFrame:
     """Erase a user's records from every layer and rebuild the days that held any.
 
     Records without a user go too if they share an event, session or conversation id with the user.
     Derived tables are rebuilt first. The feed then loses the linked records and, last, the user's
-    own, so that after a stop the own records still tell what is left to erase. Returns the rows of
-    each table and day before and after.
+    own, so that after a stop the own records still tell what is left to erase. No table shows the
+    records then; to finish, delete the folders that :func:`replaced_versions` lists, once no job uses
+    them. Returns the rows of each table and day before and after.
     """
     feed = read_feed(spark, lake_root)
     days = K._days_of(feed)
@@ -150,12 +164,12 @@ def erase_user(spark: SparkSession, lake_root: str, user_id: str) -> DataFrame:
     own_days = [d for d in days if kept.get(d, 0) != left.get(d, 0)]
     if linked_days:
         rows = unlinked.where(F.col("event_date").isin(linked_days))
-        replace_days(spark, rows, _feed_path(lake_root), linked_days, FEED_PARTITIONS)
+        _replace_feed_days(spark, rows, lake_root, linked_days)
     if own_days:
         rows = read_feed(spark, lake_root).where(
             F.col("event_date").isin(own_days) & ~F.col("user_id").eqNullSafe(F.lit(user_id))
         )
-        replace_days(spark, rows, _feed_path(lake_root), own_days, FEED_PARTITIONS)
+        _replace_feed_days(spark, rows, lake_root, own_days)
     after = {r[:3]: r[3] for r in _stored_rows(spark, lake_root, days)}
     return spark.createDataFrame(
         [(*r, after[r[:3]]) for r in before],
@@ -172,4 +186,8 @@ def user_erasure(spark: SparkSession, data_dir: str, user_id: str | None = None)
     if user_id is None:
         users = feed.where("user_id IS NOT NULL").groupBy("user_id").count()
         user_id = users.orderBy(F.desc("count"), "user_id").first()["user_id"]
-    return erase_user(spark, root, user_id)
+    report = erase_user(spark, root, user_id)
+    # This run made the whole lake, so it also removes the replaced files.
+    for folder in replaced_versions(spark, root):
+        FileStore(spark).delete(folder)
+    return report

@@ -8,9 +8,9 @@ Layout under a lake root (all Parquet, partitioned by arrival day):
 * ``gold/<table>/event_date=D``: the six daily tables
 * ``manifest/layer=L/event_date=D``: rows per (layer, table, day), written last by every job
 
-Every job replaces whole days (see :func:`chatpulse.sources.storage.replace_days`), so a rerun
-or a restart after a failure yields the same tables, and days outside the run are untouched.
-All selected days go through one plan; the only driver-side loop is over day directories.
+Every job replaces whole days in one step each (see :mod:`chatpulse.sources.storage`, which also
+reads them), so a rerun or a restart after a failure yields the same tables, and days outside the run
+are untouched. All selected days go through one plan; the only driver-side loop is over days.
 """
 
 from __future__ import annotations
@@ -27,7 +27,15 @@ from chatpulse import contract
 from chatpulse.operators import cleaning as C
 from chatpulse.operators import gold as G
 from chatpulse.operators import landing as L
-from chatpulse.sources.storage import FileStore, read_days, replace_days, run_folder
+from chatpulse.sources.storage import (
+    FileStore,
+    day_partition,
+    read_stored,
+    replace_days,
+    replace_partitions,
+    run_folder,
+    stored_partitions,
+)
 from chatpulse.sources.tables import DateLike, as_date, read_landing, read_landing_folder, read_telemetry
 
 BRONZE = "bronze"
@@ -36,6 +44,7 @@ SILVER = "silver"
 GOLD = "gold"
 
 MANIFEST_COLUMNS = ("layer", "table_name", "event_date", "rows")
+MANIFEST_SCHEMA = "layer string, table_name string, event_date date, rows bigint"
 
 
 class Lake:
@@ -48,9 +57,8 @@ class Lake:
     def bronze(self) -> str:
         return f"{self.root}/bronze"
 
-    def quarantine(self, stage: str | None = None) -> str:
-        base = f"{self.root}/quarantine"
-        return base if stage is None else f"{base}/stage={stage}"
+    def quarantine(self, stage: str) -> str:
+        return f"{self.root}/quarantine/stage={stage}"
 
     @property
     def silver(self) -> str:
@@ -59,9 +67,14 @@ class Lake:
     def gold(self, table: str) -> str:
         return f"{self.root}/gold/{table}"
 
-    def manifest(self, layer: str | None = None) -> str:
-        base = f"{self.root}/manifest"
-        return base if layer is None else f"{base}/layer={layer}"
+    @property
+    def manifest(self) -> str:
+        return f"{self.root}/manifest"
+
+    def tables(self) -> list[str]:
+        """Paths of all tables."""
+        gold = [self.gold(name) for name in G.GOLD_TABLES]
+        return [self.bronze, self.quarantine(BRONZE), self.quarantine(SILVER), self.silver, *gold, self.manifest]
 
 
 def _days_of(df: DataFrame) -> list[dt.date]:
@@ -73,11 +86,6 @@ def _select_days(df: DataFrame, days: Sequence[dt.date] | None) -> DataFrame:
     return df if days is None else df.where(F.col("event_date").isin(list(days)))
 
 
-def _write_manifest(spark: SparkSession, lake: Lake, layer: str, rows: DataFrame, days: list[dt.date]) -> None:
-    """Replace the manifest rows of one layer for the given days (written after the data)."""
-    replace_days(spark, rows.select("table_name", "event_date", "rows"), lake.manifest(layer), days)
-
-
 def _counts(df: DataFrame | None, table: str, days: list[dt.date]) -> DataFrame:
     """Rows per day of a written table, with 0 for days that have none."""
     spark = SparkSession.getActiveSession()
@@ -92,6 +100,27 @@ def _counts(df: DataFrame | None, table: str, days: list[dt.date]) -> DataFrame:
     return counted.select(F.lit(table).alias("table_name"), "event_date", "rows")
 
 
+def write_manifest(spark: SparkSession, lake_root: str, layers: Sequence[str], days: list[dt.date]) -> DataFrame:
+    """Count the stored rows of the layers' tables on the given days, and publish the counts together.
+
+    Jobs do this last: a day in the manifest is whole in all the layers that it lists.
+    """
+    lake = Lake(lake_root)
+    tables = {BRONZE: {BRONZE: lake.bronze}, QUARANTINE: {QUARANTINE: lake.quarantine(BRONZE)}}
+    tables |= {SILVER: {SILVER: lake.silver}, GOLD: {name: lake.gold(name) for name in G.GOLD_TABLES}}
+    counts = [
+        _counts(read_stored(spark, path), name, days).withColumn("layer", F.lit(layer))
+        for layer in layers
+        for name, path in tables[layer].items()
+    ]
+    # A row per table and calendar day; as values, because a later run may replace what was counted.
+    counted = reduce(DataFrame.unionByName, counts).select(*MANIFEST_COLUMNS).collect()
+    rows = spark.createDataFrame(counted, MANIFEST_SCHEMA)
+    partitions = [f"layer={layer}/{day_partition(d)}" for layer in layers for d in days]
+    replace_partitions(spark, rows.coalesce(1), lake.manifest, ("layer", "event_date"), partitions)
+    return rows
+
+
 # --- Landing -> bronze ------------------------------------------------------------------------
 
 BRONZE_PARTITIONS = ("event_date", "kind")
@@ -112,6 +141,7 @@ def ingest_landing_job(
     lake_root: str,
     days: Sequence[dt.date] | None = None,
     route_versions: bool = False,
+    manifest: bool = True,
 ) -> DataFrame:
     """Classify landing files, write bronze and the bronze-stage quarantine, then the manifest.
 
@@ -129,11 +159,8 @@ def ingest_landing_job(
         replace_days(spark, _with_kind(L.bronze_rows(classified)), lake.bronze, run_days, BRONZE_PARTITIONS)
         rejected = L.quarantine_records(classified).withColumn("replayed", F.lit(False))
         replace_days(spark, rejected, lake.quarantine(BRONZE), run_days)
-        bronze = read_days(spark, lake.bronze)
-        quarantine = read_days(spark, lake.quarantine(BRONZE))
-        manifest = _counts(bronze, BRONZE, run_days).unionByName(_counts(quarantine, QUARANTINE, run_days))
-        for layer in (BRONZE, QUARANTINE):
-            _write_manifest(spark, lake, layer, manifest.where(F.col("table_name") == layer), run_days)
+        if manifest:
+            write_manifest(spark, lake_root, (BRONZE, QUARANTINE), run_days)
         return _materialized_metrics(spark, classified)
     finally:
         classified.unpersist()
@@ -147,7 +174,7 @@ def _materialized_metrics(spark: SparkSession, classified: DataFrame) -> DataFra
 
 def read_bronze_events(spark: SparkSession, lake_root: str, days: Sequence[dt.date] | None = None) -> DataFrame:
     """Bronze documents as typed feed rows (fields read from each document's JSON)."""
-    bronze = read_days(spark, Lake(lake_root).bronze)
+    bronze = read_stored(spark, Lake(lake_root).bronze)
     if bronze is None:
         return spark.createDataFrame([], contract.BRONZE_SCHEMA)
     return L.typed_events(_select_days(bronze, days))
@@ -161,7 +188,7 @@ def quarantine_replay_job(spark: SparkSession, lake_root: str) -> DataFrame:
     event_date, file_name, first_reason, replay_outcome, event_id.
     """
     lake = Lake(lake_root)
-    quarantine = read_days(spark, lake.quarantine(BRONZE))
+    quarantine = read_stored(spark, lake.quarantine(BRONZE))
     if quarantine is None:
         return spark.createDataFrame(
             [], "event_date date, file_name string, first_reason string, replay_outcome string, event_id string"
@@ -178,10 +205,15 @@ def quarantine_replay_job(spark: SparkSession, lake_root: str) -> DataFrame:
     accepted = outcomes.where(F.col("replay_outcome") == "accepted")
     file_key = ["event_date", "file_name"]
     new_rows = L.bronze_rows(accepted.withColumnRenamed("replay_outcome", "outcome"))
-    bronze = read_days(spark, lake.bronze)
+    bronze = read_stored(spark, lake.bronze)
     if bronze is not None:
         new_rows = new_rows.join(bronze.select(*file_key), file_key, "left_anti")
-    _with_kind(new_rows).write.mode("append").partitionBy(*BRONZE_PARTITIONS).parquet(lake.bronze)
+    added = _with_kind(new_rows)
+    added_days = _days_of(added)
+    if added_days:
+        if bronze is not None:
+            added = added.unionByName(bronze.where(F.col("event_date").isin(added_days)))
+        replace_days(spark, added, lake.bronze, added_days, BRONZE_PARTITIONS)
 
     unmarked = quarantine.where(~F.col("replayed")).withColumnRenamed("original_filename", "file_name")
     days = _days_of(unmarked.join(accepted.select(*file_key), file_key, "left_semi"))
@@ -190,7 +222,7 @@ def quarantine_replay_job(spark: SparkSession, lake_root: str) -> DataFrame:
         marked = quarantine.where(F.col("event_date").isin(days)).join(now, ["event_date", "original_filename"], "left")
         marked = marked.withColumn("replayed", F.col("replayed") | F.coalesce("_now", F.lit(False)))
         replace_days(spark, marked.select(*quarantine.columns), lake.quarantine(BRONZE), days)
-        _write_manifest(spark, lake, BRONZE, _counts(read_days(spark, lake.bronze), BRONZE, days), days)
+        write_manifest(spark, lake_root, (BRONZE,), days)
     return outcomes.drop("content")
 
 
@@ -198,7 +230,11 @@ def quarantine_replay_job(spark: SparkSession, lake_root: str) -> DataFrame:
 
 
 def bronze_to_silver_job(
-    spark: SparkSession, feed: DataFrame, lake_root: str, days: Sequence[dt.date] | None = None
+    spark: SparkSession,
+    feed: DataFrame,
+    lake_root: str,
+    days: Sequence[dt.date] | None = None,
+    manifest: bool = True,
 ) -> DataFrame:
     """Deduplicate and validate feed rows into silver; quarantine rejects; return silver metrics.
 
@@ -213,50 +249,44 @@ def bronze_to_silver_job(
         return metrics
     replace_days(spark, C.clean_events(feed), lake.silver, run_days, sort_within=("event_timestamp",))
     replace_days(spark, C.silver_rejects(feed), lake.quarantine(SILVER), run_days)
-    silver = read_days(spark, lake.silver)
-    _write_manifest(spark, lake, SILVER, _counts(silver, SILVER, run_days), run_days)
+    if manifest:
+        write_manifest(spark, lake_root, (SILVER,), run_days)
     return metrics
 
 
 def read_silver(spark: SparkSession, lake_root: str) -> DataFrame:
-    silver = read_days(spark, Lake(lake_root).silver, contract.SILVER_SCHEMA)
-    return silver if silver is not None else spark.createDataFrame([], contract.SILVER_SCHEMA)
+    return read_stored(spark, Lake(lake_root).silver, contract.SILVER_SCHEMA)
 
 
 # --- Silver -> gold ---------------------------------------------------------------------------
 
 
-def silver_to_gold_job(spark: SparkSession, lake_root: str, days: Sequence[dt.date]) -> DataFrame:
+def silver_to_gold_job(
+    spark: SparkSession, lake_root: str, days: Sequence[dt.date], layers: Sequence[str] = (GOLD,)
+) -> DataFrame:
     """Build the six gold tables for the processed days; write typed empty partitions; manifest.
 
-    Returns ``(table_name, event_date, rows)`` for every table and processed day.
+    Returns the manifest's rows of ``layers`` for every table and processed day.
     """
     lake = Lake(lake_root)
     run_days = sorted(set(days))
     silver = read_silver(spark, lake_root).where(F.col("event_date").isin(run_days))
     processed = spark.createDataFrame([(d,) for d in run_days], "event_date date")
-    counts = []
     for name, table in G.build_gold(silver, processed).items():
-        replace_days(spark, table, lake.gold(name), run_days, empty_days_schema=table)
-        counts.append(_counts(read_days(spark, lake.gold(name)), name, run_days))
-    manifest = counts[0]
-    for c in counts[1:]:
-        manifest = manifest.unionByName(c)
-    rows = spark.createDataFrame(manifest.collect(), "table_name string, event_date date, rows bigint")
-    _write_manifest(spark, lake, GOLD, rows, run_days)
-    return rows
+        replace_days(spark, table, lake.gold(name), run_days, empty=table)
+    return write_manifest(spark, lake_root, layers, run_days)
 
 
 def read_gold(spark: SparkSession, lake_root: str, table: str) -> DataFrame:
     """A stored gold table."""
-    return spark.read.parquet(Lake(lake_root).gold(table))
+    return read_stored(spark, Lake(lake_root).gold(table))
 
 
 def read_manifest(spark: SparkSession, lake_root: str) -> DataFrame:
-    m = read_days(spark, Lake(lake_root).manifest())
-    if m is None:
-        return spark.createDataFrame([], "layer string, table_name string, event_date date, rows bigint")
-    return m.select(*MANIFEST_COLUMNS)
+    manifest = read_stored(spark, Lake(lake_root).manifest)
+    if manifest is None:
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
+    return manifest.select(*MANIFEST_COLUMNS)
 
 
 # --- End to end -------------------------------------------------------------------------------
@@ -267,42 +297,46 @@ def refresh_days(spark: SparkSession, landing: DataFrame, lake_root: str, days:
     run_days = sorted(set(days))
     landing_days = _days_of(_select_days(landing, run_days))
     if not landing_days:
-        return spark.createDataFrame([], "layer string, table_name string, event_date date, rows bigint")
-    ingest_landing_job(spark, landing, lake_root, landing_days)
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
+    ingest_landing_job(spark, landing, lake_root, landing_days, manifest=False)
     feed = read_bronze_events(spark, lake_root, landing_days)
-    bronze_to_silver_job(spark, feed, lake_root, landing_days)
-    silver_to_gold_job(spark, lake_root, landing_days)
-    # The manifest of a run is a few rows per day; return it as values so a later run that
-    # replaces these partitions does not change what this call returned.
-    rows = read_manifest(spark, lake_root).where(F.col("event_date").isin(landing_days)).collect()
-    return spark.createDataFrame(rows, "layer string, table_name string, event_date date, rows bigint")
+    bronze_to_silver_job(spark, feed, lake_root, landing_days, manifest=False)
+    return silver_to_gold_job(spark, lake_root, landing_days, (BRONZE, QUARANTINE, SILVER, GOLD))
+
+
+COMPACTION_SCHEMA = "event_date date, rows_before bigint, rows_after bigint, same_content boolean"
 
 
 def compact_days(spark: SparkSession, table_path: str, target_file_bytes: int = 128 * 1024 * 1024) -> DataFrame:
     """Rewrite each day partition into files of about ``target_file_bytes``, keeping every row.
 
-    Each day is rewritten into a staging folder sorted by event time and swapped into place.
+    Each day stays sorted by event time, and readers see its old files until the new ones are whole.
     ``same_content`` compares an order-independent fingerprint of the rows (count plus two
     independent 64-bit hash sums) before and after.
     """
     store = FileStore(spark)
-    days = [dt.date.fromisoformat(d.split("=", 1)[1]) for d in store.list_dirs(table_path) if d.startswith("event_date=")]
-    b = _fingerprint(spark.read.parquet(table_path)).collect()
-    size = _day_sizes(spark, table_path, days)
-    files = max(len(days), -(-sum(size.values()) // target_file_bytes))
-    table = spark.read.parquet(table_path)
+    table = read_stored(spark, table_path)
+    if table is None:
+        return spark.createDataFrame([], COMPACTION_SCHEMA)
+    b = _fingerprint(table).collect()
+    folders = [f"{table_path}/{build}/{p}" for p, build in stored_partitions(spark, table_path).items()]
+    size = sum(store.size(f) for f in folders if store.exists(f))
+    days = [r["event_date"] for r in b]
+    files = max(len(days), -(-size // target_file_bytes))
     replace_days(spark, table, table_path, days, sort_within=("event_timestamp",), num_partitions=files)
-    a = {r["event_date"]: r for r in _fingerprint(spark.read.parquet(table_path)).collect()}
+    a = {r["event_date"]: r for r in _fingerprint(read_stored(spark, table_path)).collect()}
     out = []
     for r in b:
         x = a.get(r["event_date"])
         same = x is not None and all(r[k] == x[k] for k in ("n", "h1", "h2"))
         out.append((r["event_date"], r["n"], x["n"] if x is not None else 0, same))
-    return spark.createDataFrame(out, "event_date date, rows_before bigint, rows_after bigint, same_content boolean")
+    return spark.createDataFrame(out, COMPACTION_SCHEMA)
 
 
 def _fingerprint(df: DataFrame) -> DataFrame:
+    # Hashes skip nulls, so which columns are null is hashed too.
     cols = [c for c in df.columns if c != "event_date"]
+    cols.append(F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in cols]))
     return df.groupBy("event_date").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h1"),
@@ -310,16 +344,6 @@ def _fingerprint(df: DataFrame) -> DataFrame:
     )
 
 
-def _day_sizes(spark: SparkSession, table_path: str, days: list[dt.date]) -> dict[dt.date, int]:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    sizes = {}
-    for d in days:
-        p = jvm.org.apache.hadoop.fs.Path(f"{table_path.rstrip('/')}/event_date={d.isoformat()}")
-        sizes[d] = int(p.getFileSystem(conf).getContentSummary(p).getLength())
-    return sizes
-
-
 # --- Registered jobs of (spark, data_dir) -----------------------------------------------------
 
 
@@ -327,7 +351,7 @@ def ingest_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land every landing file into a fresh lake; return the bronze rows as stored."""
     root = run_folder(spark, "ingest")
     ingest_landing_job(spark, read_landing(spark, data_dir), root)
-    bronze = read_days(spark, Lake(root).bronze)
+    bronze = read_stored(spark, Lake(root).bronze)
     return bronze.select("event_date", "file_name", "event_type", "event_id", "content")
 
 
@@ -343,7 +367,7 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     root = run_folder(spark, "gold")
     feed = read_telemetry(spark, data_dir)
     bronze_to_silver_job(spark, feed, root)
-    return silver_to_gold_job(spark, root, _days_of(feed))
+    return silver_to_gold_job(spark, root, _days_of(feed)).drop("layer")
 
 
 def daily_refresh_run(spark: SparkSession, data_dir: str, d: DateLike = None) -> DataFrame:
@@ -376,7 +400,7 @@ def quarantine_replay_write(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest_landing_job(spark, read_landing(spark, data_dir), root)
     quarantine_replay_job(spark, root)
     quarantine_replay_job(spark, root)
-    bronze, quarantine = read_days(spark, Lake(root).bronze), read_days(spark, Lake(root).quarantine(BRONZE))
+    bronze, quarantine = read_stored(spark, Lake(root).bronze), read_stored(spark, Lake(root).quarantine(BRONZE))
     document = L.envelope_fields("content")
     text = lambda *names: [F.lit(None).cast("string").alias(n) for n in names]
     accepted = bronze.select(

@@ -1,10 +1,11 @@
-"""Shared-storage helpers: run folders and whole-partition replacement.
-
-File moves go through Hadoop's ``FileSystem`` so the same code works on HDFS, object stores
-and local disks. Jobs write into a hidden staging folder of their own run (names starting with
-``_`` are ignored by Spark's readers), then swap each day directory into place. A job stopped
-at any point leaves the published days either as before or as replaced, and rerunning the job
-redoes the whole swap, so restarts converge to the same tables.
+"""Shared-storage helpers: run folders and tables whose partitions are replaced in one step.
+
+A write puts its rows in a folder of its own, ``<table>/build=B/<partition>``. Then an empty file,
+``<table>/_published/<partition>/<order>-build=B``, says that this build serves the partition, and
+readers follow the last such file. So a reader sees a partition either as before or as replaced, a
+write that was stopped is never read, and running it again gives the same table. Replaced files stay
+for readers that still use them; :func:`replaced_folders` lists them. Read such tables with
+:func:`read_stored`, not by their path alone.
 """
 
 from __future__ import annotations
@@ -13,11 +14,13 @@ import datetime as dt
 import hashlib
 import inspect
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -61,26 +64,105 @@ class FileStore:
         fs, p = self._p(path)
         return bool(fs.exists(p))
 
-    def rename(self, src: str, dst: str) -> None:
-        fs, s = self._p(src)
-        _, d = self._p(dst)
-        fs.mkdirs(d.getParent())
-        if not fs.rename(s, d):
-            raise OSError(f"could not move {src} to {dst}")
+    def create_empty(self, path: str) -> None:
+        fs, p = self._p(path)
+        if not fs.createNewFile(p):
+            raise FileExistsError(path)
 
     def delete(self, path: str) -> None:
         fs, p = self._p(path)
         fs.delete(p, True)
 
-    def list_dirs(self, path: str) -> list[str]:
+    def size(self, path: str) -> int:
+        fs, p = self._p(path)
+        return int(fs.getContentSummary(p).getLength())
+
+    def list_dirs(self, path: str, depth: int = 1) -> list[str]:
+        """Folders ``depth`` levels below a path, as paths relative to it."""
+        fs, p = self._p(path)
+        if not fs.exists(p):
+            return []
+        names = [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+        if depth == 1:
+            return names
+        return [f"{n}/{below}" for n in names for below in self.list_dirs(f"{path}/{n}", depth - 1)]
+
+    def list_files(self, path: str) -> list[str]:
+        """Every file below a path, as paths relative to it."""
         fs, p = self._p(path)
         if not fs.exists(p):
             return []
-        return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+        start = len(fs.makeQualified(p).toString()) + 1
+        files, found = fs.listFiles(p, True), []
+        while files.hasNext():
+            found.append(files.next().getPath().toString()[start:])
+        return found
+
+
+# --- Tables with replaceable partitions -------------------------------------------------------
+
+#: Stands for the build of a partition that was replaced by no rows.
+NO_ROWS = "none"
+
+
+def day_partition(day: dt.date) -> str:
+    return f"event_date={day.isoformat()}"
+
 
+def _publications(spark: SparkSession, table_path: str) -> list[tuple[str, str]]:
+    """Each (partition, build) ever published, a partition's last one last."""
+    files = sorted(FileStore(spark).list_files(f"{table_path.rstrip('/')}/_published"))
+    return [(partition, name.split("-", 1)[1]) for partition, name in (f.rsplit("/", 1) for f in files)]
 
-def day_dir(table_path: str, day: dt.date) -> str:
-    return f"{table_path.rstrip('/')}/event_date={day.isoformat()}"
+
+def stored_partitions(spark: SparkSession, table_path: str) -> dict[str, str]:
+    """The build that serves each partition of a table."""
+    return dict(_publications(spark, table_path))
+
+
+def replaced_folders(spark: SparkSession, table_path: str) -> list[str]:
+    """Folders of a table that serve no partition any more, or never did because a write was stopped.
+
+    Once no job reads or writes the table, they can be deleted.
+    """
+    base = table_path.rstrip("/")
+    published = _publications(spark, base)
+    serving = dict(published)
+    replaced = {f"{base}/{b}/{p}" for p, b in published if b not in (NO_ROWS, serving[p])}
+    unknown = set(FileStore(spark).list_dirs(base)) - {b for _, b in published} - {"_published"}
+    return sorted(replaced | {f"{base}/{b}" for b in unknown})
+
+
+def replace_partitions(
+    spark: SparkSession,
+    df: DataFrame,
+    table_path: str,
+    partition_by: Sequence[str],
+    partitions: Iterable[str] | None = None,
+    empty: DataFrame | None = None,
+) -> None:
+    """Replace exactly the given partitions (``column=value`` paths) of a table with the rows of ``df``.
+
+    ``df`` must hold only rows of those partitions; without a list they are those that ``df`` has rows
+    for. A partition without rows ends up absent, or, when ``empty`` is given, as one file of no rows
+    with its columns.
+    """
+    store, base = FileStore(spark), table_path.rstrip("/")
+    build = f"build=b{uuid.uuid4().hex[:12]}"
+    df.write.partitionBy(*partition_by).parquet(f"{base}/{build}")
+    partitions = None if partitions is None else sorted(set(partitions))
+    depth = len(partition_by) if not partitions else partitions[0].count("/") + 1
+    written = set(store.list_dirs(f"{base}/{build}", depth))
+    if partitions is None:
+        partitions = sorted(written)
+    if empty is not None:
+        for partition in [p for p in partitions if p not in written]:
+            empty.drop(*partition_by).limit(0).coalesce(1).write.parquet(f"{base}/{build}/{partition}")
+            written.add(partition)
+    order = time.time_ns()
+    for partition in partitions:
+        serving = build if partition in written else NO_ROWS
+        store.create_empty(f"{base}/_published/{partition}/{order:020d}-{serving}")
 
 
 def replace_days(
@@ -89,78 +171,41 @@ def replace_days(
     table_path: str,
     days: Iterable[dt.date],
     partition_by: Sequence[str] = ("event_date",),
-    empty_days_schema: DataFrame | None = None,
-    sort_within: Sequence[str] | None = None,
+    empty: DataFrame | None = None,
+    sort_within: Sequence[str] = (),
     num_partitions: int | None = None,
 ) -> None:
-    """Replace exactly the given day partitions of a Parquet table with the rows of ``df``.
+    """Replace whole days of a table, see :func:`replace_partitions`.
 
-    ``df`` must hold only rows of those days. Days without rows end up absent, or, when
-    ``empty_days_schema`` is given, as a partition holding one zero-row file of that schema so
-    the table visibly exists for the day. Other days are not touched.
+    Rows are spread by day and ``sort_within``, so that a large day is written by many tasks, a small
+    one by few, and each file is in order.
     """
-    store = FileStore(spark)
-    run = uuid.uuid4().hex[:12]
-    base = table_path.rstrip("/")
-    staging = f"{base}/_staging/{run}"
-    trash = f"{base}/_trash/{run}"
-    writer = df
+    keys = [*partition_by, *sort_within]
     if sort_within:
-        # Range-partition on (day, sort key) so a large day is spread over many tasks while
-        # each day's files stay in sort order.
-        keys = [*partition_by, *sort_within]
-        ranged = writer.repartitionByRange(num_partitions, *keys) if num_partitions else writer.repartitionByRange(*keys)
-        writer = ranged.sortWithinPartitions(
-            *partition_by, *sort_within
-        )
-    writer.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
-    days = sorted(set(days))
-    if empty_days_schema is not None:
-        written = set(store.list_dirs(staging))
-        for d in days:
-            if f"event_date={d.isoformat()}" not in written:
-                empty = empty_days_schema.drop(*partition_by).limit(0).coalesce(1)
-                empty.write.mode("overwrite").parquet(day_dir(staging, d))
-    for d in days:
-        live, new, old = day_dir(base, d), day_dir(staging, d), day_dir(trash, d)
-        if store.exists(live):
-            store.rename(live, old)
-        if store.exists(new):
-            store.rename(new, live)
-    store.delete(staging)
-    if store.exists(trash):
-        store.delete(trash)
-
-
-def read_days(spark: SparkSession, table_path: str, schema=None) -> DataFrame | None:
-    """Read a partitioned table, or ``None`` when it has no visible partition yet."""
-    visible = [d for d in FileStore(spark).list_dirs(table_path) if not d.startswith(("_", "."))]
-    if not visible:
-        return None
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path)
+        spread = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
+        df = spread.sortWithinPartitions(*keys)
+    else:
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
+    replace_partitions(spark, df, table_path, partition_by, [day_partition(d) for d in days], empty)
 
 
-def replace_partitions(
-    spark: SparkSession, df: DataFrame, table_path: str, column: str, values: Iterable
-) -> None:
-    """Replace exactly the ``column=value`` partitions of a table with the rows of ``df``."""
-    store = FileStore(spark)
-    run = uuid.uuid4().hex[:12]
-    base = table_path.rstrip("/")
-    staging, trash = f"{base}/_staging/{run}", f"{base}/_trash/{run}"
-    df.write.mode("overwrite").partitionBy(column).parquet(staging)
-    for v in sorted(set(values)):
-        live, new, old = f"{base}/{column}={v}", f"{staging}/{column}={v}", f"{trash}/{column}={v}"
-        if store.exists(live):
-            store.rename(live, old)
-        if store.exists(new):
-            store.rename(new, live)
-    store.delete(staging)
-    if store.exists(trash):
-        store.delete(trash)
+def read_stored(
+    spark: SparkSession, table_path: str, schema: T.StructType | None = None, partitions: Iterable[str] | None = None
+) -> DataFrame | None:
+    """A table as it is now, or only the given partitions of it.
+
+    Without any stored rows the result is empty if ``schema`` is given, else ``None``.
+    """
+    base, serving = table_path.rstrip("/"), stored_partitions(spark, table_path)
+    chosen = serving if partitions is None else partitions
+    paths = [f"{base}/{serving[p]}/{p}" for p in chosen if serving[p] != NO_ROWS]
+    if not paths:
+        return None if schema is None else spark.createDataFrame([], schema)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.option("basePath", base).parquet(*paths).drop("build")
+
+
+# --- Silver and gold kept for reports ---------------------------------------------------------
 
 
 def source_version(spark: SparkSession, path: str) -> str:
@@ -174,18 +219,67 @@ def _sum_of_hashes(*columns: str) -> Column:
     return F.sum(F.xxhash64(*columns).cast("decimal(38,0)")).cast("string")
 
 
+def _digest(*modules) -> str:
+    return hashlib.sha1("".join(inspect.getsource(m) for m in modules).encode()).hexdigest()[:12]
+
+
 def cleaning_version() -> str:
     """A digest of the cleaning rules, so that rows cleaned by older rules are not served."""
     from chatpulse import contract
     from chatpulse.functions import numeric, timecols
     from chatpulse.operators import cleaning
 
-    sources = "".join(inspect.getsource(m) for m in (contract, numeric, timecols, cleaning))
-    return hashlib.sha1(sources.encode()).hexdigest()[:12]
+    return _digest(contract, numeric, timecols, cleaning)
+
+
+def gold_version() -> str:
+    """A digest of the rules of the daily tables."""
+    from chatpulse.functions import numeric, quantiles
+    from chatpulse.operators import gold
+
+    return _digest(numeric, quantiles, gold)
 
 
 def materialized_silver(spark: SparkSession, source_path: str, feed: Callable[[], DataFrame]) -> DataFrame:
-    """Read the silver table of the feed at ``source_path``, first building the days that changed.
+    """Read the silver table of the feed at ``source_path``, first building the days that changed."""
+    return _read_silver(spark, *_silver_days(spark, source_path, feed))
+
+
+def materialized_gold(
+    spark: SparkSession,
+    source_path: str,
+    feed: Callable[[], DataFrame],
+    table: str,
+    build: Callable[[DataFrame, DataFrame], DataFrame],
+) -> tuple[DataFrame, list[dt.date]]:
+    """Read a daily table of the feed, first building the days whose silver has changed.
+
+    ``build`` makes the table from silver and a frame of the days to report. The stored partitions are
+    named after the silver build they were made from. Also returns the feed's days in order.
+    """
+    base, days = _silver_days(spark, source_path, feed)
+    days = [d for d in days if d["event_date"] is not None]
+    path = f"{base}/gold/{table}-{gold_version()}"
+    silver_build = lambda d: d["build"].replace("build=", "b")
+    partition = lambda d: f"silver={silver_build(d)}/{day_partition(d['event_date'])}"
+    stored = stored_partitions(spark, path)
+    missing = [d for d in days if partition(d) not in stored]
+    # A row per calendar day.
+    wanted = spark.createDataFrame(
+        [(d["event_date"], silver_build(d)) for d in missing], "event_date date, silver string"
+    )
+    rows = build(_read_silver(spark, base, missing), wanted.select("event_date"))
+    if missing:
+        named = rows.join(F.broadcast(wanted), "event_date").hint("rebalance", F.col("event_date"))
+        replace_partitions(spark, named, path, ("silver", "event_date"), [partition(d) for d in missing])
+    table_rows = read_stored(spark, path, rows.schema, [partition(d) for d in days])
+    return table_rows.select(*rows.columns), sorted(d["event_date"] for d in days)
+
+
+def _silver_days(
+    spark: SparkSession, source_path: str, feed: Callable[[], DataFrame]
+) -> tuple[str, list[Row]]:
+    """The folder of a feed's silver and, for each day, the build that serves it.
 
     ``feed`` returns the delivered rows. ``rows/build=B/event_date=D`` holds a day's clean events and
     each folder of ``index`` says, for one version of the feed, which build serves which day. A day is
@@ -193,8 +287,6 @@ def materialized_silver(spark: SparkSession, source_path: str, feed: Callable[[]
     after its rows and builds have folders of their own, so a build that was interrupted is never
     read and builds that run at the same time don't meet.
     """
-    from chatpulse import contract
-
     store = FileStore(spark)
     source = hashlib.sha1(source_path.encode()).hexdigest()[:12]
     base = f"{shared_folder(spark).rstrip('/')}/chatpulse-silver/{source}-{cleaning_version()}"
@@ -212,7 +304,13 @@ def materialized_silver(spark: SparkSession, source_path: str, feed: Callable[[]
         served = _build_changed_days(spark, base, feed, known, whole_builds)
         index = spark.createDataFrame(served, _INDEX).coalesce(1)
         index.write.parquet(f"{base}/index/{version}-{uuid.uuid4().hex[:12]}")
-    paths = [f"{base}/rows/{d['build']}/event_date={d['event_date']}" for d in served if d["has_rows"]]
+    return base, served
+
+
+def _read_silver(spark: SparkSession, base: str, days: list[Row]) -> DataFrame:
+    from chatpulse import contract
+
+    paths = [f"{base}/rows/{d['build']}/event_date={d['event_date']}" for d in days if d["has_rows"]]
     if not paths:
         return spark.createDataFrame([], contract.SILVER_SCHEMA)
     rows = spark.read.schema(contract.SILVER_SCHEMA).option("basePath", f"{base}/rows").parquet(*paths)

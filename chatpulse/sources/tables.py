@@ -1,8 +1,7 @@
 """Readers for the source tables and helpers for date parameters.
 
 Tables are Parquet datasets named ``<root>/<table>.parquet``. Date parameters are either a
-literal date or ``None``; ``None`` for a single day means "the latest arrival day", resolved as a
-scalar subquery so it stays inside the same plan instead of a round trip through the driver.
+literal date or ``None``; ``None`` for a single day means "the latest arrival day".
 """
 
 from __future__ import annotations
@@ -89,14 +88,6 @@ def processed_days(bronze: DataFrame) -> DataFrame:
     return bronze.select("event_date").distinct()
 
 
-def day_or_latest(d: DateLike, bronze: DataFrame) -> Column:
-    """The requested day, or the latest arrival day of the feed as a scalar subquery."""
-    day = as_date(d)
-    if day is not None:
-        return F.lit(day)
-    return bronze.select(F.max("event_date")).scalar()
-
-
 def in_range(a: DateLike, b: DateLike, column: str = "event_date") -> Column:
     """Inclusive date-range predicate; an open end is unbounded. A reversed range matches nothing."""
     cond = F.lit(True)

@@ -27,7 +27,7 @@ from chatpulse import contract
 from chatpulse.functions.numeric import EXACT_SUM_TYPE, round_half_up
 from chatpulse.functions.timecols import parse_instant
 from chatpulse.operators import cleaning as C
-from chatpulse.sources.storage import FileStore, read_days, replace_days, replace_partitions
+from chatpulse.sources.storage import read_stored, replace_days, replace_partitions
 
 # Late events carry timestamps up to three days before their arrival; watermarks wait longer.
 WATERMARK_DELAY = "4 days"
@@ -89,7 +89,7 @@ def refresh_batch(
     silver = C.clean_events(bronze)
     replace_days(spark, silver, lake.silver, days, sort_within=("event_timestamp",))
     replace_days(spark, C.silver_rejects(bronze), lake.quarantine, days)
-    stored = spark.read.schema(contract.SILVER_SCHEMA).parquet(lake.silver).where(F.col("event_date").isin(days))
+    stored = read_stored(spark, lake.silver, contract.SILVER_SCHEMA).where(F.col("event_date").isin(days))
     for name, build in tables.items():
         replace_days(spark, build(stored), lake.table(name), days)
     if with_sessions:
@@ -115,9 +115,10 @@ def refresh_sessions(spark: SparkSession, touched_silver: DataFrame, lake: Strea
     )
     if not buckets:
         return
-    silver = spark.read.schema(contract.SILVER_SCHEMA).parquet(lake.silver).where(user_bucket().isin(buckets))
+    silver = read_stored(spark, lake.silver, contract.SILVER_SCHEMA).where(user_bucket().isin(buckets))
     sessions = activity_sessions(silver).withColumn("user_bucket", user_bucket())
-    replace_partitions(spark, sessions, lake.table("activity_sessions"), "user_bucket", buckets)
+    partitions = [f"user_bucket={b}" for b in buckets]
+    replace_partitions(spark, sessions, lake.table("activity_sessions"), ["user_bucket"], partitions)
 
 
 def run_refresh_stream(
@@ -145,15 +146,11 @@ def run_refresh_stream(
 
 
 def read_stream_silver(spark: SparkSession, lake_root: str) -> DataFrame:
-    silver = read_days(spark, StreamLake(lake_root).silver, contract.SILVER_SCHEMA)
-    return (silver if silver is not None else spark.createDataFrame([], contract.SILVER_SCHEMA)).select(
-        *contract.COLUMNS
-    )
+    return read_stored(spark, StreamLake(lake_root).silver, contract.SILVER_SCHEMA).select(*contract.COLUMNS)
 
 
 def read_stream_table(spark: SparkSession, lake_root: str, name: str) -> DataFrame | None:
-    path = StreamLake(lake_root).table(name)
-    return spark.read.parquet(path) if FileStore(spark).exists(path) else None
+    return read_stored(spark, StreamLake(lake_root).table(name))
 
 
 # --- Hourly windows per model -----------------------------------------------------------------

@@ -1,7 +1,8 @@
 """Registered streaming jobs of ``(spark, data_dir)``: consume ``telemetry_events`` as a stream.
 
-Each run uses a fresh folder under the cluster's shared folder for its tables and checkpoints,
-consumes everything available, and returns the resulting table as stored.
+Each job consumes everything available and returns the resulting table as stored. Given a
+``lake_root``, it keeps its table and its progress there, and a later call takes only what has arrived
+since. Otherwise it starts anew in a folder of its own.
 """
 
 from __future__ import annotations
@@ -25,16 +26,20 @@ def _telemetry_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.feed_stream(spark, f"{path[:-1]}[{path[-1]}]", max_files=FILES_PER_BATCH)
 
 
-def stream_ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def _job_folder(spark: SparkSession, lake_root: str | None, job: str) -> str:
+    return run_folder(spark, job) if lake_root is None else f"{lake_root.rstrip('/')}/{job}"
+
+
+def stream_ingest_events(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Stream the feed into bronze and silver; return the final silver rows."""
-    root = run_folder(spark, "stream-ingest")
+    root = _job_folder(spark, lake_root, "stream-ingest")
     S.run_refresh_stream(spark, _telemetry_stream(spark, data_dir), root, query_name="ingest")
     return S.read_stream_silver(spark, root)
 
 
-def stream_model_perf_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_perf_refresh(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Keep model_perf current while the feed streams in; return the stored table."""
-    root = run_folder(spark, "stream-model-perf")
+    root = _job_folder(spark, lake_root, "stream-model-perf")
     S.run_refresh_stream(
         spark, _telemetry_stream(spark, data_dir), root, {"model_perf": G.model_perf}, query_name="model_perf"
     )
@@ -44,9 +49,9 @@ def stream_model_perf_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select(*G.MODEL_PERF_COLUMNS)
 
 
-def stream_hourly_model_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_model_windows(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Hourly windows per model maintained from the stream; return the windows."""
-    root = run_folder(spark, "stream-hourly")
+    root = _job_folder(spark, lake_root, "stream-hourly")
     S.run_refresh_stream(
         spark, _telemetry_stream(spark, data_dir), root, {"hourly_partials": S.hourly_partials}, query_name="hourly"
     )
@@ -56,9 +61,9 @@ def stream_hourly_model_windows(spark: SparkSession, data_dir: str) -> DataFrame
     return S.finalize_hourly(partials)
 
 
-def stream_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_session_windows(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Per-user activity sessions maintained from the stream; return the sessions."""
-    root = run_folder(spark, "stream-sessions")
+    root = _job_folder(spark, lake_root, "stream-sessions")
     S.run_refresh_stream(spark, _telemetry_stream(spark, data_dir), root, query_name="sessions", with_sessions=True)
     stored = S.read_stream_table(spark, root, "activity_sessions")
     if stored is None:
@@ -66,9 +71,9 @@ def stream_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.select("user_id", "session_start", "session_end", "events", "responses", "total_cost_usd")
 
 
-def stream_dedup_within_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedup_within_watermark(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Drop redelivered events by id within a watermark; return the surviving feed rows."""
-    root = run_folder(spark, "stream-dedup")
+    root = _job_folder(spark, lake_root, "stream-dedup")
     deduped = S.dedup_within_watermark(_telemetry_stream(spark, data_dir))
     query = (
         deduped.drop("_event_time")

@@ -12,6 +12,7 @@ from chatpulse.operators import cleaning as C
 from chatpulse.operators import landing as L
 from chatpulse.plans import deliveries as D
 from chatpulse.plans import lake as K
+from chatpulse.sources.storage import read_stored
 from chatpulse.sources.tables import read_landing_folder, read_telemetry
 
 FIRST_DAYS = "event_date <= '2026-06-04'"
@@ -89,7 +90,7 @@ def test_event_types_are_stored_unchanged(spark, scratch_dir):
     document = {"event_id": "1", "event_timestamp": None, "schema_version": "2.0"}
     rows = [(dt.date(2026, 6, 1), f"{i}.json", json.dumps(document | {"event_type": t})) for i, t in enumerate(types)]
     K.ingest_landing_job(spark, spark.createDataFrame(rows, "event_date date, file_name string, content string"), scratch_dir)
-    stored = spark.read.parquet(K.Lake(scratch_dir).bronze).orderBy("file_name")
+    stored = read_stored(spark, K.Lake(scratch_dir).bronze).orderBy("file_name")
     assert [r["event_type"] for r in stored.collect()] == types
 
 

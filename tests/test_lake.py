@@ -11,6 +11,7 @@ from chatpulse import contract
 from chatpulse.operators import cleaning as C
 from chatpulse.operators import gold as G
 from chatpulse.plans import lake as K
+from chatpulse.sources.storage import read_stored
 from chatpulse.sources.tables import read_landing, read_telemetry
 
 
@@ -32,7 +33,7 @@ def test_bronze_to_silver_round_trip_and_rerun(spark, sf0001, scratch_dir):
     K.bronze_to_silver_job(spark, feed, root)
     assert _rows(K.read_silver(spark, root).select(*contract.COLUMNS)) == _rows(expected)
     # silver is sorted by event time inside each file
-    files = spark.read.parquet(f"{root}/silver").withColumn("f", F.input_file_name())
+    files = read_stored(spark, f"{root}/silver").withColumn("f", F.input_file_name())
     for f in [r[0] for r in files.select("f").distinct().limit(3).collect()]:
         ts = [r[0] for r in files.where(F.col("f") == f).select("event_timestamp").collect()]
         non_null = [t for t in ts if t is not None]
@@ -52,7 +53,7 @@ def test_silver_to_gold_manifest_and_empty_days(spark, sf0001, scratch_dir):
         counts = {r[0]: r[1] for r in table.groupBy("event_date").count().collect()}
         for d in days:
             assert manifest[(name, d)] == counts.get(d, 0), (name, d)
-        stored = spark.read.parquet(f"{root}/gold/{name}")
+        stored = read_stored(spark, f"{root}/gold/{name}")
         assert stored.count() == sum(counts.values())
     assert all(manifest[("conversation_stats", d)] == 1 for d in days)
 
@@ -62,9 +63,9 @@ def test_daily_refresh_touches_only_its_day(spark, sf0001, scratch_dir):
     root = os.path.join(scratch_dir, "lake")
     days = K._days_of(landing)
     first = K.refresh_days(spark, landing, root, days[:2])
-    snapshot = _rows(spark.read.parquet(f"{root}/silver").where(F.col("event_date") == days[0]))
+    snapshot = _rows(read_stored(spark, f"{root}/silver").where(F.col("event_date") == days[0]))
     again = K.refresh_days(spark, landing, root, [days[1]])
-    assert _rows(spark.read.parquet(f"{root}/silver").where(F.col("event_date") == days[0])) == snapshot
+    assert _rows(read_stored(spark, f"{root}/silver").where(F.col("event_date") == days[0])) == snapshot
     d1 = sorted(tuple(r) for r in first.where(F.col("event_date") == days[1]).collect())
     assert d1 == sorted(tuple(r) for r in again.collect())
     layers = {r["layer"] for r in again.collect()}
@@ -74,10 +75,10 @@ def test_daily_refresh_touches_only_its_day(spark, sf0001, scratch_dir):
 def test_compaction_keeps_rows(spark, sf0001, scratch_dir):
     root = os.path.join(scratch_dir, "lake")
     K.bronze_to_silver_job(spark, read_telemetry(spark, sf0001), root)
-    before = _rows(spark.read.parquet(f"{root}/silver"))
+    before = _rows(read_stored(spark, f"{root}/silver"))
     report = K.compact_days(spark, f"{root}/silver", target_file_bytes=1 << 20).collect()
     assert report and all(r["same_content"] and r["rows_before"] == r["rows_after"] for r in report)
-    assert _rows(spark.read.parquet(f"{root}/silver")) == before
+    assert _rows(read_stored(spark, f"{root}/silver")) == before
 
 
 def test_missing_day_is_a_no_op(spark, sf0001, scratch_dir):
@@ -91,17 +92,17 @@ def test_quarantine_replay_appends_once(spark, sf001, scratch_dir):
     landing = read_landing(spark, sf001)
     root = os.path.join(scratch_dir, "lake")
     K.ingest_landing_job(spark, landing, root)
-    before = spark.read.parquet(f"{root}/bronze").count()
+    before = read_stored(spark, f"{root}/bronze").count()
     first = K.quarantine_replay_job(spark, root).collect()
-    rejected = spark.read.parquet(f"{root}/quarantine/stage=bronze").count()
+    rejected = read_stored(spark, f"{root}/quarantine/stage=bronze").count()
     assert len(first) == rejected
     accepted = [r for r in first if r["replay_outcome"] == "accepted"]
     assert all(r["first_reason"] == "missing_fields" and r["event_id"] is not None for r in accepted)
-    after_one = spark.read.parquet(f"{root}/bronze").count()
+    after_one = read_stored(spark, f"{root}/bronze").count()
     assert after_one == before + len(accepted)
     K.quarantine_replay_job(spark, root)
-    assert spark.read.parquet(f"{root}/bronze").count() == after_one
-    stored = spark.read.parquet(f"{root}/quarantine/stage=bronze")
+    assert read_stored(spark, f"{root}/bronze").count() == after_one
+    stored = read_stored(spark, f"{root}/quarantine/stage=bronze")
     assert stored.count() == rejected
     marked = {r["original_filename"] for r in stored.where("replayed").collect()}
     assert marked == {r["file_name"] for r in accepted}
@@ -120,7 +121,7 @@ def test_version_routing_accepts_legacy_and_rejects_unknown(spark, scratch_dir):
     root = os.path.join(scratch_dir, "lake")
     metrics = {r["outcome"]: r["files"] for r in K.ingest_landing_job(spark, df, root, route_versions=True).collect()}
     assert metrics == {"accepted": 1, "unknown_schema_version": 1}
-    bronze = spark.read.parquet(f"{root}/bronze").collect()
+    bronze = read_stored(spark, f"{root}/bronze").collect()
     assert [r["event_id"] for r in bronze] == ["e1"]
     assert json.loads(bronze[0]["content"])["rating_value"] == "4"
 
@@ -153,7 +154,7 @@ def test_ingest_round_trip(spark, sf0001, scratch_dir):
     landing = read_landing(spark, sf0001)
     root = os.path.join(scratch_dir, "lake")
     K.ingest_landing_job(spark, landing, root)
-    stored = spark.read.parquet(f"{root}/bronze").select("event_date", "file_name", "event_type", "event_id", "content")
+    stored = read_stored(spark, f"{root}/bronze").select("event_date", "file_name", "event_type", "event_id", "content")
     assert _rows(stored) == _rows(L.bronze_rows(L.classify(landing)))
-    rejected = spark.read.parquet(f"{root}/quarantine/stage=bronze").count()
+    rejected = read_stored(spark, f"{root}/quarantine/stage=bronze").count()
     assert stored.count() + rejected == landing.count()

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+from chatpulse.operators import cleaning as C
+from chatpulse.operators import gold as G
+from chatpulse.plans import cleaning as PC
 from chatpulse.plans import dashboard as D
 from chatpulse.plans import gold as PG
+from chatpulse.sources.tables import read_telemetry
 
 
 def _plan(df) -> str:
@@ -42,3 +46,28 @@ def test_no_python_in_gold_and_dashboard_plans(spark, sf001):
     ):
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan and "BatchEval" not in plan
+
+
+def test_checks_read_only_the_columns_they_judge(spark, sf001):
+    for check in (PC.enum_check, PC.required_check, PC.contract_check, PC.silver_metrics, PC.silver_quarantine):
+        plan = _plan(check(spark, sf001))
+        assert "response_token_count" not in plan.split("ReadSchema: ")[1].split("\n")[0]
+
+
+def test_dashboards_read_stored_days_and_build_only_changed_ones(spark, sf0001, scratch_dir):
+    feed = read_telemetry(spark, sf0001).where("event_date <= '2026-06-03'")
+    arrive = lambda rows: rows.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/telemetry_events.parquet")
+    for day in (1, 2):
+        arrive(feed.where(f"event_date = '2026-06-0{day}'"))
+    arrive(feed.where("event_date = '2026-06-03' AND event_type = 'model_response'"))
+    files = lambda: {f for f in D.model_perf_trend(spark, scratch_dir).inputFiles() if "/gold/model_perf-" in f}
+    before = files()
+    assert before and before == files()
+    arrive(feed.where("event_date = '2026-06-03' AND event_type = 'feedback'"))
+    after = files()
+    assert {f for f in before if "06-03" not in f} == {f for f in after if "06-03" not in f}
+    assert before != after
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert rows(D.model_perf_trend(spark, scratch_dir)) == rows(G.model_perf(C.clean_events(feed)))
+    stats = D.conversation_stats_day(spark, scratch_dir).collect()
+    assert [(r["event_date"].day, r["total_conversations_started"]) for r in stats] == [(3, 0)]
