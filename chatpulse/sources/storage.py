@@ -156,8 +156,9 @@ def replace_partitions(
     if partitions is None:
         partitions = sorted(written)
     if empty is not None:
+        no_rows = spark.createDataFrame([], empty.drop(*partition_by).schema).coalesce(1)
         for partition in [p for p in partitions if p not in written]:
-            empty.drop(*partition_by).limit(0).coalesce(1).write.parquet(f"{base}/{build}/{partition}")
+            no_rows.write.parquet(f"{base}/{build}/{partition}")
             written.add(partition)
     order = time.time_ns()
     for partition in partitions:
