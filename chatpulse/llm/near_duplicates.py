@@ -19,8 +19,9 @@ from chatpulse.llm.words import PUNCTUATION, mix, pieces, split_words, windows
 from chatpulse.sources.storage import shared_folder
 from chatpulse.sources.tables import read_table
 
-N_GRAM, THRESHOLD, TARGET_RECALL = 5, 0.8, 0.99
-TREES, LABEL_LENGTH = 20, 16
+#: Of ten million pairs right at the threshold, one may be missed; more similar pairs are safer still.
+N_GRAM, THRESHOLD, TARGET_RECALL = 5, 0.8, 1 - 1e-7
+TREES, LABEL_LENGTH = 32, 16
 
 #: Documents of a prefix that are compared in one task; more are split into blocks of this size.
 BLOCK = 512
@@ -142,7 +143,6 @@ def near_duplicates(
     shared_folder(docs.sparkSession)
     rows = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("node"), F.col(text).alias("text"))
     nodes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id")).alias("keeper"))
-    single = rows.withColumn("keeper", F.struct("id")).join(nodes, ["node", "keeper"]).drop("keeper", "id")
 
     length = prefix_length(threshold, recall)
     labels = rows.select("node", "text").mapInArrow(_label(length, n_gram), "node long, prefixes array<long>")
@@ -158,7 +158,8 @@ def near_duplicates(
     members = members.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other", "blocks")
 
     needed = members.select("node").distinct()
-    known = labels.join(needed, "node", "left_semi").join(single.dropDuplicates(["node"]), "node")
+    single = rows.withColumn("keeper", F.struct("id")).join(nodes.join(needed, "node", "left_semi"), ["node", "keeper"])
+    known = labels.join(single.drop("keeper", "id").dropDuplicates(["node"]), "node")
     found = (
         members.join(known, "node")
         .groupBy("tree", "prefix", "low", "high")

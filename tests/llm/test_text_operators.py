@@ -65,6 +65,14 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert all(found[i]["class_id"] == i for i, p in partners.items() if not p)
 
 
+def test_no_pair_at_the_threshold_is_missed(spark):
+    # Made-up texts in pairs: 32 of a pair's 40 different five-word runs are in both.
+    text = lambda i, end: " ".join([*(f"w{i}x{k}" for k in range(36)), *(f"{end}{i}x{k}" for k in range(4))])
+    pairs = spark.createDataFrame([(2 * i + j, text(i, end)) for i in range(3000) for j, end in enumerate("ab")], "id long, text string")
+    found = near_duplicates(pairs, "id", "text")
+    assert found.where("n_links != 1 or class_id != id - id % 2").isEmpty()
+
+
 def test_a_shorter_prefix_is_matched_for_a_higher_recall():
     assert prefix_length(0.8, 0.5) > prefix_length(0.8, 0.99) > prefix_length(0.5, 0.99)
 
