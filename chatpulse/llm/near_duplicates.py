@@ -1,9 +1,10 @@
 """Join documents whose sets of word n-grams are similar (Jaccard), and class them.
 
-A forest of prefix tries finds candidates. Each tree labels a document with a row of MinHash values;
-similar documents share long prefixes. The matched prefix is shortened from the whole label until a
-pair right at the threshold is expected to meet in one of the trees as often as the target recall
-asks. Documents that share a prefix are then compared exactly, every pair once, by matrix products
+Bands of MinHash values find candidates. Each tree gives a document one band, a prefix of fixed length
+of a row of MinHash values, and documents with an equal prefix meet. The length is the longest with
+which a pair right at the threshold is expected to meet in one of the trees as often as the target
+recall asks. Trying longer prefixes first would find no other pairs, since all that share a longer
+prefix share this one too. Documents that share a prefix are then compared exactly, every pair once, by matrix products
 over blocks of documents; only counts and a spanning set of links leave a block, never all pairs.
 """
 
