@@ -143,7 +143,10 @@ def near_duplicates(
     """
     shared_folder(docs.sparkSession)
     rows = docs.select(F.col(doc_id).alias("id"), F.xxhash64(text).alias("node"), F.col(text).alias("text"))
-    nodes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("id")).alias("keeper"))
+    # The keeper may have a null id; a class is named after an id that isn't null.
+    nodes = rows.groupBy("node").agg(
+        F.count(F.lit(1)).alias("copies"), F.min(F.struct("id")).alias("keeper"), F.min("id").alias("least")
+    )
 
     length = prefix_length(threshold, recall)
     labels = rows.select("node", "text").mapInArrow(_label(length, n_gram), "node long, prefixes array<long>")
@@ -159,7 +162,7 @@ def near_duplicates(
     members = members.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other", "blocks")
 
     needed = members.select("node").distinct()
-    single = rows.withColumn("keeper", F.struct("id")).join(nodes.join(needed, "node", "left_semi"), ["node", "keeper"])
+    single = rows.withColumn("keeper", F.struct("id")).join(nodes.drop("least").join(needed, "node", "left_semi"), ["node", "keeper"])
     known = labels.join(single.drop("keeper", "id").dropDuplicates(["node"]), "node")
     found = (
         members.join(known, "node")
@@ -171,7 +174,7 @@ def near_duplicates(
     links = found.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
     worded = labels.select("node").join(nodes, "node").join(roots, "node", "left").join(links, "node", "left")
     worded = worded.withColumn("root", F.coalesce("root", "node"))
-    classes = worded.groupBy("root").agg(F.min("keeper.id").alias("class_id"))
+    classes = worded.groupBy("root").agg(F.min("least").alias("class_id"))
     worded = worded.join(classes, "root").select("node", "class_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     return rows.select("id", "node").join(worded, "node", "left").select(
         F.col("id").alias(doc_id), F.coalesce("class_id", "id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links")

@@ -73,6 +73,13 @@ def test_no_pair_at_the_threshold_is_missed(spark):
     assert found.where("n_links != 1 or class_id != id - id % 2").isEmpty()
 
 
+def test_a_null_id_does_not_split_its_class(spark):
+    rows = [(None, "one text"), (4, "one text"), (3, "one text"), (None, "another"), (None, None), (7, None)]
+    found = near_duplicates(spark.createDataFrame(rows, "id long, text string"), "id", "text").collect()
+    expected = [(None, 3, 2), (4, 3, 2), (3, 3, 2), (None, None, 0), (None, None, 0), (7, 7, 0)]
+    assert Counter(map(tuple, found)) == Counter(expected)
+
+
 def test_a_shorter_prefix_is_matched_for_a_higher_recall():
     assert prefix_length(0.8, 0.5) > prefix_length(0.8, 0.99) > prefix_length(0.5, 0.99)
 
