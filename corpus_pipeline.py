@@ -8,7 +8,7 @@ folder and reads it again, so a lost executor repeats a part of one stage only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatpulse.llm.decontaminate import find_items
@@ -25,6 +25,16 @@ LEAST_SCORE = 0.3
 SHARDS = 40
 
 
+def whole_row(docs: DataFrame) -> Column:
+    """All columns in one, ``doc``, so that none clashes with a column that a stage adds."""
+    return F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc")
+
+
+def identity() -> Column:
+    """Tells documents apart by id and text, as ids can repeat or be null. Null ids come last."""
+    return F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("text")).alias("key")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in a language that the corpus' own labels teach; null and letterless texts go."""
     judged = predict_language(docs, "text", fit_language_model(docs, "text", "lang"))
@@ -33,15 +43,17 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document of smallest id of each group of near copies; repeated rows become one."""
-    others = near_duplicates(docs, "doc_id", "text").where("doc_id != class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    keyed = docs.select(whole_row(docs), identity(), "text")
+    others = near_duplicates(keyed, "key", "text").where("key != class_id").select("key")
+    return keyed.join(others, "key", "left_anti").dropDuplicates(["key"]).select("doc.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no ten words in a row of a benchmark item."""
     items = read_table(spark, data_dir, "benchmark")
-    found = find_items(docs.select("doc_id", "text"), "text", items, "item_id", "text")
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    keyed = docs.select(whole_row(docs), identity(), "text")
+    found = find_items(keyed.select("key", "text"), "text", items, "item_id", "text")
+    return keyed.join(found.select("key").distinct(), "key", "left_anti").select("doc.*")
 
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

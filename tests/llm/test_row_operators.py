@@ -90,6 +90,17 @@ def test_archive_records_name_their_response(spark):
     assert all(line in about["block"].split("\r\n") for line in ("http-X-Made-Up: yes", "title: T & t", "outlink: http://h/x"))
 
 
+def test_repeated_and_null_ids_lose_no_clean_document(spark, scratch_dir):
+    # Made-up texts: one benchmark passage, and documents that share an id or have none.
+    passage = " ".join(f"p{k}" for k in range(12))
+    spark.createDataFrame([("i", passage)], "item_id string, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    rows = [(1, "a copy"), (2, "a copy"), (2, "clean"), (None, "a copy"), (3, passage), (3, "clean too"), (None, passage + " and many other words of its own")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = lambda stage: {tuple(r) for r in stage(spark, docs, scratch_dir).collect()}
+    assert left(corpus_pipeline.one_of_each) == {*rows} - {(2, "a copy"), (None, "a copy")}
+    assert left(corpus_pipeline.without_benchmarks) == {*rows} - {(3, passage), (None, passage + " and many other words of its own")}
+
+
 def test_pipeline_keeps_columns_and_one_of_each_copy(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     kept = corpus_pipeline.one_of_each(spark, docs, sf0001)
