@@ -60,8 +60,12 @@ def mix_sources(
     names are replaced. Null sources form one source, a null size counts as 0, and documents of a
     source without any size are taken 0 times. An empty table gives an empty result.
     """
-    rows = docs.drop("source_size", "target", "copies").withColumns(
-        {"_source": F.struct(F.col(source).alias("name")), "_size": F.coalesce(F.col(size), F.lit(0)).cast("long")}
+    kept = docs.drop("source_size", "target", "copies")
+    rows = docs.select(
+        F.struct(*[F.col(f"`{c}`") for c in kept.columns]).alias("_row"),
+        F.struct(F.col(source).alias("name")).alias("_source"),
+        F.coalesce(F.col(size), F.lit(0)).cast("long").alias("_size"),
+        row_hash(kept, seed).alias("_tie"),
     )
     totals = rows.groupBy("_source").agg(F.sum("_size").alias("source_size"))
     rank = F.row_number().over(Window.orderBy(F.col("_source.name").asc_nulls_last())) - 1
@@ -69,15 +73,14 @@ def mix_sources(
     targets = capped_targets(totals.withColumn("weight", weight), share, most)
     rate = F.round(F.col("target") / F.greatest("source_size", F.lit(1)) * 2**FRACTION_BITS).cast("long")
     rows = rows.join(targets.withColumn("_rate", rate).drop("weight"), "_source")
-    tie = row_hash(docs, seed)
     octave = F.floor(F.log2(F.col("_size") + 1) * 8)
-    rows = rows.withColumns({"_tie": tie, "_bucket": F.struct(octave.alias("size"), F.pmod("_tie", F.lit(PARTS)).alias("part"))})
+    rows = rows.withColumn("_bucket", F.struct(octave.alias("size"), F.pmod("_tie", F.lit(PARTS)).alias("part")))
     order = [F.col("_size"), F.col("_tie")]
     rows = running_sum(rows, F.col("_rate"), ["_source"], "_bucket", order, "_through")
     offset = F.pmod(F.xxhash64(F.lit(seed), F.col("_source")), F.lit(2**FRACTION_BITS))
     crossed = lambda point: F.shiftright(point + offset, FRACTION_BITS)
     copies = crossed(F.col("_through")) - crossed(F.col("_through") - F.col("_rate"))
-    return rows.withColumn("copies", copies.cast("int")).drop("_source", "_size", "_rate", "_tie", "_bucket", "_through")
+    return rows.select("_row.*", "source_size", "target", copies.cast("int").alias("copies"))
 
 
 def repeat_rows(mixed: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from chatpulse.llm.decontaminate import find_items
 from chatpulse.llm.language import UNKNOWN, fit_language_model, predict_language
 from chatpulse.llm.mixing import mix_sources, repeat_rows, word_count
 from chatpulse.llm.near_duplicates import near_duplicates
+from chatpulse.llm.ordering import row_hash
 from chatpulse.llm.sharding import assign_shards
 from chatpulse.sources.storage import run_folder
 from chatpulse.sources.tables import read_table
@@ -37,8 +38,10 @@ def identity() -> Column:
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in a language that the corpus' own labels teach; null and letterless texts go."""
-    judged = predict_language(docs, "text", fit_language_model(docs, "text", "lang"))
-    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(docs.columns)
+    rest = docs.select(whole_row(docs.drop("text")), "text")
+    judged = predict_language(rest, "text", fit_language_model(docs, "text", "lang"))
+    own = [F.col("text" if c == "text" else f"doc.`{c}`") for c in docs.columns]
+    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SCORE)).select(own)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -58,8 +61,8 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Whole documents, some twice and some not at all, half as many words again as came in."""
-    sized = docs.withColumn("_words", word_count(F.col("text")))
-    return repeat_rows(mix_sources(sized, "source", "_words", [3, 1, 2], share=1.5)).select(docs.columns)
+    sized = docs.select(whole_row(docs), "source", word_count(F.col("text")).alias("words"), row_hash(docs).alias("tie"))
+    return repeat_rows(mix_sources(sized, "source", "words", [3, 1, 2], share=1.5)).select("doc.*")
 
 
 def shuffled_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

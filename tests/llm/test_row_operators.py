@@ -51,6 +51,19 @@ def test_mix_comes_near_its_targets(spark):
     assert repeat_rows(mixed).count() == mixed.agg(F.sum("copies")).first()[0]
 
 
+def test_columns_named_like_added_ones_are_kept(spark):
+    names = ["score", "lang_pred", "source_size", "target", "copies", "_size", "_words", "key", "doc"]
+    rows = [(i, f"{'abc' if i % 2 else 'xyz'} " * (i + 1), "xy"[i % 2], "s", *names) for i in range(20)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", "source", *names])
+    for stage in (corpus_pipeline.known_language, corpus_pipeline.one_of_each, corpus_pipeline.weighted_mix):
+        left = stage(spark, docs, "")
+        assert left.columns == docs.columns
+        assert {tuple(r) for r in left.collect()} <= {*rows} and not left.isEmpty()
+    mixed = mix_sources(docs.withColumn("copies", F.lit(5)), "source", "doc_id", [1])
+    assert mixed.columns == [*(c for c in docs.columns if c not in names[2:5]), *names[2:5]]
+    assert {r["copies"] for r in mixed.collect()} <= {0, 1}
+
+
 def test_url_rules_match_a_plain_check(spark):
     sites = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/a": "block"}
     urls = [
