@@ -2,7 +2,8 @@
 
 Every response gets a ``metadata`` record with its HTTP headers, title and links, and, if it holds
 text, a ``conversion`` record with the text alone. Both name the response they come from, its
-address, date and payload digest, so they can be stored apart from it and still be traced back.
+address, date and payload digest, so they can be stored apart from it and still be traced back. A
+body that can't be unpacked gets no ``conversion`` record.
 """
 
 from __future__ import annotations
@@ -30,24 +31,68 @@ TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
 TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
 LINK = re.compile(r"""<a\b[^>]*?\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
+CHUNK = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
+
+#: Bytes that text doesn't hold, but packed data of any length does.
+CONTROL = re.compile(rb"[\x00-\x08\x0E-\x1A\x1C-\x1F]")
 
 DERIVED = "record_type string, record_id string, refers_to string, block_digest string, header string, block string"
 
 
-def split_response(http: bytes) -> tuple[str, list[tuple[str, str]], bytes]:
-    """Status line, header fields and body of an HTTP response, unpacked if it is compressed.
+def join_chunks(body: bytes) -> bytes:
+    """The content of a body sent in chunks; ``ValueError`` if a chunk is broken or missing."""
+    parts, at = [], 0
+    while size := CHUNK.match(body, at):
+        end = size.end() + int(size[1], 16)
+        if end == size.end():
+            return b"".join(parts)
+        parts.append(body[size.end() : end])
+        if body[end : end + 2] != b"\r\n":
+            break
+        at = end + 2
+    raise ValueError("not a whole chunked body")
+
+
+def inflate(body: bytes) -> bytes:
+    """Undo ``deflate``, which servers send with and without the zlib header."""
+    try:
+        return zlib.decompress(body)
+    except zlib.error:
+        return zlib.decompress(body, -zlib.MAX_WBITS)
+
+
+UNPACK = {"chunked": join_chunks, "gzip": gzip.decompress, "x-gzip": gzip.decompress, "deflate": inflate}
+
+
+def unpack(body: bytes, codings: list[str]) -> bytes | None:
+    """Undo ``codings``, the last one first; None if that fails.
 
-    Without an empty line all of it is header; a body that can't be unpacked stays as it is.
+    Archives may keep the header of a coding that they have undone. So a body that doesn't fit its
+    coding is taken as it is if it looks like text: no control bytes, and no size of a first chunk.
+    """
+    for coding in reversed(codings):
+        if coding in ("", "identity"):
+            continue
+        try:
+            body = UNPACK[coding](body)
+        except (KeyError, ValueError, OSError, EOFError, zlib.error):
+            if coding == "chunked" and not CHUNK.match(body):
+                continue
+            if coding == "chunked" or CONTROL.search(body):
+                return None
+    return body
+
+
+def split_response(http: bytes) -> tuple[str, list[tuple[str, str]], bytes | None]:
+    """Status line, header fields and unpacked body of an HTTP response.
+
+    Without an empty line all of it is header; a body that can't be unpacked is None.
     """
     head, _, body = http.partition(b"\r\n\r\n")
     status, *lines = head.decode("latin-1").split("\r\n")
     fields = [(k.strip(), v.strip()) for k, sep, v in (line.partition(":") for line in lines) if sep]
-    if any(k.lower() == "content-encoding" and "gzip" in v.lower() for k, v in fields):
-        try:
-            body = gzip.decompress(body)
-        except (OSError, EOFError, zlib.error):
-            pass
-    return status, fields, body
+    named = lambda name: [c.strip().lower() for k, v in fields if k.lower() == name for c in v.split(",")]
+    return status, fields, unpack(body, named("content-encoding") + named("transfer-encoding"))
 
 
 def plain_text(page: str) -> str:
@@ -89,7 +134,7 @@ def derive(source: dict) -> list[tuple[str, ...]]:
     kind = next((v for k, v in fields if k.lower() == "content-type"), "text/html").lower()
     about = [("status", status), *((f"http-{k}", v) for k, v in fields)]
     text = None
-    if kind.startswith("text/") or "html" in kind or "xml" in kind:
+    if body is not None and (kind.startswith("text/") or "html" in kind or "xml" in kind):
         named = CHARSET.search(kind) or CHARSET.search(body[:1024].decode("latin-1"))
         try:
             text = body.decode(named[1] if named else "utf-8", "replace")

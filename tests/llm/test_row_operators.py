@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gzip
+import zlib
 from collections import Counter, defaultdict
 
 import pytest
@@ -11,7 +13,7 @@ import corpus_pipeline
 from chatpulse.llm.mixing import mix_sources, repeat_rows
 from chatpulse.llm.sharding import assign_shards, row_at_position, shuffled_position
 from chatpulse.llm.url_filter import UrlRule, judge_urls, site_rule, word_rule
-from chatpulse.llm.warc import derive_records, digest, plain_text
+from chatpulse.llm.warc import derive, derive_records, digest, plain_text
 
 
 @pytest.mark.parametrize("n", [1, 2, 3, 10, 101, 5000])
@@ -103,6 +105,28 @@ def test_archive_records_name_their_response(spark):
     assert all(line in about["block"].split("\r\n") for line in ("http-X-Made-Up: yes", "title: T & t", "outlink: http://h/x"))
 
 
+def test_archive_bodies_are_unpacked():
+    page = b"<p>One</p><p>two</p>" * 9
+    raw = zlib.compress(page)[2:-4]
+    chunked = lambda b: b"%x;a=b\r\n%b\r\n%X\r\n%b\r\n0\r\n\r\n" % (11, b[:11], len(b) - 11, b[11:])
+    chunks, gz = "Transfer-Encoding: chunked", "Content-Encoding: gzip"
+    deflate, brotli = "Content-Encoding: deflate", "Content-Encoding: br"
+
+    def texts(body, *headers):
+        http = "\r\n".join(["HTTP/1.1 200 OK", *headers, "", ""]).encode() + body
+        made = derive({"record_id": "r", "target_uri": None, "date": None, "payload_digest": None, "http": http})
+        return [r[-1] for r in made if r[0] == "conversion"]
+
+    whole = [plain_text(page.decode())]
+    packed = gzip.compress(page)
+    assert texts(chunked(page), chunks) == texts(chunked(packed), chunks, gz) == texts(packed, gz) == whole
+    assert texts(zlib.compress(page), deflate) == texts(raw, deflate) == texts(chunked(raw), deflate, chunks) == whole
+    # Some archives unpack the body and keep the header.
+    assert texts(page, chunks, gz) == texts(page, deflate) == texts(page, brotli) == whole
+    # Deliberately broken or unknown packing.
+    assert texts(packed[:-9], gz) == texts(chunked(page)[:-20], chunks) == texts(packed, brotli) == []
+
+
 def test_repeated_and_null_ids_lose_no_clean_document(spark, scratch_dir):
     # Made-up texts: one benchmark passage, and documents that share an id or have none.
     passage = " ".join(f"p{k}" for k in range(12))
