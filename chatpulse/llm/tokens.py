@@ -29,10 +29,6 @@ from chatpulse.sources.tables import read_table
 #: A file is closed at the first document that reaches this many tokens.
 SHARD_TOKENS = 1 << 22
 
-#: White space before a space, which the tokenizer may take together with it.
-BEFORE_SPACE = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}] "
-
-
 LETTER, STOP, BLANK = np.zeros((3, 256), bool)
 LETTER[[c for c in range(128) if chr(c).isalpha()]] = True
 STOP[list(b".,:;!?|\n")] = True
@@ -43,12 +39,15 @@ def _cuts(data: np.ndarray) -> np.ndarray:
     """Places where no token of a byte-level vocabulary with the usual split pattern can reach across.
 
     These are: before a space that follows no white space, between a letter and a stop, and between
-    a single line break and a letter.
+    a single line break and a letter. White space beyond ASCII has two bytes, the first 0xC2, or three,
+    of which the first two tell enough.
     """
     cut = np.zeros(len(data) + 1, bool)
     if len(data) > 1:
         last, this = data[:-1], data[1:]
         cut[1:-1] = (this == 0x20) & ~BLANK[last] | STOP[this] & LETTER[last]
+        cut[2:-1] &= ~((data[:-2] == 0xC2) & ((data[1:-1] == 0x85) | (data[1:-1] == 0xA0)))
+        cut[3:-1] &= ~((data[:-3] >= 0xE1) & (data[:-3] <= 0xE3) & np.isin(data[1:-2], (0x80, 0x81, 0x9A)))
         cut[2:-1] |= (LETTER[this] & (last == 10))[1:] & ~BLANK[data[:-2]] & (data[:-2] < 0x80)
     return cut
 
@@ -69,10 +68,9 @@ class TextEncoder:
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in a row, and how many each has. Null is an empty text."""
         texts = pc.fill_null(texts, "")
-        whole = pc.match_substring_regex(texts, BEFORE_SPACE)
+        whole = np.zeros(len(texts), bool)
         for special in self._special:
-            whole = pc.or_(whole, pc.match_substring(texts, special))
-        whole = whole.to_numpy(zero_copy_only=False)
+            whole |= pc.match_substring(texts, special).to_numpy(zero_copy_only=False)
         data, offsets = text_bytes(texts)
         cut = _cuts(data)
         for i in np.flatnonzero(whole):

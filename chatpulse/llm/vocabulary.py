@@ -7,9 +7,10 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-#: Distinct strings that a worker remembers between batches.
-REMEMBERED = 1_000_000
+#: Bytes of distinct strings that a worker remembers between batches.
+REMEMBERED_BYTES = 1 << 24
 
 
 class DistinctEncoder:
@@ -20,24 +21,26 @@ class DistinctEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self._place: dict[str, int] = {}
+        self._known = pa.array([], pa.large_string())
         self._ids, self._borders = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def __call__(self, strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The strings' ids in a row, and how many each has."""
-        coded = strings.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
-        if len(self._place) > REMEMBERED:
+        coded = strings.cast(pa.large_string()).dictionary_encode()
+        if self._known.nbytes > REMEMBERED_BYTES:
             self._forget()
-        new = [s for s in distinct if s not in self._place]
-        if new:
-            ids = self._encode(new)
+        place = pc.index_in(coded.dictionary, value_set=self._known)
+        new = coded.dictionary.filter(pc.is_null(place))
+        place = pc.fill_null(place, -1).to_numpy().astype(np.int64)
+        if len(new):
+            place[place < 0] = len(self._known) + np.arange(len(new))
+            ids = self._encode(new.to_pylist())
             length = np.fromiter(map(len, ids), np.int64, len(ids))
             flat = np.fromiter(chain.from_iterable(ids), np.uint32, int(length.sum()))
-            self._place.update(zip(new, range(len(self._borders) - 1, len(self._borders) - 1 + len(new))))
+            self._known = pa.concat_arrays([self._known, new])
             self._ids = np.concatenate((self._ids, flat))
             self._borders = np.concatenate((self._borders, self._borders[-1] + np.cumsum(length)))
-        place = np.fromiter(map(self._place.__getitem__, distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
+        place = place[coded.indices.to_numpy()]
         start, count = self._borders[place], self._borders[place + 1] - self._borders[place]
         before = np.cumsum(count) - count
         return self._ids[np.repeat(start - before, count) + np.arange(int(count.sum()))], count
