@@ -52,7 +52,7 @@ def conversation_turns(silver: DataFrame) -> DataFrame:
     An event id that arrived on several days counts once, on the earliest.
     """
     once = earliest_copy(
-        silver.where("event_type IN ('model_response', 'prompt_submitted', 'feedback')").select(
+        silver.select(
             "event_id", "event_date", "event_type", "event_timestamp", "conversation_id", "prompt_category",
             "model_name", "status", "total_latency_ms", "estimated_cost_usd",
             "response_id", "feedback_type", "rating_value",

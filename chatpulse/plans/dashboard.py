@@ -35,11 +35,17 @@ from chatpulse.sources.tables import (
 )
 
 
-def _gold(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, list[dt.date]]:
-    """A stored daily table and the feed's days; days that changed are built first."""
+def _gold_tables(spark: SparkSession, data_dir: str, *tables: str) -> tuple[list[DataFrame], list[dt.date]]:
+    """Stored daily tables and the feed's days; days that changed are built first."""
     source = table_path(data_dir, TELEMETRY_EVENTS)
-    build = lambda silver, days: G.build_gold(silver, days)[table]
-    return materialized_gold(spark, source, lambda: read_telemetry(spark, data_dir), table, build)
+    build = lambda table: lambda silver, days: G.build_gold(silver, days)[table]
+    stored, days = materialized_gold(spark, source, lambda: read_telemetry(spark, data_dir), {t: build(t) for t in tables})
+    return [stored[t] for t in tables], days
+
+
+def _gold(spark: SparkSession, data_dir: str, table: str) -> tuple[DataFrame, list[dt.date]]:
+    (rows,), days = _gold_tables(spark, data_dir, table)
+    return rows, days
 
 
 def _gold_day(spark: SparkSession, data_dir: str, table: str, d: DateLike) -> tuple[DataFrame, Column]:
@@ -102,7 +108,7 @@ def feedback_trend(spark: SparkSession, data_dir: str, a: DateLike = None, b: Da
 
 def daily_kpis(spark: SparkSession, data_dir: str, a: DateLike = None, b: DateLike = None) -> DataFrame:
     """One KPI row per day combining model, feedback and conversation tables."""
-    tables = [_gold(spark, data_dir, t)[0] for t in ("model_perf", "feedback_summary", "conversation_stats")]
+    tables, _ = _gold_tables(spark, data_dir, "model_perf", "feedback_summary", "conversation_stats")
     return A.daily_kpis(*tables, in_range(a, b))
 
 

@@ -21,6 +21,7 @@ from chatpulse.sources.storage import (
     FileStore,
     day_partition,
     read_stored,
+    remove_replaced,
     replace_partitions,
     replaced_folders,
     run_folder,
@@ -135,10 +136,13 @@ def _replace_feed_days(spark: SparkSession, rows: DataFrame, lake_root: str, day
     replace_partitions(spark, rows.hint("rebalance", F.col("event_date")), path, FEED_PARTITIONS, partitions)
 
 
+def _tables(lake_root: str) -> list[str]:
+    return [_feed_path(lake_root), *K.Lake(lake_root).tables()]
+
+
 def replaced_versions(spark: SparkSession, lake_root: str) -> list[str]:
     """Folders of the lake that no table reads any more; after an erasure they still hold its records."""
-    tables = [_feed_path(lake_root), *K.Lake(lake_root).tables()]
-    return [folder for table in tables for folder in replaced_folders(spark, table)]
+    return [folder for table in _tables(lake_root) for folder in replaced_folders(spark, table)]
 
 
 def erase_user(spark: SparkSession, lake_root: str, user_id: str) -> DataFrame:
@@ -187,7 +191,7 @@ def user_erasure(spark: SparkSession, data_dir: str, user_id: str | None = None)
         users = feed.where("user_id IS NOT NULL").groupBy("user_id").count()
         user_id = users.orderBy(F.desc("count"), "user_id").first()["user_id"]
     report = erase_user(spark, root, user_id)
-    # This run made the whole lake, so it also removes the replaced files.
-    for folder in replaced_versions(spark, root):
-        FileStore(spark).delete(folder)
+    # This run made the whole lake, so it can also remove the replaced files.
+    for table in _tables(root):
+        remove_replaced(spark, table, keep=1)
     return report

@@ -347,21 +347,50 @@ def _fingerprint(df: DataFrame) -> DataFrame:
 # --- Registered jobs of (spark, data_dir) -----------------------------------------------------
 
 
-def ingest_landing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land every landing file into a fresh lake; return the bronze rows as stored."""
+def _one_day(d: DateLike) -> list[dt.date] | None:
+    return None if d is None else [as_date(d)]
+
+
+def ingest_landing(spark: SparkSession, data_dir: str, d: DateLike = None) -> DataFrame:
+    """Land every landing file (or those of day ``d``) into a fresh lake; return the bronze rows as stored."""
     root = run_folder(spark, "ingest")
-    ingest_landing_job(spark, read_landing(spark, data_dir), root)
-    bronze = read_stored(spark, Lake(root).bronze)
+    ingest_landing_job(spark, read_landing(spark, data_dir), root, _one_day(d))
+    bronze = read_stored(spark, Lake(root).bronze, "event_date date, file_name string, event_type string, event_id string, content string")
     return bronze.select("event_date", "file_name", "event_type", "event_id", "content")
 
 
-def bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write silver from the delivered feed into a fresh lake; return silver as stored."""
+def landing_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every landing file into a fresh lake; return its quarantine as stored."""
+    root = run_folder(spark, "landing-quarantine")
+    ingest_landing_job(spark, read_landing(spark, data_dir), root, manifest=False)
+    return read_stored(spark, Lake(root).quarantine(BRONZE), L.QUARANTINE_SCHEMA)
+
+
+def legacy_schema_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land every file, old versions under today's field names; return the upgraded documents' fields.
+
+    Documents of an unknown version go to quarantine.
+    """
+    landing = read_landing(spark, data_dir)
+    ingest_landing_job(spark, landing, run_folder(spark, "upgrade"), route_versions=True, manifest=False)
+    return L.legacy_schema_upgrade(landing)
+
+
+def bronze_to_silver(spark: SparkSession, data_dir: str, d: DateLike = None) -> DataFrame:
+    """Write silver from the delivered feed (or day ``d`` of it) into a fresh lake; return silver as stored."""
     root = run_folder(spark, "silver")
-    bronze_to_silver_job(spark, read_telemetry(spark, data_dir), root)
+    bronze_to_silver_job(spark, read_telemetry(spark, data_dir), root, _one_day(d))
     return read_silver(spark, root).select(*contract.COLUMNS)
 
 
+def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the feed's rejected records to a fresh lake's quarantine; return them as stored."""
+    feed, path = read_telemetry(spark, data_dir), Lake(run_folder(spark, "silver-quarantine")).quarantine(SILVER)
+    rejects = C.silver_rejects(feed)
+    replace_days(spark, rejects, path, _days_of(feed))
+    return read_stored(spark, path, rejects.schema).select(*rejects.columns)
+
+
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver and the six gold tables for every arrival day; return the gold manifest rows."""
     root = run_folder(spark, "gold")
@@ -505,3 +534,26 @@ def landing_folder_to_silver(spark: SparkSession, folder: str, lake_root: str) -
     ingest_landing_job(spark, read_landing_folder(spark, folder), lake_root)
     bronze_to_silver_job(spark, read_bronze_events(spark, lake_root), lake_root)
     return read_silver(spark, lake_root).select(*contract.COLUMNS)
+
+
+def stored_files(spark: SparkSession, lake_root: str) -> DataFrame:
+    """Every landing file in bronze or quarantine: its outcome, and size and SHA-256 of its bytes as stored."""
+    lake = Lake(lake_root)
+    bronze = read_stored(spark, lake.bronze, "event_date date, file_name string, content string")
+    rejects = "event_date date, original_filename string, original_content string, error_class string"
+    quarantine = read_stored(spark, lake.quarantine(BRONZE), rejects)
+    of = lambda rows, name, outcome, content: rows.select(
+        "event_date",
+        F.col(name).alias("file_name"),
+        outcome.alias("outcome"),
+        F.octet_length(content).cast("bigint").alias("size_bytes"),
+        F.sha2(F.col(content).cast("binary"), 256).alias("sha256"),
+    )
+    accepted = of(bronze, "file_name", F.lit("accepted"), "content")
+    return accepted.unionByName(of(quarantine, "original_filename", F.col("error_class"), "original_content"))
+
+
+def ingest_landing_folder(spark: SparkSession, folder: str, lake_root: str) -> DataFrame:
+    """Take a folder of landing files, whatever their encoding, to bronze and quarantine; return the stored files."""
+    ingest_landing_job(spark, read_landing_folder(spark, folder), lake_root)
+    return stored_files(spark, lake_root)

@@ -1,11 +1,13 @@
 """Shared-storage helpers: run folders and tables whose partitions are replaced in one step.
 
-A write puts its rows in a folder of its own, ``<table>/build=B/<partition>``. Then an empty file,
-``<table>/_published/<partition>/<order>-build=B``, says that this build serves the partition, and
-readers follow the last such file. So a reader sees a partition either as before or as replaced, a
-write that was stopped is never read, and running it again gives the same table. Replaced files stay
-for readers that still use them; :func:`replaced_folders` lists them. Read such tables with
-:func:`read_stored`, not by their path alone.
+A write puts its rows in a folder of its own, ``<table>/build=B/<partition>``. Then it adds a version: one
+small file that says, for every partition of the table, which build serves it. Readers follow the newest
+version, so they see all partitions of a write either as before or as replaced, a write that was stopped is
+never read, and running it again gives the same table. Opening a table costs one such file, however often
+the table has been written. Read such tables with :func:`read_stored`, not by their path alone.
+
+Replaced files stay for readers that still use them. :func:`remove_replaced` deletes those that this process
+wrote itself; :func:`replaced_folders` lists all of them.
 """
 
 from __future__ import annotations
@@ -13,11 +15,13 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import inspect
+import json
 import tempfile
 import time
 import uuid
 from collections.abc import Callable, Iterable, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,6 +57,7 @@ class FileStore:
     """Thin access to the Hadoop file system of a path."""
 
     def __init__(self, spark: SparkSession):
+        self._gateway = spark.sparkContext._gateway
         self._jvm = spark.sparkContext._jvm
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
@@ -64,10 +69,32 @@ class FileStore:
         fs, p = self._p(path)
         return bool(fs.exists(p))
 
-    def create_empty(self, path: str) -> None:
+    def create_whole(self, path: str, text: str) -> bool:
+        """Create a file that readers see either with all its text or not at all; ``False`` if it exists."""
         fs, p = self._p(path)
-        if not fs.createNewFile(p):
-            raise FileExistsError(path)
+        part = self._jvm.org.apache.hadoop.fs.Path(f"{p.getParent().getParent()}/_part-{uuid.uuid4().hex}")
+        fs.mkdirs(p.getParent())
+        out = fs.create(part)
+        out.write(text.encode())
+        out.close()
+        context = self._jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), self._conf)
+        options = self._gateway.new_array(self._jvm.org.apache.hadoop.fs.Options.Rename, 0)
+        try:
+            context.rename(fs.makeQualified(part), fs.makeQualified(p), options)
+        except Py4JJavaError:
+            fs.delete(part, False)
+            if fs.exists(p):
+                return False
+            raise
+        return True
+
+    def read(self, path: str) -> str:
+        fs, p = self._p(path)
+        stream = fs.open(p)
+        try:
+            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
 
     def delete(self, path: str) -> None:
         fs, p = self._p(path)
@@ -87,16 +114,10 @@ class FileStore:
             return names
         return [f"{n}/{below}" for n in names for below in self.list_dirs(f"{path}/{n}", depth - 1)]
 
-    def list_files(self, path: str) -> list[str]:
-        """Every file below a path, as paths relative to it."""
+    def names(self, path: str) -> list[str]:
+        """Names of the files and folders in a folder."""
         fs, p = self._p(path)
-        if not fs.exists(p):
-            return []
-        start = len(fs.makeQualified(p).toString()) + 1
-        files, found = fs.listFiles(p, True), []
-        while files.hasNext():
-            found.append(files.next().getPath().toString()[start:])
-        return found
+        return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
 
 
 # --- Tables with replaceable partitions -------------------------------------------------------
@@ -109,28 +130,119 @@ def day_partition(day: dt.date) -> str:
     return f"event_date={day.isoformat()}"
 
 
-def _publications(spark: SparkSession, table_path: str) -> list[tuple[str, str]]:
-    """Each (partition, build) ever published, a partition's last one last."""
-    files = sorted(FileStore(spark).list_files(f"{table_path.rstrip('/')}/_published"))
-    return [(partition, name.split("-", 1)[1]) for partition, name in (f.rsplit("/", 1) for f in files)]
+#: Versions lie in folders of at most a hundred entries, so that the newest is found in a few steps.
+_VERSION_LEVELS = 4
+
+#: What this process wrote: folders of builds and files of versions. Only these are ever deleted.
+_own_builds: set[str] = set()
+_own_versions: set[str] = set()
+_unfinished: set[str] = set()
+
+
+def _version_file(base: str, version: int) -> str:
+    digits = f"{version:0{2 * _VERSION_LEVELS}d}"
+    return "/".join([f"{base}/_versions", *(digits[i : i + 2] for i in range(0, len(digits), 2))])
+
 
+def _newest(store: FileStore, path: str, levels: int = _VERSION_LEVELS) -> str | None:
+    """Digits of the newest version below a folder."""
+    for name in sorted((n for n in store.names(path) if n.isdigit()), reverse=True):
+        below = "" if levels == 1 else _newest(store, f"{path}/{name}", levels - 1)
+        if below is not None:
+            return name + below
+    return None
 
-def stored_partitions(spark: SparkSession, table_path: str) -> dict[str, str]:
-    """The build that serves each partition of a table."""
-    return dict(_publications(spark, table_path))
+
+def newest_version(spark: SparkSession, table_path: str) -> int:
+    """The number of a table's newest version; 0 if it was never written."""
+    return int(_newest(FileStore(spark), f"{table_path.rstrip('/')}/_versions") or 0)
+
+
+def table_versions(spark: SparkSession, table_path: str) -> list[int]:
+    """All versions of a table that can be read, oldest first."""
+    store = FileStore(spark)
+    found = [("", f"{table_path.rstrip('/')}/_versions")]
+    for _ in range(_VERSION_LEVELS):
+        found = [(digits + n, f"{path}/{n}") for digits, path in found for n in store.names(path) if n.isdigit()]
+    return sorted(int(digits) for digits, _ in found)
+
+
+def _read_version(store: FileStore, base: str, version: int) -> dict:
+    return json.loads(store.read(_version_file(base, version))) if version else {"written": 0, "partitions": {}}
+
+
+def _add_version(spark: SparkSession, base: str, changes: dict[str, str]) -> int:
+    """Publish the builds that serve the changed partitions. If another write was faster, build on it."""
+    store = FileStore(spark)
+    while True:
+        version = newest_version(spark, base)
+        partitions = _read_version(store, base, version)["partitions"] | changes
+        file = _version_file(base, version + 1)
+        if store.create_whole(file, json.dumps({"written": time.time(), "partitions": partitions})):
+            _own_versions.add(file)
+            return version + 1
+
+
+def stored_partitions(spark: SparkSession, table_path: str, version: int | None = None) -> dict[str, str]:
+    """The build that serves each partition of a table, now or in an earlier version."""
+    base = table_path.rstrip("/")
+    return _read_version(FileStore(spark), base, newest_version(spark, base) if version is None else version)["partitions"]
+
+
+def _builds(spark: SparkSession, base: str) -> list[str]:
+    return [b for b in FileStore(spark).list_dirs(base) if b.startswith("build=")]
 
 
 def replaced_folders(spark: SparkSession, table_path: str) -> list[str]:
-    """Folders of a table that serve no partition any more, or never did because a write was stopped.
+    """Folders of a table that its newest version doesn't use, those of stopped writes included.
 
     Once no job reads or writes the table, they can be deleted.
     """
-    base = table_path.rstrip("/")
-    published = _publications(spark, base)
-    serving = dict(published)
-    replaced = {f"{base}/{b}/{p}" for p, b in published if b not in (NO_ROWS, serving[p])}
-    unknown = set(FileStore(spark).list_dirs(base)) - {b for _, b in published} - {"_published"}
-    return sorted(replaced | {f"{base}/{b}" for b in unknown})
+    base, store = table_path.rstrip("/"), FileStore(spark)
+    serving = stored_partitions(spark, base)
+    return _unused(store, base, _builds(spark, base), [serving])
+
+
+def _unused(store: FileStore, base: str, builds: list[str], versions: list[dict[str, str]]) -> list[str]:
+    """Builds, or partitions of builds, that serve none of the versions."""
+    used: dict[str, set[str]] = {}
+    for partitions in versions:
+        for partition, build in partitions.items():
+            used.setdefault(build, set()).add(partition)
+    unused = []
+    for build in builds:
+        if build not in used:
+            unused.append(f"{base}/{build}")
+            continue
+        depth = next(iter(used[build])).count("/") + 1
+        unused += [f"{base}/{build}/{p}" for p in store.list_dirs(f"{base}/{build}", depth) if p not in used[build]]
+    return sorted(unused)
+
+
+def remove_replaced(spark: SparkSession, table_path: str, keep: int = 2, seconds: float = 0) -> list[str]:
+    """Delete the files that only old versions of a table use, and those of stopped writes; return their folders.
+
+    The newest ``keep`` versions stay, and so does any that was the newest within the last ``seconds``, for
+    jobs that still read it. Only what this process wrote is deleted. Running it again changes nothing.
+    """
+    base, store = table_path.rstrip("/"), FileStore(spark)
+    versions = table_versions(spark, base)
+    contents = {v: _read_version(store, base, v) for v in versions}
+    since = time.time() - seconds
+    # A version was the newest until the next one was written.
+    old = [v for v, after in zip(versions, versions[1:]) if contents[after]["written"] <= since][: max(0, len(versions) - keep)]
+    for version in old:
+        file = _version_file(base, version)
+        if file in _own_versions:
+            store.delete(file)
+            _own_versions.discard(file)
+            del contents[version]
+    own = [b for b in _builds(spark, base) if f"{base}/{b}" in _own_builds - _unfinished]
+    unused = _unused(store, base, own, [c["partitions"] for c in contents.values()])
+    for folder in unused:
+        store.delete(folder)
+    _own_builds.difference_update(unused)
+    return unused
 
 
 def replace_partitions(
@@ -149,21 +261,24 @@ def replace_partitions(
     """
     store, base = FileStore(spark), table_path.rstrip("/")
     build = f"build=b{uuid.uuid4().hex[:12]}"
-    df.write.partitionBy(*partition_by).parquet(f"{base}/{build}")
-    partitions = None if partitions is None else sorted(set(partitions))
-    depth = len(partition_by) if not partitions else partitions[0].count("/") + 1
-    written = set(store.list_dirs(f"{base}/{build}", depth))
-    if partitions is None:
-        partitions = sorted(written)
-    if empty is not None:
-        no_rows = spark.createDataFrame([], empty.drop(*partition_by).schema).coalesce(1)
-        for partition in [p for p in partitions if p not in written]:
-            no_rows.write.parquet(f"{base}/{build}/{partition}")
-            written.add(partition)
-    order = time.time_ns()
-    for partition in partitions:
-        serving = build if partition in written else NO_ROWS
-        store.create_empty(f"{base}/_published/{partition}/{order:020d}-{serving}")
+    folder = f"{base}/{build}"
+    _own_builds.add(folder)
+    _unfinished.add(folder)
+    try:
+        df.write.partitionBy(*partition_by).parquet(folder)
+        partitions = None if partitions is None else sorted(set(partitions))
+        depth = len(partition_by) if not partitions else partitions[0].count("/") + 1
+        written = set(store.list_dirs(folder, depth))
+        if partitions is None:
+            partitions = sorted(written)
+        if empty is not None:
+            no_rows = spark.createDataFrame([], empty.drop(*partition_by).schema).coalesce(1)
+            for partition in [p for p in partitions if p not in written]:
+                no_rows.write.parquet(f"{folder}/{partition}")
+                written.add(partition)
+        _add_version(spark, base, {p: build if p in written else NO_ROWS for p in partitions})
+    finally:
+        _unfinished.discard(folder)
 
 
 def replace_days(
@@ -191,13 +306,17 @@ def replace_days(
 
 
 def read_stored(
-    spark: SparkSession, table_path: str, schema: T.StructType | None = None, partitions: Iterable[str] | None = None
+    spark: SparkSession,
+    table_path: str,
+    schema: T.StructType | None = None,
+    partitions: Iterable[str] | None = None,
+    version: int | None = None,
 ) -> DataFrame | None:
-    """A table as it is now, or only the given partitions of it.
+    """A table as it is now or was in an earlier ``version``, or only the given partitions of it.
 
     Without any stored rows the result is empty if ``schema`` is given, else ``None``.
     """
-    base, serving = table_path.rstrip("/"), stored_partitions(spark, table_path)
+    base, serving = table_path.rstrip("/"), stored_partitions(spark, table_path, version)
     chosen = serving if partitions is None else partitions
     paths = [f"{base}/{serving[p]}/{p}" for p in chosen if serving[p] != NO_ROWS]
     if not paths:
@@ -250,16 +369,22 @@ def materialized_gold(
     spark: SparkSession,
     source_path: str,
     feed: Callable[[], DataFrame],
-    table: str,
-    build: Callable[[DataFrame, DataFrame], DataFrame],
-) -> tuple[DataFrame, list[dt.date]]:
-    """Read a daily table of the feed, first building the days whose silver has changed.
+    builds: dict[str, Callable[[DataFrame, DataFrame], DataFrame]],
+) -> tuple[dict[str, DataFrame], list[dt.date]]:
+    """Read daily tables of the feed, first building the days whose silver has changed.
 
-    ``build`` makes the table from silver and a frame of the days to report. The stored partitions are
-    named after the silver build they were made from. Also returns the feed's days in order.
+    Each of ``builds`` makes a table from silver and a frame of the days to report. The stored partitions
+    are named after the silver build they were made from. Also returns the feed's days in order.
     """
     base, days = _silver_days(spark, source_path, feed)
     days = [d for d in days if d["event_date"] is not None]
+    tables = {name: _daily_table(spark, base, days, name, build) for name, build in builds.items()}
+    return tables, sorted(d["event_date"] for d in days)
+
+
+def _daily_table(
+    spark: SparkSession, base: str, days: list[Row], table: str, build: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
     path = f"{base}/gold/{table}-{gold_version()}"
     silver_build = lambda d: d["build"].replace("build=", "b")
     partition = lambda d: f"silver={silver_build(d)}/{day_partition(d['event_date'])}"
@@ -274,7 +399,7 @@ def materialized_gold(
         named = rows.join(F.broadcast(wanted), "event_date").hint("rebalance", F.col("event_date"))
         replace_partitions(spark, named, path, ("silver", "event_date"), [partition(d) for d in missing])
     table_rows = read_stored(spark, path, rows.schema, [partition(d) for d in days])
-    return table_rows.select(*rows.columns), sorted(d["event_date"] for d in days)
+    return table_rows.select(*rows.columns)
 
 
 def _silver_days(

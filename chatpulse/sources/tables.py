@@ -7,6 +7,7 @@ literal date or ``None``; ``None`` for a single day means "the latest arrival da
 from __future__ import annotations
 
 import datetime as dt
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,9 +31,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_telemetry(spark: SparkSession, root: str) -> DataFrame:
-    """The delivered event feed (bronze): the contract columns plus ``source_file``."""
-    df = read_table(spark, root, TELEMETRY_EVENTS)
-    return df.select(*[F.col(c) for c in contract.BRONZE_COLUMNS])
+    """The delivered event feed (bronze): the contract columns plus ``source_file``.
+
+    The contract gives the columns and types. A column that a file lacks is null there, and whole or
+    single-precision numbers of fewer bytes are widened.
+    """
+    return spark.read.schema(contract.BRONZE_SCHEMA).parquet(table_path(root, TELEMETRY_EVENTS))
 
 
 def read_landing(spark: SparkSession, root: str) -> DataFrame:
@@ -43,7 +47,7 @@ def read_landing(spark: SparkSession, root: str) -> DataFrame:
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Landing files ``<day>/<name>.json`` in a folder, as rows like :func:`read_landing`.
 
-    The text of each file is kept byte for byte. A folder that doesn't exist holds no files.
+    Each file is kept byte for byte, also if it isn't valid UTF-8. A folder that doesn't exist holds no files.
     """
     if not FileStore(spark).exists(folder):
         return spark.createDataFrame([], "file_path string, event_date date, file_name string, content string")
@@ -53,12 +57,16 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
         .option("pathGlobFilter", "*.json")
         .load(folder)
     )
-    file_path = F.concat_ws("/", F.slice(F.split("path", "/"), -2, 2))
-    return files.select(
-        file_path.alias("file_path"),
-        F.split_part(file_path, F.lit("/"), F.lit(1)).try_cast("date").alias("event_date"),
-        F.split_part(file_path, F.lit("/"), F.lit(2)).alias("file_name"),
-        F.col("content").cast("string").alias("content"),
+    # Spark lists empty files but passes over them when it reads.
+    listed = ["/".join(unquote(f).split("/")[-2:]) for f in files.inputFiles()]
+    file_path = F.concat_ws("/", F.slice(F.split("path", "/"), -2, 2)).alias("file_path")
+    empty = spark.createDataFrame([(f,) for f in listed], "file_path string").join(files.select(file_path), "file_path", "left_anti")
+    contents = files.select(file_path, F.col("content").cast("string")).union(empty.select("file_path", F.lit("")))
+    return contents.select(
+        "file_path",
+        F.split_part("file_path", F.lit("/"), F.lit(1)).try_cast("date").alias("event_date"),
+        F.split_part("file_path", F.lit("/"), F.lit(2)).alias("file_name"),
+        "content",
     ).where("event_date IS NOT NULL")
 
 

@@ -27,10 +27,14 @@ from chatpulse import contract
 from chatpulse.functions.numeric import EXACT_SUM_TYPE, round_half_up
 from chatpulse.functions.timecols import parse_instant
 from chatpulse.operators import cleaning as C
-from chatpulse.sources.storage import read_stored, replace_days, replace_partitions
+from chatpulse.sources.storage import read_stored, remove_replaced, replace_days, replace_partitions, stored_partitions
 
 # Late events carry timestamps up to three days before their arrival; watermarks wait longer.
 WATERMARK_DELAY = "4 days"
+LONGEST_DELAY = dt.timedelta(days=4)
+
+# Files that a batch replaced stay this long for queries that still read them.
+READERS_SECONDS = 3600
 
 DayTable = Callable[[DataFrame], DataFrame]
 
@@ -94,6 +98,9 @@ def refresh_batch(
         replace_days(spark, build(stored), lake.table(name), days)
     if with_sessions:
         refresh_sessions(spark, stored, lake)
+    names = [*tables, *(["activity_sessions"] if with_sessions else [])]
+    for table in (lake.silver, lake.quarantine, *map(lake.table, names)):
+        remove_replaced(spark, table, seconds=READERS_SECONDS)
 
 
 USER_BUCKETS = 64
@@ -191,6 +198,26 @@ def finalize_hourly(partials: DataFrame) -> DataFrame:
     )
 
 
+def stream_watermark(spark: SparkSession, lake_root: str) -> dt.datetime | None:
+    """The time before which no more events are expected: the newest arrival day less the longest delay."""
+    days = [p.split("=")[1] for p in stored_partitions(spark, StreamLake(lake_root).silver)]
+    return dt.datetime.fromisoformat(max(days)) - LONGEST_DELAY if days else None
+
+
+def read_hourly_windows(spark: SparkSession, lake_root: str) -> DataFrame:
+    """All windows with their values so far; ``final`` once the watermark has passed a window's end."""
+    partials = read_stream_table(spark, lake_root, "hourly_partials")
+    if partials is None:
+        partials = hourly_partials(spark.createDataFrame([], contract.SILVER_SCHEMA))
+    end = F.col("window_start") + F.expr("INTERVAL 1 HOUR")
+    return finalize_hourly(partials).withColumn("final", end <= _instant(stream_watermark(spark, lake_root)))
+
+
+def _instant(utc: dt.datetime | None) -> F.Column:
+    micros = None if utc is None else int(utc.replace(tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    return F.timestamp_micros(F.lit(micros).cast("bigint"))
+
+
 def hourly_model_windows(silver: DataFrame) -> DataFrame:
     """Batch definition of the hourly windows (used for checking and for backfills)."""
     return finalize_hourly(hourly_partials(silver))
@@ -253,6 +280,14 @@ def activity_sessions(silver: DataFrame) -> DataFrame:
     )
 
 
+def read_sessions(spark: SparkSession, lake_root: str) -> DataFrame:
+    """All sessions so far; ``closed`` once the watermark has passed a session's end and the gap after it."""
+    stored = read_stream_table(spark, lake_root, "activity_sessions")
+    sessions = activity_sessions(spark.createDataFrame([], contract.SILVER_SCHEMA)) if stored is None else stored.drop("user_bucket")
+    end = F.col("session_end") + F.make_dt_interval(secs=F.lit(SESSION_GAP_SECONDS))
+    return sessions.withColumn("closed", end < _instant(stream_watermark(spark, lake_root)))
+
+
 # --- Dedup within a watermark -----------------------------------------------------------------
 
 

@@ -55,20 +55,14 @@ def stream_hourly_model_windows(spark: SparkSession, data_dir: str, lake_root: s
     S.run_refresh_stream(
         spark, _telemetry_stream(spark, data_dir), root, {"hourly_partials": S.hourly_partials}, query_name="hourly"
     )
-    partials = S.read_stream_table(spark, root, "hourly_partials")
-    if partials is None:
-        return S.hourly_model_windows(spark.createDataFrame([], contract.SILVER_SCHEMA))
-    return S.finalize_hourly(partials)
+    return S.read_hourly_windows(spark, root).drop("final")
 
 
 def stream_session_windows(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:
     """Per-user activity sessions maintained from the stream; return the sessions."""
     root = _job_folder(spark, lake_root, "stream-sessions")
     S.run_refresh_stream(spark, _telemetry_stream(spark, data_dir), root, query_name="sessions", with_sessions=True)
-    stored = S.read_stream_table(spark, root, "activity_sessions")
-    if stored is None:
-        return S.activity_sessions(spark.createDataFrame([], contract.SILVER_SCHEMA))
-    return stored.select("user_id", "session_start", "session_end", "events", "responses", "total_cost_usd")
+    return S.read_sessions(spark, root).drop("closed")
 
 
 def stream_dedup_within_watermark(spark: SparkSession, data_dir: str, lake_root: str | None = None) -> DataFrame:

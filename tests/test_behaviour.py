@@ -44,3 +44,15 @@ def test_load_counts_responses_begun_in_an_earlier_hour(spark):
     ]
     load = behaviour.server_load_by_hour(_silver(spark, rows)).collect()
     assert {(r["hour_start"].hour, r["responses"], r["peak_in_flight"]) for r in load} == {(9, 1, 1), (10, 3, 2)}
+
+
+def test_an_id_of_two_event_types_counts_as_the_earlier(spark):
+    day = lambda n: dt.date(2026, 6, n)
+    response = {"event_type": "model_response", "conversation_id": "c", "event_timestamp": dt.datetime(2026, 6, 2, 9)}
+    rows = [
+        {"event_id": "a", "event_type": "user_login", "event_date": day(1)},
+        {"event_id": "a", "event_date": day(2), **response},
+        {"event_id": "b", "event_date": day(2), **response},
+    ]
+    turns = behaviour.conversation_turns(_silver(spark, rows)).collect()
+    assert [(r["event_id"], r["turn"]) for r in turns] == [("b", 1)]
