@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatpulse.llm.joins import join_small
 from chatpulse.llm.vocabulary import DistinctEncoder
 from chatpulse.llm.words import BYTE_VALUES, SPACE, join_words, pieces, span_hashes, split_words, windows
 from chatpulse.sources.storage import shared_folder
@@ -116,16 +117,15 @@ def judge_fertility(measured: DataFrame, language: str) -> DataFrame:
     Null is a language of its own. Quartiles are taken over all texts of ``LEAST_WORDS`` words or
     more; shorter texts are kept.
     """
-    rows = measured.withColumn("_language", F.struct(F.col(language).alias("name")))
     quartiles = [F.percentile_approx(f, [0.25, 0.75], 1000).alias(f"_{f}") for f in FIGURES]
-    bands = rows.where(F.col("n_words") >= LEAST_WORDS).groupBy("_language").agg(*quartiles)
+    bands = measured.where(F.col("n_words") >= LEAST_WORDS).groupBy(language).agg(*quartiles)
     inside = F.lit(True)
     for f in FIGURES:
         low, high = F.col(f"_{f}")[0], F.col(f"_{f}")[1]
         reach = F.greatest(REACH * (high - low), F.lit(MARGINS[f]))
         inside &= F.col(f).between(low - reach, high + reach)
     kept = (F.col("n_words") < LEAST_WORDS) | F.coalesce(inside, F.lit(True))
-    return rows.join(bands, "_language", "left").withColumn("kept", kept).drop("_language", *(f"_{f}" for f in FIGURES))
+    return join_small(measured, bands, language).withColumn("kept", kept).drop(*(f"_{f}" for f in FIGURES))
 
 
 def documents_quality(spark: SparkSession, data_dir: str) -> DataFrame:
