@@ -81,6 +81,48 @@ def conversation_turns(silver: DataFrame) -> DataFrame:
     )
 
 
+def lifecycle_violations(silver: DataFrame) -> DataFrame:
+    """How many events of each conversation break a rule of its lifecycle, one row per broken rule.
+
+    Rules: there is a start (``no_start`` counts all events otherwise); nothing comes before the first
+    start or after the last close; a response has a prompt before it; feedback follows its response; a
+    close tells the number of prompts. An event that arrived on several days counts once; events without a
+    time can only break the first and the last rule.
+    """
+    events = earliest_copy(
+        silver.select("event_id", "event_date", "event_type", "event_timestamp", "conversation_id", "response_id", "turn_count")
+    ).where("conversation_id IS NOT NULL")
+    is_type = lambda kind: F.col("event_type") == kind
+    time_of = lambda kind: F.when(is_type(kind), F.col("event_timestamp"))
+    facts = events.groupBy("conversation_id").agg(
+        F.count_if(is_type("conversation_started")).alias("_starts"),
+        F.min(time_of("conversation_started")).alias("_started"),
+        F.max(time_of("conversation_closed")).alias("_closed"),
+        F.min(time_of("prompt_submitted")).alias("_prompted"),
+        F.count_if(is_type("prompt_submitted")).alias("_prompts"),
+    )
+    at = F.col("event_timestamp")
+    rules = {
+        "no_start": F.col("_starts") == 0,
+        "before_start": at < F.col("_started"),
+        "after_close": at > F.col("_closed"),
+        "no_prompt": is_type("model_response") & at.isNotNull() & ~F.coalesce(F.col("_prompted") <= at, F.lit(False)),
+        "wrong_turn_count": is_type("conversation_closed") & ~F.col("turn_count").eqNullSafe(F.col("_prompts")),
+    }
+    # Events of one kind and time break the same rules, so a long conversation meets its facts in few rows.
+    alike = events.groupBy("conversation_id", "event_type", "event_timestamp", "turn_count").agg(F.count(F.lit(1)).alias("_n"))
+    broken = F.array_compact(F.array(*[F.when(broke, F.lit(name)) for name, broke in rules.items()]))
+    found = alike.join(facts, "conversation_id").select("conversation_id", F.explode(broken).alias("violation"), "_n")
+    responses = events.where(is_type("model_response")).select(F.col("event_id").alias("response_id"), at.alias("_answered"))
+    early = (
+        events.where(is_type("feedback"))
+        .join(responses, "response_id")
+        .where(at < F.col("_answered"))
+        .select("conversation_id", F.lit("early_feedback").alias("violation"), F.lit(1).cast("bigint").alias("_n"))
+    )
+    return found.union(early).groupBy("conversation_id", "violation").agg(F.sum("_n").alias("events"))
+
+
 def server_load_by_hour(silver: DataFrame) -> DataFrame:
     """Responses that each server starts per UTC hour, the most it handles at once, and its waits.
 

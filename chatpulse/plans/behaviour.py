@@ -26,6 +26,11 @@ def server_load_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.server_load_by_hour(clean_events_of(spark, data_dir))
 
 
+def lifecycle_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversations whose events break the order of start, prompts, responses and feedback, and close."""
+    return B.lifecycle_violations(clean_events_of(spark, data_dir))
+
+
 USER_RETENTION_COHORTS_SQL = with_silver("""
 WITH logins AS (
   SELECT DISTINCT user_id, event_date FROM silver WHERE event_type = 'user_login' AND login_status = 'success'),
@@ -40,11 +45,11 @@ SELECT s.cohort_date, s.n::INTEGER AS days_since, cohort_users, coalesce(users,
 FROM spans s LEFT JOIN visits v ON v.cohort_date = s.cohort_date AND v.event_date = s.cohort_date + s.n::INTEGER
 """)
 
-_EARLIEST = """once AS (
+EARLIEST = """once AS (
   SELECT * FROM silver QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY event_date) = 1)"""
 
 CONVERSATION_TURNS_SQL = with_silver(f"""
-WITH {_EARLIEST},
+WITH {EARLIEST},
 r AS (
   SELECT *, row_number() OVER (PARTITION BY conversation_id ORDER BY event_timestamp NULLS LAST, event_id) AS turn
   FROM once WHERE event_type = 'model_response'),
@@ -64,7 +69,7 @@ FROM r LEFT JOIN p ON p.event_id = r.event_id LEFT JOIN f ON f.response_id = r.e
 """)
 
 SERVER_LOAD_BY_HOUR_SQL = with_silver(f"""
-WITH {_EARLIEST},
+WITH {EARLIEST},
 r AS (
   SELECT server_id, queue_wait_ms, total_latency_ms, epoch_us(event_timestamp) AS e,
          epoch_us(event_timestamp) - total_latency_ms * 1000 AS s
@@ -79,3 +84,26 @@ SELECT r.server_id, make_timestamptz(r.s - r.s % 3600000000) AS hour_start, coun
 FROM r JOIN loads ON loads.server_id = r.server_id AND loads.s = r.s
 GROUP BY ALL
 """)
+
+LIFECYCLE_VIOLATIONS_SQL = with_silver(f"""
+WITH {EARLIEST},
+e AS (SELECT * FROM once WHERE conversation_id IS NOT NULL),
+c AS (
+  SELECT conversation_id, count(*) FILTER (event_type = 'conversation_started') AS starts,
+         min(event_timestamp) FILTER (event_type = 'conversation_started') AS started,
+         max(event_timestamp) FILTER (event_type = 'conversation_closed') AS closed,
+         min(event_timestamp) FILTER (event_type = 'prompt_submitted') AS prompted,
+         count(*) FILTER (event_type = 'prompt_submitted') AS prompts
+  FROM e GROUP BY conversation_id),
+found AS (
+  SELECT conversation_id, 'no_start' AS violation FROM e JOIN c USING (conversation_id) WHERE starts = 0
+  UNION ALL SELECT conversation_id, 'before_start' FROM e JOIN c USING (conversation_id) WHERE event_timestamp < started
+  UNION ALL SELECT conversation_id, 'after_close' FROM e JOIN c USING (conversation_id) WHERE event_timestamp > closed
+  UNION ALL SELECT conversation_id, 'no_prompt' FROM e JOIN c USING (conversation_id)
+    WHERE event_type = 'model_response' AND event_timestamp IS NOT NULL AND NOT coalesce(prompted <= event_timestamp, false)
+  UNION ALL SELECT f.conversation_id, 'early_feedback' FROM e f JOIN e r ON r.event_id = f.response_id
+    WHERE f.event_type = 'feedback' AND r.event_type = 'model_response' AND f.event_timestamp < r.event_timestamp
+  UNION ALL SELECT conversation_id, 'wrong_turn_count' FROM e JOIN c USING (conversation_id)
+    WHERE event_type = 'conversation_closed' AND turn_count IS DISTINCT FROM prompts)
+SELECT conversation_id, violation, count(*) AS events FROM found GROUP BY ALL
+""")

@@ -1,20 +1,26 @@
-"""Retention, conversation turns and server load against reference SQL and small made-up events."""
+"""Retention, conversations, server load and cost changes against reference SQL and small made-up events."""
 
 from __future__ import annotations
 
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from chatpulse import contract
 from chatpulse.operators import behaviour
+from chatpulse.operators import costs as cost_operators
 from chatpulse.plans import behaviour as jobs
+from chatpulse.plans import costs
 from tests.oracle import assert_matches
 
 CASES = [
     (jobs.user_retention_cohorts, jobs.USER_RETENTION_COHORTS_SQL),
     (jobs.conversation_turns, jobs.CONVERSATION_TURNS_SQL),
     (jobs.server_load_by_hour, jobs.SERVER_LOAD_BY_HOUR_SQL),
+    (jobs.lifecycle_violations, jobs.LIFECYCLE_VIOLATIONS_SQL),
+    (costs.cost_change_drivers, costs.COST_CHANGE_DRIVERS_SQL),
+    (costs.cost_as_known, costs.COST_AS_KNOWN_SQL),
 ]
 
 
@@ -56,3 +62,16 @@ def test_an_id_of_two_event_types_counts_as_the_earlier(spark):
     ]
     turns = behaviour.conversation_turns(_silver(spark, rows)).collect()
     assert [(r["event_id"], r["turn"]) for r in turns] == [("b", 1)]
+
+
+def test_cost_changes_split_into_volume_usage_and_price(spark):
+    response = lambda i, day, tokens, cost: {
+        "event_id": i, "event_type": "model_response", "event_date": dt.date(2026, 6, day), "model_name": "m",
+        "model_provider": "api", "prompt_token_count": tokens, "response_token_count": 0, "estimated_cost_usd": cost,
+    }
+    # Twice the responses, each of three times the tokens, at half the price; then none.
+    rows = [response("a", 1, 1000, 2.0), response("b", 2, 3000, 3.0), response("c", 2, 3000, 3.0)]
+    rates = spark.createDataFrame([("m", 1.0, 1.0)], "model_name string, input_usd_per_1k double, output_usd_per_1k double")
+    days = [F.lit(dt.date(2026, 6, d)) for d in (1, 3)]
+    found = sorted(tuple(r)[3:] for r in cost_operators.cost_change_drivers(_silver(spark, rows), rates, *days).collect())
+    assert found == [(-6.0, -6.0, 0.0, 0.0), (4.0, 2.0, 8.0, -6.0)]
