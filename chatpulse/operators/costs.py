@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chatpulse.functions.numeric import EXACT_SUM_TYPE, exact_sum, round_half_up
+from chatpulse.functions.numeric import EXACT_SUM_TYPE, exact_sum
 from chatpulse.operators.cleaning import earliest_copy
 from chatpulse.operators.reports import SO_FAR
 
 MODEL = ("model_name", "model_provider")
 
 
+def _micro_dollars(x: Column) -> Column:
+    """Round half away from zero to six decimals; what the last bits of a double say doesn't decide a tie."""
+    return F.signum(x) * F.floor(F.round(F.abs(x) * 1e6, 3) + 0.5) / 1e6
+
+
 def cost_change_drivers(silver: DataFrame, rates: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
     """Split each model's cost change since the day before into volume, usage and price effects.
 
@@ -42,11 +47,11 @@ def cost_change_drivers(silver: DataFrame, rates: DataFrame, first_day: Column,
     n, n0, cost, cost0 = (F.col(c) for c in ("n_now", "n_before", "cost_now", "cost_before"))
     one_sided, growth = (n == 0) | (n0 == 0), F.try_divide(n, n0)
     usage = F.try_divide(F.col("priced_now"), F.when(F.col("priced_before") != 0, F.col("priced_before")))
-    effect = lambda other, value: round_half_up(F.when(one_sided, other).otherwise(value), 6)
+    effect = lambda other, value: _micro_dollars(F.when(one_sided, other).otherwise(value))
     return pairs.where((F.col("event_date") > first_day) & (F.col("event_date") <= last_day)).select(
         "event_date",
         *MODEL,
-        round_half_up(cost - cost0, 6).alias("cost_change_usd"),
+        _micro_dollars(cost - cost0).alias("cost_change_usd"),
         effect(cost - cost0, cost0 * (growth - 1)).alias("volume_effect_usd"),
         effect(F.lit(0.0), F.coalesce(cost0 * (usage - growth), cost - cost0 * growth)).alias("usage_effect_usd"),
         effect(F.lit(0.0), cost - cost0 * usage).alias("price_effect_usd"),

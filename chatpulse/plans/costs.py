@@ -48,10 +48,10 @@ e AS (
          CASE WHEN n = 0 OR n0 = 0 THEN 0 ELSE c - c0 * p / p0 END AS price
   FROM b, bounds WHERE event_date > lo AND event_date <= hi)
 SELECT event_date, model_name, model_provider,
-       sign(change) * floor(abs(change) * 1e6 + 0.5) / 1e6 AS cost_change_usd,
-       sign(volume) * floor(abs(volume) * 1e6 + 0.5) / 1e6 AS volume_effect_usd,
-       sign(usage) * floor(abs(usage) * 1e6 + 0.5) / 1e6 AS usage_effect_usd,
-       sign(price) * floor(abs(price) * 1e6 + 0.5) / 1e6 AS price_effect_usd
+       sign(change) * floor(round(abs(change) * 1e6, 3) + 0.5) / 1e6 AS cost_change_usd,
+       sign(volume) * floor(round(abs(volume) * 1e6, 3) + 0.5) / 1e6 AS volume_effect_usd,
+       sign(usage) * floor(round(abs(usage) * 1e6, 3) + 0.5) / 1e6 AS usage_effect_usd,
+       sign(price) * floor(round(abs(price) * 1e6, 3) + 0.5) / 1e6 AS price_effect_usd
 FROM e
 """)
 
