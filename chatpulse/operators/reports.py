@@ -48,7 +48,12 @@ def _earliest_order() -> Column:
 
 def conversation_lifecycle(silver: DataFrame) -> DataFrame:
     """One row per conversation tying start, prompts, responses, feedback and close together."""
-    ev = earliest_copy(silver.where(F.col("conversation_id").isNotNull()))
+    ev = earliest_copy(
+        silver.where(F.col("conversation_id").isNotNull()).select(
+            "event_id", "event_date", "event_type", "event_timestamp", "conversation_id", "user_id", "status",
+            "estimated_cost_usd", "close_reason", "turn_count", "conversation_duration_seconds",
+        )
+    )
     start, close = _et("conversation_started"), _et("conversation_closed")
     latest_close = F.when(close, _latest_order())
     agg = ev.groupBy("conversation_id").agg(
@@ -82,7 +87,12 @@ def conversation_lifecycle(silver: DataFrame) -> DataFrame:
 
 def session_summary(silver: DataFrame) -> DataFrame:
     """One row per login session: user, first and last event, activity and cost."""
-    ev = earliest_copy(silver.where(F.col("session_id").isNotNull()))
+    ev = earliest_copy(
+        silver.where(F.col("session_id").isNotNull()).select(
+            "event_id", "event_date", "event_type", "event_timestamp", "session_id", "user_id", "conversation_id",
+            "estimated_cost_usd",
+        )
+    )
     agg = ev.groupBy("session_id").agg(
         F.min_by(F.col("user_id"), _earliest_order()).alias("user_id"),
         F.min("event_timestamp").alias("first_event_at"),
@@ -196,40 +206,26 @@ def late_arrival_report(silver: DataFrame) -> DataFrame:
 def duplicate_report(bronze: DataFrame) -> DataFrame:
     """Per-day redeliveries and conflicts in the raw feed.
 
-    One aggregation turns the feed into its distinct records with their multiplicity (identical
-    redeliveries are combined map-side); every count below derives from that frame, so the raw
-    feed is scanned and shuffled once.
+    The feed is counted in steps, each on what the last one left: distinct records, then distinct
+    contents whatever their file, then ids, then days. So it is scanned once and nothing is joined.
     """
-    payload_cols = [c for c in bronze.columns if c != "source_file"]
-    records = bronze.groupBy(*bronze.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_day = records.groupBy("event_date").agg(
+    count = F.count(F.lit(1))
+    records = bronze.groupBy(*bronze.columns).agg(count.alias("_n"))
+    contents = records.groupBy(*[c for c in bronze.columns if c != "source_file"]).agg(
+        F.sum("_n").alias("_n"), count.alias("_distinct")
+    )
+    ids = contents.groupBy("event_date", "event_id").agg(
+        F.sum("_n").alias("_n"), F.sum("_distinct").alias("_distinct"), count.alias("_versions")
+    )
+    first_day = F.min("event_date").over(Window.partitionBy("event_id"))
+    named = F.col("event_id").isNotNull()
+    return ids.withColumn("_first", first_day).groupBy("event_date").agg(
         F.sum("_n").alias("records"),
-        F.count(F.lit(1)).alias("distinct_records"),
-        F.coalesce(F.sum(F.when(F.col("event_id").isNull(), F.col("_n"))), F.lit(0).cast("bigint")).alias("null_ids"),
-    )
-    per_id = (
-        records.where(F.col("event_id").isNotNull())
-        .select("event_date", "event_id", F.struct(*payload_cols).alias("_payload"))
-        .distinct()
-        .groupBy("event_date", "event_id")
-        .agg(F.count(F.lit(1)).alias("_versions"))
-    )
-    first_day = Window.partitionBy("event_id")
-    flagged = per_id.withColumn("_first", F.min("event_date").over(first_day))
-    ids = flagged.groupBy("event_date").agg(
-        F.count(F.lit(1)).alias("ids"),
-        F.count_if(F.col("_versions") >= 2).alias("conflicting_ids"),
-        F.count_if(F.col("_first") < F.col("event_date")).alias("repeated_from_earlier_day"),
-    )
-    zero = F.lit(0).cast("bigint")
-    return per_day.join(ids, "event_date", "left").select(
-        "event_date",
-        "records",
-        "distinct_records",
-        "null_ids",
-        F.coalesce("ids", zero).alias("ids"),
-        F.coalesce("conflicting_ids", zero).alias("conflicting_ids"),
-        F.coalesce("repeated_from_earlier_day", zero).alias("repeated_from_earlier_day"),
+        F.sum("_distinct").alias("distinct_records"),
+        F.coalesce(F.sum(F.when(~named, F.col("_n"))), F.lit(0).cast("bigint")).alias("null_ids"),
+        F.count_if(named).alias("ids"),
+        F.count_if(named & (F.col("_versions") >= 2)).alias("conflicting_ids"),
+        F.count_if(named & (F.col("_first") < F.col("event_date"))).alias("repeated_from_earlier_day"),
     )
 
 

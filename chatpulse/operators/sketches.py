@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatpulse.functions.numeric import round_half_up
+from chatpulse.sources.storage import shared_folder
 
 QUANTILE_ACCURACY = 10_000
 HLL_LG_K = 14
@@ -72,11 +73,14 @@ def _misra_gries(counts: pd.DataFrame, k: int) -> pd.DataFrame:
 def _partition_summary(k: int):
     def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary = pd.DataFrame({"user_id": pd.Series(dtype="object"), "n": pd.Series(dtype="int64")})
+        events = 0
         for batch in batches:
+            events += len(batch)
             batch_counts = batch["user_id"].value_counts().rename("n").reset_index()
             merged = pd.concat([summary, batch_counts]).groupby("user_id", as_index=False)["n"].sum()
             summary = _misra_gries(merged, k)
         yield summary
+        yield pd.DataFrame({"user_id": [None], "n": [events]})
 
     return summarize
 
@@ -88,9 +92,12 @@ def approx_heavy_users(silver: DataFrame, k: int = HEAVY_COUNTERS, share: float
     ``share - N/(k+1)``; the reported count is within ``N/(k+1)`` below the exact count.
     """
     users = silver.where(F.col("user_id").isNotNull()).select("user_id")
-    total = users.select(F.count(F.lit(1))).scalar()
+    shared_folder(silver.sparkSession)
     summaries = users.mapInPandas(_partition_summary(k), "user_id string, n long")
-    merged = summaries.groupBy("user_id").agg(F.sum("n").alias("n"))
+    # Kept, so that the events are read once; the row without a user counts all of them.
+    sums = summaries.groupBy("user_id").agg(F.sum("n").alias("n")).checkpoint()
+    total = F.coalesce(sums.where("user_id IS NULL").select("n").scalar(), F.lit(0))
+    merged = sums.where("user_id IS NOT NULL")
     # Final reduction: subtract the (k+1)-th largest merged counter (0 when there are at most k).
     top = merged.orderBy(F.desc("n"), "user_id").limit(k + 1)
     cut_row = top.agg(F.count(F.lit(1)).alias("c"), F.min("n").alias("m"))
