@@ -172,8 +172,9 @@ def remove_repeats(docs: DataFrame, doc_id: str, text: str, size: int = 20, cell
 
     Words lie between white space and are compared as they are. Every word goes that lies in a run
     of ``size`` words which also starts earlier: in a document of smaller id, or in the same one.
-    Ids are whole numbers; a null id counts as the largest, and rows that share an id don't remove
-    each other's words. Null and empty texts have no words.
+    Ids are whole numbers below 2 ** 62. Texts without an id come after all others, in an order of their
+    own that is the same in every run. Rows that share an id, or equal texts without one, don't remove each
+    other's words. Null and empty texts have no words.
     """
     spark = docs.sparkSession
     shared_folder(spark)
@@ -185,12 +186,13 @@ def remove_repeats(docs: DataFrame, doc_id: str, text: str, size: int = 20, cell
         bits[segment] = np.frombuffer(part, np.uint8)
     marked = spark.sparkContext.broadcast(bits.tobytes())
 
-    last = F.lit(2**63 - 1)
-    found = rows.select(F.coalesce("id", last).alias("id"), "text").mapInArrow(_candidates(size, marked), "window long, id long")
+    # Texts without an id get one each, so that none is given the windows of all the others.
+    place = F.coalesce("id", F.xxhash64("text").bitwiseAND(2**62 - 1) + 2**62)
+    found = rows.select(place.alias("id"), "text").mapInArrow(_candidates(size, marked), "window long, id long")
     firsts = found.groupBy("window").agg(F.min("id").alias("first"))
     firsts = firsts.groupBy("first").agg(F.collect_list("window").alias("first_here"))
     none = F.array().cast("array<long>")
-    joined = rows.join(firsts, F.coalesce("id", last) == F.col("first"), "left").select("id", "text", F.coalesce("first_here", none).alias("first_here"))
+    joined = rows.join(firsts, place == F.col("first"), "left").select("id", "text", F.coalesce("first_here", none).alias("first_here"))
     return joined.mapInArrow(_remove(size, marked), "id long, n_words long, n_removed long, kept string").withColumnRenamed("id", doc_id)
 
 

@@ -169,6 +169,14 @@ def test_token_shards_round_trip(spark, docs, texts, scratch_dir):
         start += len(expected)
 
 
+def test_texts_without_ids_lose_what_others_hold(spark):
+    passage = " ".join(f"shared{i}" for i in range(25))
+    texts = [f"own{i} " * 3 + passage for i in range(3000)]
+    docs = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string").repartition(4)
+    removed = Counter(r["n_removed"] for r in remove_repeats(docs, "doc_id", "text").collect())
+    assert removed == Counter({25: 2999, 0: 1})
+
+
 def test_empty_tables_give_empty_results(spark, docs, scratch_dir):
     none = docs.limit(0)
     file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
