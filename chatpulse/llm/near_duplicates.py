@@ -24,8 +24,12 @@ from chatpulse.sources.tables import read_table
 N_GRAM, THRESHOLD, TARGET_RECALL = 5, 0.8, 1 - 1e-7
 TREES, LABEL_LENGTH = 32, 16
 
-#: Documents of a prefix that are compared in one task; more are split into blocks of this size.
-BLOCK = 512
+#: Documents of a prefix that are compared in one task, and their n-grams; more are split into blocks
+#: of about this size.
+BLOCK, BLOCK_GRAMS = 512, 1 << 20
+
+#: So many documents of a block, at most, are linked to one and the same for finding classes.
+FAN = 32
 
 #: Columns of the 0/1 matrix of documents and n-grams that are held at a time.
 COLUMNS = 4096
@@ -66,7 +70,8 @@ def _label(length: int, n_gram: int):
                 continue
             keys = tree_prefixes(hashes, np.append(borders[some], borders[-1]), length).view(np.int64)
             lists = pa.ListArray.from_arrays(np.arange(0, keys.size + 1, TREES, dtype=np.int32), keys.ravel())
-            yield pa.RecordBatch.from_arrays([piece["node"].take(pa.array(some)), lists], ["node", "prefixes"])
+            sizes = pa.array(np.diff(borders)[some])
+            yield pa.RecordBatch.from_arrays([piece["node"].take(pa.array(some)), sizes, lists], ["node", "grams", "prefixes"])
 
     return run
 
@@ -93,6 +98,40 @@ def _shared(hashes: np.ndarray, document: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
+def _n_grams(texts: pa.Table, n_gram: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the texts' n-grams, and the row of each; only hashes of earlier texts stay in memory."""
+    hashes, document, before = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
+    for piece in pieces(texts.to_batches(), "text"):
+        words = split_words(piece["text"], PUNCTUATION, lower=True)
+        found, at = windows(words, n_gram, short=True)
+        hashes.append(found)
+        document.append(words.text[at] + before)
+        before += piece.num_rows
+    return np.concatenate(hashes), np.concatenate(document)
+
+
+def spanning_links(linked: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """For each row another row of its component, so that these links connect the component.
+
+    They form a tree in which no row is named more than ``FAN`` times, so that no document of a large
+    class gathers the links of all others. The first row of a component names itself.
+    """
+    n = len(node)
+    root = np.arange(n)
+    while True:
+        near = np.minimum(root, np.where(linked, root[None, :], n).min(axis=1))
+        near = near[near]
+        if (near == root).all():
+            break
+        root = near
+    order = np.lexsort((node, root))
+    first = np.searchsorted(root[order], root[order])
+    place = np.arange(n) - first
+    out = np.empty(n, np.int64)
+    out[order] = order[first + np.maximum(place - 1, 0) // FAN]
+    return out
+
+
 def _compare(threshold: float, n_gram: int):
     """Links inside one block, or between two blocks, of documents that share a prefix."""
     schema = pa.schema({"a": pa.int64(), "b": pa.int64(), "links": pa.int64()})
@@ -101,27 +140,18 @@ def _compare(threshold: float, n_gram: int):
         group = group.combine_chunks()
         n, tree = group.num_rows, group["tree"][0].as_py()
         node, block = group["node"].to_numpy(), group["block"].to_numpy()
-        words = split_words(group["text"].combine_chunks(), PUNCTUATION, lower=True)
-        hashes, at = windows(words, n_gram, short=True)
-        shared = _shared(hashes, words.text[at], n)
+        shared = _shared(*_n_grams(group, n_gram), n)
         sizes = np.diagonal(shared)
         linked = shared >= threshold * (sizes[:, None] + sizes[None, :] - shared) - 1e-6
         np.fill_diagonal(linked, False)
-        if block.min() != block.max():
+        if group["low"][0] != group["high"][0]:  # even if one of the two blocks is empty
             linked &= block[:, None] != block[None, :]
         prefixes = group["prefixes"].combine_chunks().flatten().to_numpy().reshape(n, -1)
         for earlier in prefixes[:, :tree].T:  # such pairs are compared under that tree
             linked &= earlier[:, None] != earlier[None, :]
         links = linked @ group["copies"].to_numpy()
-        root = np.arange(n)
-        while True:
-            near = np.minimum(root, np.where(linked, root[None, :], n).min(axis=1))
-            near = near[near]
-            if (near == root).all():
-                break
-            root = near
         some = links > 0
-        return pa.table([node[some], node[root[some]], links[some]], schema=schema)
+        return pa.table([node[some], node[spanning_links(linked, node)[some]], links[some]], schema=schema)
 
     return run
 
@@ -149,21 +179,22 @@ def near_duplicates(
     )
 
     length = prefix_length(threshold, recall)
-    labels = rows.select("node", "text").mapInArrow(_label(length, n_gram), "node long, prefixes array<long>")
-    labels = labels.groupBy("node").agg(F.first("prefixes").alias("prefixes")).checkpoint()
+    labels = rows.select("node", "text").mapInArrow(_label(length, n_gram), "node long, grams long, prefixes array<long>")
+    labels = labels.groupBy("node").agg(F.first("prefixes").alias("prefixes"), F.first("grams").alias("grams")).checkpoint()
 
-    placed = labels.select("node", F.posexplode("prefixes").alias("tree", "prefix"))
+    placed = labels.select("node", "grams", F.posexplode("prefixes").alias("tree", "prefix"))
     crowd = [F.count(F.lit(1)), F.bit_xor(F.xxhash64("node")), F.sum(F.shiftright(F.xxhash64("node", F.lit(1)), 24))]
-    met = placed.groupBy("tree", "prefix").agg(*(c.alias(f"c{i}") for i, c in enumerate(crowd))).where("c0 > 1")
+    blocks = F.greatest(F.ceil(F.count(F.lit(1)) / BLOCK), F.ceil(F.sum("grams") / BLOCK_GRAMS)).cast("int")
+    met = placed.groupBy("tree", "prefix").agg(blocks.alias("blocks"), *(c.alias(f"c{i}") for i, c in enumerate(crowd))).where("c0 > 1")
     # The same documents often meet in many trees. They are compared under the first.
-    met = met.groupBy("c0", "c1", "c2").agg(F.min(F.struct("tree", "prefix")).alias("at")).select("at.*", F.ceil(F.col("c0") / BLOCK).cast("int").alias("blocks"))
-    members = placed.join(met, ["tree", "prefix"]).withColumn("block", F.pmod(F.xxhash64("node", F.lit(2)), "blocks").cast("int"))
+    met = met.groupBy("c0", "c1", "c2", "blocks").agg(F.min(F.struct("tree", "prefix")).alias("at")).select("at.*", "blocks")
+    members = placed.drop("grams").join(met, ["tree", "prefix"]).withColumn("block", F.pmod(F.xxhash64("node", F.lit(2)), "blocks").cast("int"))
     members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     members = members.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other", "blocks")
 
     needed = members.select("node").distinct()
     single = rows.withColumn("keeper", F.struct("id")).join(nodes.drop("least").join(needed, "node", "left_semi"), ["node", "keeper"])
-    known = labels.join(single.drop("keeper", "id").dropDuplicates(["node"]), "node")
+    known = labels.drop("grams").join(single.drop("keeper", "id").dropDuplicates(["node"]), "node")
     found = (
         members.join(known, "node")
         .groupBy("tree", "prefix", "low", "high")

@@ -12,9 +12,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from chatpulse.llm import near_duplicates as near_duplicates_module
 from chatpulse.llm.decontaminate import contamination
 from chatpulse.llm.language import fit_language_model, predict_language
-from chatpulse.llm.near_duplicates import near_duplicates, prefix_length
+from chatpulse.llm.near_duplicates import FAN, near_duplicates, prefix_length, spanning_links
 from chatpulse.llm.quality import judge_fertility, measure_texts
 from chatpulse.llm.substring_dedup import remove_repeats
 from chatpulse.llm.tokens import TextEncoder, read_token_shards, write_token_shards
@@ -65,6 +66,23 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert all(found[i]["class_id"] == i for i, p in partners.items() if not p)
 
 
+def test_blocks_change_no_links(docs, monkeypatch):
+    whole = {tuple(r) for r in near_duplicates(docs, "doc_id", "text").collect()}
+    monkeypatch.setattr(near_duplicates_module, "BLOCK_GRAMS", 100)
+    assert {tuple(r) for r in near_duplicates(docs, "doc_id", "text").collect()} == whole
+
+
+def test_links_of_a_large_class_meet_in_no_single_document():
+    linked = np.ones((900, 900), bool)
+    linked[:300, 300:] = linked[300:, :300] = False
+    node = np.random.default_rng(0).permutation(900)
+    to = spanning_links(linked, node)
+    assert np.bincount(to).max() <= FAN + 1
+    for _ in range(10):
+        to = to[to]
+    assert set(to[:300]) == {node[:300].argmin()} and set(to[300:]) == {300 + node[300:].argmin()}
+
+
 def test_no_pair_at_the_threshold_is_missed(spark):
     # Made-up texts in pairs: 32 of a pair's 40 different five-word runs are in both.
     text = lambda i, end: " ".join([*(f"w{i}x{k}" for k in range(36)), *(f"{end}{i}x{k}" for k in range(4))])
