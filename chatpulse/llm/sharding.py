@@ -76,15 +76,18 @@ def row_at_position(position: Column, n_rows: int, seed: int = 0) -> Column:
     return _walked(position.cast("long"), n_rows, lambda x: _unpermuted(x, n_rows, seed))
 
 
+def numbering_bucket(rows: DataFrame, key: str) -> Column:
+    return F.pmod(F.xxhash64(key, row_hash(rows, 1)), F.lit(BUCKETS)).cast("int")
+
+
 def number_rows(rows: DataFrame, key: str) -> DataFrame:
     """Add ``row_number``, gapless from 0 and the same in every run over the same rows.
 
-    Rows are ordered by a hash bucket of the key, the key, and a hash of the whole row. Rows that
-    are equal in all columns get neighbouring numbers in any order.
+    Rows are ordered by a hash bucket of the whole row, the key, and another hash of the row, so
+    that rows of one key are spread like all others. Rows that are equal in all columns get
+    neighbouring numbers in any order.
     """
-    rows = rows.withColumns(
-        {"_bucket": F.pmod(F.xxhash64(key), F.lit(BUCKETS)).cast("int"), "_tie": row_hash(rows)}
-    )
+    rows = rows.withColumns({"_bucket": numbering_bucket(rows, key), "_tie": row_hash(rows)})
     order = [F.col(key), F.col("_tie")]
     numbered = running_sum(rows, F.lit(1), [], "_bucket", order, "row_number")
     return numbered.withColumn("row_number", F.col("row_number") - 1).drop("_bucket", "_tie")

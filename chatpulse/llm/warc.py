@@ -15,6 +15,7 @@ import html
 import re
 import uuid
 import zlib
+from collections.abc import Iterator
 from urllib.parse import urljoin
 
 import pyarrow as pa
@@ -22,14 +23,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Elements whose content isn't text of the page, and elements that end a line.
-HIDDEN = re.compile(r"<!--.*?-->|<(script|style|template|noscript|head)\b.*?</\1\s*>", re.S | re.I)
-BREAK = re.compile(
-    r"</?(?:address|article|aside|blockquote|br|dd|div|dl|dt|fieldset|figure|footer|form|h[1-6]|header|hr|li|main|nav|ol|p|pre|section|table|tr|ul)\b[^>]*>",
-    re.I,
+HIDDEN = "script style template noscript head".split()
+BREAKS = frozenset(
+    "address article aside blockquote br dd div dl dt fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr li main nav ol p pre section table tr ul".split()
 )
-TAG = re.compile(r"<[/!?a-zA-Z][^>]*>")
-TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
-LINK = re.compile(r"""<a\b[^>]*?\shref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
+TAG = re.compile(r"<(?:!--|(/?)([a-zA-Z][a-zA-Z0-9]*)\b|[/!?a-zA-Z])")
+CLOSING = {name: re.compile(rf"</{name}\s*>", re.I) for name in [*HIDDEN, "title"]} | {"!--": re.compile("-->")}
+TITLE = re.compile(r"<title\b[^>]*>", re.I)
+ANCHOR = re.compile(r"<a\b", re.I)
+ADDRESS = re.compile(r"\shref\s*=", re.I)
+VALUE = re.compile(r"""\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""")
 CHARSET = re.compile(r"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
 CHUNK = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 
@@ -96,12 +99,49 @@ def split_response(http: bytes) -> tuple[str, list[tuple[str, str]], bytes | Non
 
 
 def plain_text(page: str) -> str:
-    """The visible text of a page: one line per block, white space joined, entities resolved."""
-    text = TAG.sub("", BREAK.sub("\n", HIDDEN.sub(" ", page).replace("\n", " ")))
-    lines = (" ".join(line.split()) for line in html.unescape(text).split("\n"))
+    """The visible text of a page: one line per block, white space joined, entities resolved.
+
+    The page is read once from start to end, also if nothing in it is ever closed: what has no end
+    after one place has none after later places either.
+    """
+    parts, at, last, unclosed = [], 0, page.rfind(">") + 1, set()
+    while tag := TAG.search(page, at, last):
+        parts.append(page[at : tag.start()].replace("\n", " "))
+        name = "!--" if tag[0] == "<!--" else (tag[2] or "").lower()
+        end = None
+        if name in CLOSING and name != "title" and not tag[1] and name not in unclosed:
+            end = CLOSING[name].search(page, tag.end())
+            if end is None:
+                unclosed.add(name)
+        parts.append("\n" if name in BREAKS else " " if end else "")
+        at = end.end() if end else page.index(">", tag.start()) + 1
+    parts.append(page[at:].replace("\n", " "))
+    lines = (" ".join(line.split()) for line in html.unescape("".join(parts)).split("\n"))
     return "\n".join(line for line in lines if line)
 
 
+def page_title(page: str) -> str | None:
+    start = TITLE.search(page, 0, page.rfind(">") + 1)
+    end = start and CLOSING["title"].search(page, start.end())
+    return " ".join(html.unescape(page[start.end() : end.start()]).split()) if end else None
+
+
+def page_links(page: str) -> Iterator[str]:
+    """The addresses that the page's anchors name, in order. This too reads the page once."""
+    at = 0
+    while anchor := ANCHOR.search(page, at):
+        at = anchor.end()
+        end = page.find(">", at)
+        end = len(page) if end < 0 else end
+        while address := ADDRESS.search(page, at, end):
+            at = address.end()
+            if value := VALUE.match(page, at):
+                yield html.unescape(next(filter(None, value.groups()), ""))
+                end = value.end()
+                break
+        at = max(at, end)
+
+
 def digest(block: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
 
@@ -141,10 +181,10 @@ def derive(source: dict) -> list[tuple[str, ...]]:
         except LookupError:
             text = body.decode("utf-8", "replace")
         if not kind.startswith("text/plain"):
-            if title := TITLE.search(text):
-                about.append(("title", " ".join(html.unescape(title[1]).split())))
-            for link in LINK.finditer(text):
-                address = html.unescape(next(filter(None, link.groups()), ""))
+            title = page_title(text)
+            if title is not None:
+                about.append(("title", title))
+            for address in page_links(text):
                 try:
                     about.append(("outlink", urljoin(source["target_uri"] or "", address)))
                 except ValueError:

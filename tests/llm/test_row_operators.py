@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from chatpulse.llm.mixing import mix_sources, repeat_rows
-from chatpulse.llm.sharding import assign_shards, row_at_position, shuffled_position
+from chatpulse.llm.sharding import assign_shards, numbering_bucket, row_at_position, shuffled_position
 from chatpulse.llm.url_filter import UrlRule, judge_urls, site_rule, word_rule
-from chatpulse.llm.warc import derive, derive_records, digest, plain_text
+from chatpulse.llm.warc import derive, derive_records, digest, page_links, page_title, plain_text
 
 
 @pytest.mark.parametrize("n", [1, 2, 3, 10, 101, 5000])
@@ -37,6 +38,14 @@ def test_shards_are_equal_and_slots_gapless(spark):
     assert assign_shards(rows.limit(0), "id", 10).isEmpty()
 
 
+def test_rows_of_one_key_are_numbered_in_many_buckets(spark):
+    # A bucket is numbered by one task, so a key of a third of all rows must not have a single one.
+    rows = spark.range(3000).select(F.lit(None).cast("long").alias("id"), F.col("id").cast("string").alias("text"))
+    widest = rows.select(numbering_bucket(rows, "id").alias("b")).groupBy("b").count().agg(F.max("count")).first()[0]
+    assert widest < 10
+    assert assign_shards(rows, "id", 7).select("row_number").distinct().count() == 3000
+
+
 def test_mix_comes_near_its_targets(spark):
     sizes = {"a": [5] * 300, "b": [1, 2, 3] * 20, None: [7] * 40 + [None]}
     rows = [(i, s, n) for s, all_sizes in sizes.items() for i, n in enumerate(all_sizes)]
@@ -105,6 +114,22 @@ def test_archive_records_name_their_response(spark):
     assert all(line in about["block"].split("\r\n") for line in ("http-X-Made-Up: yes", "title: T & t", "outlink: http://h/x"))
 
 
+def test_pages_that_close_nothing_are_read_once():
+    # Made-up broken pages: elements, comments, tags and quotes without an end.
+    assert plain_text("a<script>b<p>c<!-- d<br>e") == "ab\nce"  # an open comment ends like a tag
+    assert plain_text("a<!-- <p> -->b<STYLE>x</style >c<header>d</header>e < f > g") == "a b c\nd\ne < f > g"
+    assert [*page_links("<a class=x href=/1>1</a><a href='2>3'><a name=y><a\nHREF = \"&amp;\"><b href=no><a href=>")] == ["/1", "2>3", "&"]
+    assert page_title("<title>one") is None and page_title("<title x> a\n&lt; </title>") == "a <"
+
+    def seconds(page: str) -> float:
+        start = time.process_time()
+        plain_text(page), page_title(page), [*page_links(page)]
+        return time.process_time() - start
+
+    for part in ("<script>", "<!--", "<a ", "<title>", "<", "</p", " href=", "<head x"):
+        assert seconds(part * 100_000) < 5  # a scan to the end from each of them would take minutes
+
+
 def test_archive_bodies_are_unpacked():
     page = b"<p>One</p><p>two</p>" * 9
     raw = zlib.compress(page)[2:-4]
