@@ -7,13 +7,13 @@ the tables; the test suite runs both and compares.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatpulse import contract
 from chatpulse.functions.numeric import round_half_up
 from chatpulse.operators import cleaning as C
-from chatpulse.sources.storage import materialized_silver
+from chatpulse.sources.storage import materialized_silver, newest_silver
 from chatpulse.sources.tables import TELEMETRY_EVENTS, read_rate_card, read_telemetry, table_path
 
 
@@ -27,6 +27,12 @@ def clean_events_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialized_silver(spark, table_path(data_dir, TELEMETRY_EVENTS), lambda: read_telemetry(spark, data_dir))
 
 
+def newest_clean_events(spark: SparkSession, data_dir: str, n: int, wanted: Column) -> DataFrame:
+    """Silver events of the days that hold the ``n`` newest of those ``wanted``, and perhaps more."""
+    path = table_path(data_dir, TELEMETRY_EVENTS)
+    return newest_silver(spark, path, lambda: read_telemetry(spark, data_dir), n, wanted)
+
+
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (arrival day, event id), the first copy by type then file name."""
     return C.dedup_keep_first(read_telemetry(spark, data_dir))

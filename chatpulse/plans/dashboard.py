@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from chatpulse.operators import analytics as A
 from chatpulse.operators import gold as G
-from chatpulse.plans.cleaning import CLEAN_EVENTS_SQL, clean_events_of, with_silver
+from chatpulse.plans.cleaning import CLEAN_EVENTS_SQL, clean_events_of, newest_clean_events, with_silver
 from chatpulse.plans.gold import (
     CONVERSATION_STATS_BODY,
     FEEDBACK_CATEGORIES_BODY,
@@ -127,9 +127,14 @@ def feedback_by_latency(spark: SparkSession, data_dir: str, a: DateLike = None,
 def recent_events(
     spark: SparkSession, data_dir: str, event_type: str | None = None, n: int = 100, d: DateLike = None
 ) -> DataFrame:
-    """The n newest clean events across all days (or of day ``d``), optionally of one type."""
-    day = None if d is None else F.lit(as_date(d))
-    return A.recent_events(clean_events_of(spark, data_dir), event_type, n, day)
+    """The n newest clean events across all days (or of day ``d``), optionally of one type.
+
+    Only the days that can hold them are read.
+    """
+    if d is not None:
+        return A.recent_events(clean_events_of(spark, data_dir), event_type, n, F.lit(as_date(d)))
+    wanted = F.lit(True) if event_type is None else F.col("event_type") == event_type
+    return A.recent_events(newest_clean_events(spark, data_dir, n, wanted), event_type, n)
 
 
 def recent_feedback(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:

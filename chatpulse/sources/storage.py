@@ -365,6 +365,28 @@ def materialized_silver(spark: SparkSession, source_path: str, feed: Callable[[]
     return _read_silver(spark, *_silver_days(spark, source_path, feed))
 
 
+def newest_silver(
+    spark: SparkSession, source_path: str, feed: Callable[[], DataFrame], n: int, wanted: Column
+) -> DataFrame:
+    """Silver of so many days that the ``n`` newest of the rows ``wanted`` are among them.
+
+    Arrival days are taken in the order of the newest event that they hold, late and early ones included.
+    Once ``n`` rows are newer than all that the next day holds, older days can't add any. Days are tried
+    one, two, four and so on at a time, so a rare kind of event costs about twice one narrow scan at most.
+    """
+    base, days = _silver_days(spark, source_path, feed)
+    held = [d for d in days if d["has_rows"]]
+    # A day whose newest event isn't known could hold any.
+    held.sort(key=lambda d: (d["newest"] is not None, -(d["newest"] or 0)))
+    taken = 1
+    while taken < len(held):
+        rows, older = _read_silver(spark, base, held[:taken]).where(wanted), held[taken]["newest"]
+        if older is not None and rows.where(F.unix_micros("event_timestamp") > older).limit(n).count() == n:
+            break
+        taken *= 2
+    return _read_silver(spark, base, held[:taken]).where(wanted)
+
+
 def materialized_gold(
     spark: SparkSession,
     source_path: str,
@@ -443,7 +465,8 @@ def _read_silver(spark: SparkSession, base: str, days: list[Row]) -> DataFrame:
     return rows.select(*contract.COLUMNS)
 
 
-_INDEX = "event_date date, files string, build string, has_rows boolean"
+#: ``newest`` is the day's latest event time, in microseconds since 1970.
+_INDEX = "event_date date, files string, build string, has_rows boolean, newest long"
 
 
 def _build_changed_days(
@@ -458,7 +481,7 @@ def _build_changed_days(
     if known is None:
         known = spark.createDataFrame([], _INDEX)
     usable = known.where(F.col("build").isin(list(whole_builds))).groupBy("event_date", "files").agg(
-        F.max(F.struct("build", "has_rows")).alias("_b")
+        F.max(F.struct("build", "has_rows", "newest")).alias("_b")
     )
     # One row per calendar day.
     found = days.join(usable, ["event_date", "files"], "left").select("event_date", "files", "_b.*").collect()
@@ -474,9 +497,7 @@ def _build_changed_days(
         .parquet(f"{base}/rows/{build}")
     )
     written = set(FileStore(spark).list_dirs(f"{base}/rows/{build}"))
-    return [
-        d
-        if d["build"] is not None
-        else Row(**d.asDict() | {"build": build, "has_rows": f"event_date={d['event_date']}" in written})
-        for d in found
-    ]
+    new = [Row(**d.asDict() | {"build": build, "has_rows": f"event_date={d['event_date']}" in written}) for d in found if d["build"] is None]
+    newest = F.max(F.unix_micros("event_timestamp"))
+    times = dict(_read_silver(spark, base, new).groupBy("event_date").agg(newest).collect())
+    return [d for d in found if d["build"] is not None] + [Row(**d.asDict() | {"newest": times.get(d["event_date"])}) for d in new]

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from chatpulse.operators import analytics as A
 from chatpulse.operators import cleaning as C
 from chatpulse.operators import gold as G
 from chatpulse.plans import cleaning as PC
@@ -71,3 +74,22 @@ def test_dashboards_read_stored_days_and_build_only_changed_ones(spark, sf0001,
     assert rows(D.model_perf_trend(spark, scratch_dir)) == rows(G.model_perf(C.clean_events(feed)))
     stats = D.conversation_stats_day(spark, scratch_dir).collect()
     assert [(r["event_date"].day, r["total_conversations_started"]) for r in stats] == [(3, 0)]
+
+
+def test_newest_events_are_found_without_reading_old_days(spark, sf001):
+    silver = PC.clean_events_of(spark, sf001)
+    newest = PC.newest_clean_events(spark, sf001, 100, F.lit(True))
+    assert len(newest.inputFiles()) < len(silver.inputFiles()) / 3
+    for event_type, n in ((None, 1), (None, 3000), ("feedback", 40), ("feedback", 10**6), ("no such type", 5)):
+        found = D.recent_events(spark, sf001, event_type, n).select("event_date", "event_id").collect()
+        assert found == A.recent_events(silver, event_type, n).select("event_date", "event_id").collect()
+
+
+def test_a_late_delivery_can_hold_the_newest_event(spark, sf0001, scratch_dir):
+    # Made up for the test: the first arrival day gets one event of the far future.
+    feed = spark.read.parquet(f"{sf0001}/telemetry_events.parquet").where("event_date <= '2026-06-12'")
+    one = PC.clean_events_of(spark, sf0001).where("event_date = '2026-06-01'").first()["event_id"]
+    time = F.when((F.col("event_id") == one) & (F.col("event_date") == "2026-06-01"), "2027-01-01T00:00:00Z")
+    feed.withColumn("event_timestamp", F.coalesce(time, "event_timestamp")).write.parquet(f"{scratch_dir}/telemetry_events.parquet")
+    found = D.recent_events(spark, scratch_dir, n=3).collect()
+    assert found[0]["event_id"] == one and len(found) == 3
