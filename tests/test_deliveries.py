@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -99,6 +100,23 @@ def test_a_missing_landing_folder_is_no_input(spark, scratch_dir):
     assert K.landing_folder_to_silver(spark, f"{scratch_dir}/none", f"{scratch_dir}/lake").count() == 0
 
 
+def test_landing_files_are_found_and_read_by_tasks(spark, scratch_dir):
+    # Files made up for this test; hidden ones and those outside a day's folder are no landing files.
+    files = {"2026-06-01/a b%20.json": b"{}", "2026-06-02/b.json": b"", "old/2026-06-03/c.json": b"\xe9"}
+    others = ["2026-06-01/_d.json", "_tmp/2026-06-01/e.json", "2026-06-01/f.txt", "g.json", "old/h.json"]
+    for name, content in (files | dict.fromkeys(others, b"{}")).items():
+        path = Path(scratch_dir, "landing", name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content)
+    found = read_landing_folder(spark, f"{scratch_dir}/landing")
+    rows = found.select("file_path", F.col("content").cast("binary")).collect()
+    assert {r[0]: bytes(r[1]) for r in rows} == {name.removeprefix("old/"): content for name, content in files.items()}
+    assert len(rows) == len(files)
+    assert read_landing_folder(spark, f"{scratch_dir}/landing/2026-06-02").select("file_name").collect() == [("b.json",)]
+    # The driver holds no list of the files.
+    assert found.inputFiles() == []
+
+
 def test_only_numbers_fill_number_columns(spark):
     # Documents made up for this test.
     values = [5, "5", " 5", 5.5, "5d", "NaN", True, None, 12345678901234567]
