@@ -94,3 +94,18 @@ def test_only_days_of_changed_files_are_cleaned_again(spark, sf0001, scratch_dir
     second = build()
     assert {f for f in second.inputFiles() if f"event_date={new}" not in f} == first
     assert sorted(map(str, second.collect())) == sorted(map(str, cleaning.clean_events(spark, scratch_dir).collect()))
+
+
+def test_a_large_feed_is_cleaned_without_sorting_it_before_the_shuffle(spark):
+    login = {f: next(iter(contract.ENUMS.get(f, ["x"]))) for f in contract.REQUIRED["user_login"]}
+    event = lambda i, file: login | {
+        "event_id": i, "event_type": "user_login", "event_date": dt.date(2026, 6, 1), "source_file": file, "session_id": file
+    }
+    few = [event(str(i // 2), f"{i}.json") for i in range(2400)] + [event(None, "none.json")]
+    often = [event("often", f"{i:02d}.json") for i in range(40)]
+    rows = lambda df: sorted(map(str, df.collect()))
+    for records in (few, few + often, few[-1:]):
+        feed = _feed(spark, records)
+        assert rows(cleaning.C.clean_feed(feed)) == rows(cleaning.C.clean_events(feed))
+    plan = cleaning.C.clean_feed(_feed(spark, few))._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" in plan.split("Exchange")[0] and "Sort" not in plan.split("Exchange")[-1]
