@@ -90,7 +90,7 @@ def refresh_batch(
         .where(F.col("event_date").isin(days))
         .select(*contract.BRONZE_COLUMNS)
     )
-    silver = C.clean_events(bronze)
+    silver = C.clean_feed(bronze)
     replace_days(spark, silver, lake.silver, days, sort_within=("event_timestamp",))
     replace_days(spark, C.silver_rejects(bronze), lake.quarantine, days)
     stored = read_stored(spark, lake.silver, contract.SILVER_SCHEMA).where(F.col("event_date").isin(days))
