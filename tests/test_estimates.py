@@ -60,3 +60,9 @@ def test_latency_quantiles_rank_error(spark, sf001):
             tol = math.ceil(0.01 * n)
             ranks = [i for i, v in enumerate(values) if v == r[col]]
             assert ranks and min(abs(i - target) for i in ranks) <= tol
+
+
+def test_classifier_joins_its_examples_once(spark, sf001):
+    scored = E.satisfaction_classifier(spark, sf001)
+    assert "Join" not in scored._jdf.queryExecution().executedPlan().toString()
+    assert all(0 <= r["score"] <= 1 for r in scored.collect())
