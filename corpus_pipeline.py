@@ -17,6 +17,7 @@ from chatpulse.llm.mixing import mix_sources, repeat_rows, word_count
 from chatpulse.llm.near_duplicates import near_duplicates
 from chatpulse.llm.ordering import row_hash
 from chatpulse.llm.sharding import assign_shards
+from chatpulse.operators.cleaning import one_per_key
 from chatpulse.sources.storage import run_folder
 from chatpulse.sources.tables import read_table
 
@@ -47,8 +48,12 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The document of smallest id of each group of near copies; repeated rows become one."""
     keyed = docs.select(whole_row(docs), identity(), "text")
-    others = near_duplicates(keyed, "key", "text").where("key != class_id").select("key")
-    return keyed.join(others, "key", "left_anti").dropDuplicates(["key"]).select("doc.*")
+    found = run_folder(spark, "near-copies")
+    near_duplicates(keyed, "key", "text").where("key != class_id").select("key").write.parquet(found)
+    others = spark.read.parquet(found)
+    # Documents without copies, which are most, are not shuffled.
+    pick = lambda rows: rows.join(others, "key", "left_anti").dropDuplicates(["key"])
+    return one_per_key(keyed.drop("text"), ["key"], pick, also=others).select("doc.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
