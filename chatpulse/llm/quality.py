@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatpulse.llm.joins import join_small
-from chatpulse.llm.vocabulary import DistinctEncoder
+from chatpulse.llm.vocabulary import DistinctEncoder, in_a_row
 from chatpulse.llm.words import BYTE_VALUES, SPACE, join_words, pieces, span_hashes, split_words, windows
 from chatpulse.sources.storage import shared_folder
 from chatpulse.sources.tables import read_table
@@ -61,7 +61,7 @@ def _measure(model_file: str):
 
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         is_byte = np.array([model.is_byte(i) or model.is_unknown(i) for i in range(model.vocab_size())])
-        encoder = DistinctEncoder(lambda words: model.encode(words, num_threads=1))
+        encoder = DistinctEncoder(lambda words: in_a_row(model.encode(words.to_pylist(), num_threads=1)))
         for piece in pieces(batches, "text"):
             n, words = piece.num_rows, split_words(piece["text"], SPACE)
             n_words = np.diff(words.first)

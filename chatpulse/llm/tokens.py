@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from chatpulse.llm.vocabulary import DistinctEncoder
+from chatpulse.llm.vocabulary import DistinctEncoder, in_a_row
 from chatpulse.llm.wavelet import dump_shard, load_shard
 from chatpulse.llm.words import pieces, text_bytes
 from chatpulse.sources.storage import run_folder
@@ -52,6 +52,12 @@ def _cuts(data: np.ndarray) -> np.ndarray:
     return cut
 
 
+def _texts(data: np.ndarray, borders: np.ndarray) -> pa.Array:
+    """The strings between borders in UTF-8 bytes."""
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(borders)), pa.py_buffer(np.ascontiguousarray(data))]
+    return pa.Array.from_buffers(pa.large_string(), len(borders) - 1, buffers)
+
+
 class TextEncoder:
     """Whole texts to ids of a byte-level vocabulary, encoding each distinct word once."""
 
@@ -62,23 +68,40 @@ class TextEncoder:
         tokenizer = Tokenizer.from_file(file)
         # The special tokens' own strings must not be cut apart.
         self._special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
-        self._encode = lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        self._words = DistinctEncoder(self._encode)
+        self._encode = lambda texts: in_a_row([e.ids for e in tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)])
+        # A token of a byte-level vocabulary has one character for each byte.
+        vocabulary = tokenizer.get_vocab()
+        self._bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._words = DistinctEncoder(self._encode_joined)
+
+    def _holds_special(self, texts: pa.Array) -> np.ndarray:
+        found = np.zeros(len(texts), bool)
+        for special in self._special:
+            found |= pc.match_substring(texts, special).to_numpy(zero_copy_only=False)
+        return found
+
+    def _encode_joined(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Encode many words as few texts, joined where no token can reach across."""
+        data, offsets = text_bytes(words)
+        apart = ~_cuts(data)[offsets]
+        apart[[0, -1]] = True
+        texts = _texts(data, offsets[apart])
+        if self._holds_special(texts).any():
+            return self._encode(words)
+        ids, _ = self._encode(texts)
+        return ids, np.diff(np.searchsorted(np.cumsum(self._bytes[ids]), offsets, "right"))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in a row, and how many each has. Null is an empty text."""
         texts = pc.fill_null(texts, "")
-        whole = np.zeros(len(texts), bool)
-        for special in self._special:
-            whole |= pc.match_substring(texts, special).to_numpy(zero_copy_only=False)
         data, offsets = text_bytes(texts)
         cut = _cuts(data)
-        for i in np.flatnonzero(whole):
+        for i in np.flatnonzero(self._holds_special(texts)):
             cut[offsets[i] : offsets[i + 1]] = False
         cut[offsets] = True
         borders = np.flatnonzero(cut)
-        buffers = [None, pa.py_buffer(borders), pa.py_buffer(np.ascontiguousarray(data))]
-        ids, count = self._words(pa.Array.from_buffers(pa.large_string(), len(borders) - 1, buffers))
+        ids, count = self._words(_texts(data, borders))
         before = np.concatenate(([0], np.cumsum(count)))
         return ids, np.diff(before[np.searchsorted(borders, offsets)])
 

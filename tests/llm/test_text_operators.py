@@ -187,6 +187,21 @@ def test_token_shards_round_trip(spark, docs, texts, scratch_dir):
         start += len(expected)
 
 
+def test_new_words_are_encoded_as_few_texts():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, tokenizer = TextEncoder(file), Tokenizer.from_file(file)
+    given, encode = [], encoder._encode
+    encoder._encode = lambda texts: given.append(len(texts)) or encode(texts)
+    words = ["".join(random.Random(i).choices("abÉ9'-", k=7)) for i in range(500)]
+    # The last texts make a special token's string if put together.
+    for texts in ([" ".join(words), words[0]], ["<|endoftext", "|> a", *words[:3]]):
+        ids, length = encoder(pa.array(texts))
+        assert [x.tolist() for x in np.split(ids, np.cumsum(length)[:-1])] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert given[0] < 20
+
+
 def test_texts_without_ids_lose_what_others_hold(spark):
     passage = " ".join(f"shared{i}" for i in range(25))
     texts = [f"own{i} " * 3 + passage for i in range(3000)]
