@@ -8,7 +8,7 @@ sums, so that all probabilities after it add up to one.
 Counts lie in tables of many buckets, dealt so that a context with many pairs fills several buckets and a
 rare one shares its bucket. Documents ask a bucket for all their pairs in it at once. Words and pairs that
 make up more than one in ``COMMON`` of the training tokens are few by that very rule; every task has
-them at hand. All other words are a class of their own as contexts, and within it follow their counts.
+them at hand. The others are looked up in their buckets. Scores don't depend on which words are common.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chatpulse.llm.packed import PACKED, by_bucket, count_keys, pack_keys, squeeze, unpack_keys, unsqueeze
@@ -28,10 +28,16 @@ from chatpulse.sources.storage import run_folder
 from chatpulse.sources.tables import read_table
 
 #: No more words, and no more pairs, than this can each be more than one in so many tokens.
-COMMON = 1 << 21
+COMMON = 1 << 22
 
-#: A pair of classes is one number, the context's above the word's.
-CLASS_BITS = np.uint64(22)
+#: A pair of common words is one number, the context's above the word's.
+WORD_BITS = np.uint64(23)
+
+#: Marks the numbers of words that aren't common, which are their hashes.
+RARE = np.uint64(1 << 63)
+
+#: In place of a word, asks for the context alone.
+ANY = np.int64(-1)
 
 #: About this many tokens' pairs, or characters' words, go to one bucket.
 BUCKET_TOKENS, BUCKET_CHARS = 1 << 22, 1 << 26
@@ -77,62 +83,86 @@ class Vocabulary:
     word_buckets: int
 
     @property
-    def rare(self) -> int:
-        """The class of all other words; the next number is the start of a text."""
+    def start(self) -> int:
+        """The number of a text's start as a context; common words have the numbers below."""
         return len(self.words)
 
     @property
     def total(self) -> int:
-        """The weights of all words and one unknown word together."""
+        """The weights of all words and one unknown word together; a word weighs one more than its count."""
         return self.tokens + self.types + 1
 
-    def weights(self) -> np.ndarray:
-        """Each class's share of ``total``: every word weighs one more than its count."""
-        own = self.counts + 1
-        return np.append(own, self.total - own.sum())
-
-    def classes(self, words: np.ndarray) -> np.ndarray:
-        if not self.rare:
-            return np.zeros(len(words), np.int64)
-        at = np.minimum(np.searchsorted(self.words, words), self.rare - 1)
-        return np.where(self.words[at] == words, at, self.rare)
+    def numbers(self, words: np.ndarray) -> np.ndarray:
+        """Common words' places in ``words``, and negative numbers for all others."""
+        rare = (words | RARE).view(np.int64)
+        if not self.start:
+            return rare
+        at = np.minimum(np.searchsorted(self.words, words), self.start - 1)
+        return np.where(self.words[at] == words, at, rare)
 
     def pairs(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
-        """The tokens' pairs, contexts, classes, hashes and texts."""
+        """The tokens' contexts and words as numbers, the words' hashes, and the tokens' texts."""
         words, text, starts = text_tokens(texts)
-        word = self.classes(words)
+        word = self.numbers(words)
         context = np.roll(word, 1)
-        context[starts] = self.rare + 1
-        return context.astype(np.uint64) << CLASS_BITS | word.astype(np.uint64), context, word, words, text
+        context[starts] = self.start
+        return context, word, words, text
 
     def pair_bucket(self, pairs: np.ndarray) -> np.ndarray:
-        """Contexts lie in a row, each as long as its count; a pair has a fixed place within its context."""
-        length = np.concatenate((self.counts, [self.tokens - self.counts.sum(), self.texts]))
-        context = (pairs >> CLASS_BITS).astype(np.int64)
+        """Common contexts lie in a row, each as long as its count; a pair has a fixed place within its context."""
+        length = np.append(self.counts, self.texts)
+        context = (pairs >> WORD_BITS).astype(np.int64)
         within = (mix(pairs) >> np.uint64(11)).astype(np.float64) * 2.0**-53
         place = (np.cumsum(length) - length)[context] + (within * length[context]).astype(np.int64)
         return self.word_buckets + place // BUCKET_TOKENS
 
+    def rare_bucket(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """All pairs of a rare context lie in one bucket, those of common ones are dealt by their rare word."""
+        buckets = 1 + self.tokens // BUCKET_TOKENS
+        first = self.word_buckets + 1 + (self.tokens + self.texts) // BUCKET_TOKENS
+        place = mix(np.where(context < 0, context, word).view(np.uint64)) % np.uint64(buckets)
+        return first + place.astype(np.int64) + np.where(context < 0, 0, buckets)
+
+
+def _common_pairs(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return context.astype(np.uint64) << WORD_BITS | word.astype(np.uint64)
+
+
+def _rare_keys(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(mix(context.view(np.uint64) + END) ^ word.view(np.uint64))
+
 
 @dataclass(frozen=True)
 class BackoffModel:
-    """``folder`` holds the tables of counts; the arrays have a number per context."""
+    """``folder`` holds the tables of counts; the arrays of logarithms have a number per common context."""
 
     folder: str
     vocabulary: Vocabulary
     discounts: np.ndarray
     log_total: np.ndarray
     log_backoff: np.ndarray
-    whole: np.ndarray
     common_pairs: np.ndarray
     common_gains: np.ndarray
 
-    def gains(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """How much more likely, in powers of ten, the pairs are than by backing off."""
-        context, word = (pairs >> CLASS_BITS).astype(np.int64), (pairs & (np.uint64(1) << CLASS_BITS) - np.uint64(1)).astype(np.int64)
-        kept = np.where(self.whole[context], 1.0, self.discounts[np.minimum(counts, DISCOUNTED + 1)])
-        lower = np.log10(self.vocabulary.weights()[word]) - np.log10(self.vocabulary.total)
-        return np.log10(kept * counts) - self.log_total[context] - self.log_backoff[context] - lower
+    def freed(self, counts: np.ndarray) -> np.ndarray:
+        """How much of their counts pairs leave to words unseen after their context."""
+        return counts * (1 - self.discounts[np.minimum(counts, DISCOUNTED + 1)])
+
+    def context_logs(self, tokens: np.ndarray, freed: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each context's total, and its factor for words unseen after it; ``seen`` is the weight of the others."""
+        # Where no pair is discounted, one more token leaves something for unseen words.
+        spare = np.where(freed > 0, 0.0, 1.0)
+        left = np.log10(freed + spare) - np.log10(tokens + spare)
+        return np.log10(tokens + spare), left - np.log10(self.vocabulary.total - seen) + np.log10(self.vocabulary.total)
+
+    def gains(self, counts: np.ndarray, weights: np.ndarray, log_total: np.ndarray, log_backoff: np.ndarray) -> np.ndarray:
+        """How much more likely, in powers of ten, pairs are than by backing off."""
+        kept = np.log10(counts - self.freed(counts))
+        return kept - log_total - log_backoff - np.log10(weights) + np.log10(self.vocabulary.total)
+
+    def common_pair_gains(self, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        context, word = (pairs >> WORD_BITS).astype(np.int64), (pairs & (np.uint64(1) << WORD_BITS) - np.uint64(1)).astype(np.int64)
+        return self.gains(counts, self.vocabulary.counts[word] + 1, self.log_total[context], self.log_backoff[context])
 
 
 def discounts(seen: list[int]) -> np.ndarray:
@@ -150,19 +180,19 @@ def discounts(seen: list[int]) -> np.ndarray:
     return keep
 
 
-_SUMS = ["tokens", "types", "seen", *(f"seen_{r}" for r in range(1, DISCOUNTED + 2))]
+_SUMS = ["tokens", "seen", *(f"seen_{r}" for r in range(1, DISCOUNTED + 2))]
 
 
 def _contexts(weights: np.ndarray):
-    """Sums over each context's pairs; a context lies in few buckets."""
+    """Sums over each common context's pairs with common words; a context lies in few buckets."""
 
     def run(batches):
         for batch in batches:
             for n, keys, numbers in zip(batch["n"].to_pylist(), batch["keys"].to_pylist(), batch["numbers"].to_pylist()):
                 pairs, counts = unpack_keys(keys, n), unsqueeze(numbers, n, np.int64)
-                context, word = pairs >> CLASS_BITS, pairs & (np.uint64(1) << CLASS_BITS) - np.uint64(1)
+                context, word = pairs >> WORD_BITS, pairs & (np.uint64(1) << WORD_BITS) - np.uint64(1)
                 first = np.flatnonzero(np.append(True, context[1:] != context[:-1]))
-                values = [counts, np.ones(n, np.int64), weights[word.astype(np.int64)]]
+                values = [counts, weights[word.astype(np.int64)]]
                 values += [(counts == r).astype(np.int64) for r in range(1, DISCOUNTED + 2)]
                 columns = [context[first].astype(np.int64), *(np.add.reduceat(v, first) for v in values)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["context", *_SUMS])
@@ -199,6 +229,29 @@ def _totals(batches):
         yield pa.RecordBatch.from_arrays([pa.array(tokens, pa.int64()), batch["n"]], ["tokens", "types"])
 
 
+def _count_rare_pairs(texts: DataFrame, shared) -> DataFrame:
+    """``context``, ``word``, ``n`` and the word's ``weight`` for each pair with a word that isn't common.
+
+    All tokens of a rare word meet in one task, which so knows the word's count, and those of a rare
+    context and a common word meet by their context. Neither can be many.
+    """
+
+    def run(batches):
+        vocabulary = shared.value
+        for piece in pieces(batches, "text"):
+            context, word, _, _ = vocabulary.pairs(piece["text"])
+            rare = (context < 0) | (word < 0)
+            context, word = context[rare], word[rare]
+            weight = np.append(vocabulary.counts + 1, 0)[np.where(word < 0, -1, word)]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (context, word, weight)], ["context", "word", "weight"])
+
+    met = F.when(F.col("word") < 0, F.col("word")).otherwise(F.col("context"))
+    rows = texts.mapInArrow(run, "context long, word long, weight long").withColumn("met", met).repartition("met")
+    pairs = rows.groupBy("met", "word", "context", "weight").agg(F.count(F.lit(1)).alias("n"))
+    of_word = F.sum("n").over(Window.partitionBy("met", "word")) + 1
+    return pairs.select("context", "word", "n", F.when(F.col("word") < 0, of_word).otherwise(F.col("weight")).alias("weight"))
+
+
 def fit_backoff(spark: SparkSession, docs: DataFrame, text: str, folder: str) -> BackoffModel:
     """Learn from whole texts; ``folder`` must be new and shared. Null is an empty text: an end only."""
     texts = docs.select(F.col(text).alias("text"))
@@ -213,44 +266,40 @@ def fit_backoff(spark: SparkSession, docs: DataFrame, text: str, folder: str) ->
 
     def pairs(batches):
         for piece in pieces(batches, "text"):
-            yield shared.value.pairs(piece["text"])[0]
+            context, word, _, _ = shared.value.pairs(piece["text"])
+            common = (context >= 0) & (word >= 0)
+            yield _common_pairs(context[common], word[common])
 
     count_keys(texts, pairs, lambda keys: shared.value.pair_bucket(keys)).write.parquet(f"{folder}/pairs")
-    counted = spark.read.parquet(f"{folder}/pairs")
-    weights = vocabulary.weights()
-    sums = counted.mapInArrow(_contexts(weights), ", ".join(f"{c} long" for c in ["context", *_SUMS]))
-    sums.groupBy("context").agg(*[F.sum(c).alias(c) for c in _SUMS]).write.parquet(f"{folder}/contexts")
-    contexts = spark.read.parquet(f"{folder}/contexts")
-    seen = contexts.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in _SUMS[3:]]).first()
-    keep = discounts(list(seen))
-    freed = sum((r * (1 - keep[r]) * F.col(f"seen_{r}") for r in range(1, DISCOUNTED + 1)), F.lit(0.0))
-    # A row per class of words.
-    table = contexts.select("context", "tokens", "types", "seen", freed.alias("freed")).toArrow()
-    return _with_contexts(counted, folder, vocabulary, keep, {c: table[c].to_numpy() for c in table.column_names})
+    _count_rare_pairs(texts, shared).write.parquet(f"{folder}/rare_pairs")
+    counted, rare = spark.read.parquet(f"{folder}/pairs"), spark.read.parquet(f"{folder}/rare_pairs")
+    seen = [F.count_if(F.col("n") == r).alias(f"seen_{r}") for r in range(1, DISCOUNTED + 2)]
+    of_common = counted.mapInArrow(_contexts(vocabulary.counts + 1), ", ".join(f"{c} long" for c in ["context", *_SUMS]))
+    of_rare = rare.where("context >= 0").groupBy("context").agg(F.sum("n").alias("tokens"), F.sum("weight").alias("seen"), *seen)
+    # A row per common word.
+    table = of_common.union(of_rare).groupBy("context").agg(*[F.sum(c).alias(c) for c in _SUMS]).toArrow()
+    sums = {c: table[c].to_numpy() for c in table.column_names}
+    others = rare.where("context < 0").agg(*seen).first()
+    keep = discounts([int(sums[f"seen_{r}"].sum()) + others[f"seen_{r}"] for r in range(1, DISCOUNTED + 2)])
+    return _with_contexts(counted, folder, vocabulary, keep, sums)
 
 
 def _with_contexts(counted: DataFrame, folder: str, vocabulary: Vocabulary, keep: np.ndarray, sums: dict[str, np.ndarray]) -> BackoffModel:
-    size = vocabulary.rare + 2
-    log_total, log_backoff, whole = np.zeros(size), np.zeros(size), np.zeros(size, bool)
-    at, tokens, freed = sums["context"], sums["tokens"].astype(float), sums["freed"]
-    # After a context that every class has followed, nothing is left to back off to.
-    every = sums["types"] == vocabulary.rare + 1
-    # Where no pair is discounted, one more token leaves something for unseen words.
-    spare = np.where(every | (freed > 0), 0.0, 1.0)
-    whole[at], log_total[at] = every, np.log10(tokens + spare)
-    unseen = np.where(every, vocabulary.total, vocabulary.total - sums["seen"])
-    left = np.where(every, 1.0, (freed + spare) / (tokens + spare))
-    log_backoff[at] = np.log10(left) - np.log10(unseen) + np.log10(vocabulary.total)
+    log_total, log_backoff = np.zeros((2, vocabulary.start + 1))
     pairs, counts = _common(counted, vocabulary.tokens)
-    model = BackoffModel(folder, vocabulary, keep, log_total, log_backoff, whole, pairs, np.zeros(0))
-    return BackoffModel(folder, vocabulary, keep, log_total, log_backoff, whole, pairs, model.gains(pairs, counts))
+    model = BackoffModel(folder, vocabulary, keep, log_total, log_backoff, pairs, np.zeros(len(pairs)))
+    freed = sum(sums[f"seen_{r}"] * r * (1 - keep[r]) for r in range(1, DISCOUNTED + 1))
+    log_total[sums["context"]], log_backoff[sums["context"]] = model.context_logs(sums["tokens"], freed, sums["seen"])
+    model.common_gains[:] = model.common_pair_gains(pairs, counts)
+    return model
 
 
 # --- Scoring ----------------------------------------------------------------------------------
 
 #: ``kind`` tells a bucket of the tables from what a block of documents asks of it and knows by itself.
+#: Pairs with a rare word are in one table if their context is common, and in another if it is rare.
 #: Answers are of the kind of their bucket. ``block`` numbers the blocks of documents.
-WORD_TABLE, PAIR_TABLE, ASKED, KNOWN = range(4)
+WORD_TABLE, PAIR_TABLE, RARE_WORDS, RARE_CONTEXTS, ASKED, KNOWN = range(6)
 _MESSAGE = f"kind int, block long, {PACKED}"
 _SCORES = "id long, n_tokens long, n_known long, base_score double, score double"
 
@@ -264,61 +313,126 @@ def _ask(shared):
     def run(batches):
         model: BackoffModel = shared.value
         vocabulary = model.vocabulary
-        gain_of_one = np.append(np.log10(vocabulary.counts + 1), 0.0)
+        # The last numbers stand for rare words.
+        gain_of_one, log_backoff = np.append(np.log10(vocabulary.counts + 1), 0.0), np.append(model.log_backoff, 0.0)
         block = TaskContext.get().partitionId() << 32
-        facts, words, pairs, docs, tokens = [], [], [], 0, 0
+        facts, asked, docs, tokens = [], [], 0, 0
 
         def close():
             rows = [(KNOWN, block, block, docs, b"", squeeze(np.concatenate(facts, axis=1).ravel()))]
-            for asked, deal in ((words, _word_bucket(vocabulary.word_buckets)), (pairs, vocabulary.pair_bucket)):
-                keys, doc = (np.concatenate(x) for x in zip(*asked))
-                order = np.argsort(keys, kind="stable")
-                rows += [(ASKED, block, *row) for row in by_bucket(deal(keys[order]), keys[order], doc[order])]
+            buckets, keys, doc = (np.concatenate(x) for x in zip(*asked))
+            order = np.argsort(keys, kind="stable")
+            rows += [(ASKED, block, *row) for row in by_bucket(buckets[order], keys[order], doc[order])]
             return _messages(rows)
 
         for piece in pieces(batches, "text"):
             n = piece.num_rows
-            pair, context, word, hashes, text = vocabulary.pairs(piece["text"])
-            rare = word == vocabulary.rare
-            base = gain_of_one[word] - np.log10(vocabulary.total)
-            score = base + model.log_backoff[context]
-            asked = np.ones(len(pair), bool)
+            context, word, hashes, text = vocabulary.pairs(piece["text"])
+            rare, rare_context, doc = word < 0, context < 0, text + docs
+            base = gain_of_one[np.where(rare, -1, word)] - np.log10(vocabulary.total)
+            score = base + log_backoff[np.where(rare_context, -1, context)]
+            common = np.flatnonzero(~rare & ~rare_context)
+            pair = _common_pairs(context[common], word[common])
             if len(model.common_pairs):
                 at = np.minimum(np.searchsorted(model.common_pairs, pair), len(model.common_pairs) - 1)
-                asked = model.common_pairs[at] != pair
-                score += np.where(asked, 0.0, model.common_gains[at])
+                known = model.common_pairs[at] == pair
+                score[common[known]] += model.common_gains[at[known]]
+                common, pair = common[~known], pair[~known]
             ids = pc.fill_null(piece["id"], NO_ID).to_numpy()
             counts = [ids, np.bincount(text, minlength=n), np.bincount(text[~rare], minlength=n)]
             sums = [np.bincount(text, weights=x, minlength=n).view(np.int64) for x in (base, score)]
             facts.append(np.stack([*counts, *sums]))
-            words.append((hashes[rare], text[rare] + docs))
-            pairs.append((pair[asked], text[asked] + docs))
-            docs, tokens = docs + n, tokens + len(pair)
+            asked.append((_word_bucket(vocabulary.word_buckets)(hashes[rare]), hashes[rare], doc[rare]))
+            asked.append((vocabulary.pair_bucket(pair), pair, doc[common]))
+            for on, after in ((rare | rare_context, word), (rare_context, np.full(len(word), ANY))):
+                asked.append((vocabulary.rare_bucket(context[on], after[on]), _rare_keys(context[on], after[on]), doc[on]))
+            docs, tokens = docs + n, tokens + len(word)
             if tokens >= BLOCK_TOKENS:
                 yield close()
                 block += 1
-                facts, words, pairs, docs, tokens = [], [], [], 0, 0
+                facts, asked, docs, tokens = [], [], 0, 0
         if docs:
             yield close()
 
     return run
 
 
+def _deal_rare_pairs(shared):
+    """Packed rows of rare contexts' pairs, and of what common contexts' pairs with rare words gain."""
+
+    def run(batches):
+        model: BackoffModel = shared.value
+        held, size = [], 0
+
+        def rows() -> pa.RecordBatch:
+            context, word, n, weight = (np.concatenate(x) for x in zip(*held))
+            on, out = context < 0, []
+            gains = model.gains(n[~on], weight[~on], model.log_total[context[~on]], model.log_backoff[context[~on]])
+            tables = [(RARE_WORDS, ~on, _rare_keys(context[~on], word[~on]), [gains.view(np.int64)])]
+            tables.append((RARE_CONTEXTS, on, context[on].view(np.uint64), [word[on], n[on], weight[on]]))
+            for kind, part, keys, numbers in tables:
+                bucket = model.vocabulary.rare_bucket(context[part], word[part])
+                order = np.lexsort((keys, bucket))
+                bucket, keys, numbers = bucket[order], keys[order], np.stack(numbers)[:, order]
+                borders = [0, *(np.flatnonzero(np.diff(bucket)) + 1), len(bucket)]
+                for a, b in zip(borders[:-1], borders[1:]):
+                    if b > a:
+                        out.append((kind, 0, int(bucket[a]), int(b - a), pack_keys(keys[a:b]), squeeze(numbers[:, a:b].ravel())))
+            return _messages(out)
+
+        for batch in batches:
+            if batch.num_rows:
+                held.append([batch[c].to_numpy() for c in ("context", "word", "n", "weight")])
+                size += batch.num_rows
+            if size >= BLOCK_TOKENS:
+                yield rows()
+                held, size = [], 0
+        if held:
+            yield rows()
+
+    return run
+
+
+def _table(model: BackoffModel, kind: int, rows: list[tuple[int, bytes, bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of a bucket in order, and what each adds to a score."""
+    keys = np.concatenate([unpack_keys(k, n) for n, k, _ in rows])
+    width = 3 if kind == RARE_CONTEXTS else 1
+    numbers = np.concatenate([unsqueeze(x, width * n, np.int64).reshape(width, n) for n, _, x in rows], axis=1)
+    if kind == WORD_TABLE:
+        return keys, np.log10(numbers[0] + 1)
+    if kind == PAIR_TABLE:
+        return keys, model.common_pair_gains(keys, numbers[0])
+    gains = numbers[0].view(float)
+    if kind == RARE_CONTEXTS:
+        order = np.argsort(keys, kind="stable")
+        context, (word, n, weight) = keys[order].view(np.int64), numbers[:, order]
+        first = np.flatnonzero(np.append(True, context[1:] != context[:-1]))
+        logs = model.context_logs(*(np.add.reduceat(x, first) for x in (n, model.freed(n), weight)))
+        log_total, log_backoff = (np.repeat(x, np.diff(first, append=len(n))) for x in logs)
+        keys = np.concatenate((_rare_keys(context, word), _rare_keys(context[first], np.full(len(first), ANY))))
+        gains = np.concatenate((model.gains(n, weight, log_total, log_backoff), logs[1]))
+    order = np.argsort(keys)
+    return keys[order], gains[order]
+
+
 def _answer(shared):
     """Add up, for each block, what its documents gain from a bucket; pass on what they know already."""
 
     def run(batches):
         model: BackoffModel = shared.value
-        bucket, held, table, gains = None, None, None, None
+        bucket, held, rows, table, gains = None, None, [], None, None
         for batch in batches:
             answers = []
             for kind, block, b, n, keys, numbers in zip(*(batch[c].to_pylist() for c in batch.schema.names)):
                 if kind == KNOWN:
                     answers.append((kind, block, b, n, keys, numbers))
                 elif kind != ASKED:
-                    bucket, held, table, counts = b, kind, unpack_keys(keys, n), unsqueeze(numbers, n, np.int64)
-                    gains = np.log10(counts + 1) if kind == WORD_TABLE else model.gains(table, counts)
+                    if b != bucket:
+                        bucket, held, rows = b, kind, []
+                    rows.append((n, keys, numbers))
                 elif b == bucket:
+                    if rows:
+                        (table, gains), rows = _table(model, held, rows), []
                     keys, docs = unpack_keys(keys, n), unsqueeze(numbers, n, np.int64)
                     at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
                     known = table[at] == keys
@@ -373,6 +487,7 @@ def score_texts(spark: SparkSession, docs: DataFrame, doc_id: str, text: str, mo
     for kind, name in tables:
         table = spark.read.parquet(f"{model.folder}/{name}")
         messages = messages.union(table.select(F.lit(kind).alias("kind"), F.lit(0).cast("long").alias("block"), *table.columns))
+    messages = messages.union(spark.read.parquet(f"{model.folder}/rare_pairs").mapInArrow(_deal_rare_pairs(shared), _MESSAGE))
     answers = messages.repartition("bucket").sortWithinPartitions("bucket", "kind").mapInArrow(_answer(shared), _MESSAGE)
     by_block = answers.repartition("block").sortWithinPartitions("block", F.desc("kind"))
     return by_block.mapInArrow(_gather, _SCORES).withColumnRenamed("id", doc_id)

@@ -92,37 +92,29 @@ def _tokens(text: str | None) -> list[str]:
     return [*(w.translate(LOWER) for w in re.findall(r"[^\x20\x09-\x0D]+", text or "")), "</end>"]
 
 
-def _plain_model(texts: list[str | None], least: int):
+def _plain_model(texts: list[str | None]):
     """The probability of a token after another, worked out from its definition."""
     count = Counter(w for t in texts for w in _tokens(t))
     total = sum(count.values()) + len(count) + 1
-    common = {w for w in count if count[w] >= least}
-    kind = lambda w: w if w in common else "rare"
-    weight = Counter()
-    for w in [*count, "never seen"]:
-        weight[kind(w)] += count[w] + 1
-    pairs = Counter((kind(a), kind(b)) if a else ("start", kind(b)) for t in texts for a, b in zip([None, *_tokens(t)], _tokens(t)))
+    weight = Counter({w: n + 1 for w, n in count.items()}) + Counter({"never seen": 1})
+    pairs = Counter((a, b) for t in texts for a, b in zip([None, *_tokens(t)], _tokens(t)))
     keep = discounts([sum(n == r for n in pairs.values()) for r in range(1, 7)])
 
-    def of_kind(word, after):
+    def probability(word, after):
         seen = {b: n for (a, b), n in pairs.items() if a == after}
+        word = word if word in count else "never seen"
         if not seen:
             return weight[word] / total
-        whole = len(seen) == len(weight)
-        kept = {b: n * (1 if whole else keep[min(n, 6)]) for b, n in seen.items()}
-        size = sum(seen.values()) + (not whole and sum(kept.values()) == sum(seen.values()))
+        kept = {b: n * keep[min(n, 6)] for b, n in seen.items()}
+        size = sum(seen.values()) + (sum(kept.values()) == sum(seen.values()))
         if word in seen:
             return kept[word] / size
         return (1 - sum(kept.values()) / size) * weight[word] / sum(w for b, w in weight.items() if b not in seen)
 
-    def probability(word, after):
-        share = (count[word] + 1) / weight["rare"] if kind(word) == "rare" else 1
-        return of_kind(kind(word), "start" if after is None else kind(after)) * share
-
     return probability, count, total
 
 
-@pytest.mark.parametrize("common", [1 << 21, 500])
+@pytest.mark.parametrize("common", [1 << 21, 500, 1])
 def test_scores_match_the_definition(spark, scratch_dir, monkeypatch, common):
     monkeypatch.setattr(backoff, "COMMON", common)
     monkeypatch.setattr(backoff, "BUCKET_TOKENS", 4000)
@@ -136,7 +128,7 @@ def test_scores_match_the_definition(spark, scratch_dir, monkeypatch, common):
     model = fit_backoff(spark, spark.read.parquet(f"{scratch_dir}/train"), "text", f"{scratch_dir}/model")
     found = score_texts(spark, spark.read.parquet(f"{scratch_dir}/docs"), "doc_id", "text", model).collect()
 
-    probability, count, total = _plain_model(training, max(1, math.ceil(model.vocabulary.tokens / common)))
+    probability, count, total = _plain_model(training)
     for after in [None, "</end>", *list(count)[:20]]:
         if after != "</end>":
             assert sum(probability(w, after) for w in [*count, "never seen"]) == pytest.approx(1)
