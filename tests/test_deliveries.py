@@ -13,7 +13,7 @@ from chatpulse.operators import cleaning as C
 from chatpulse.operators import landing as L
 from chatpulse.plans import deliveries as D
 from chatpulse.plans import lake as K
-from chatpulse.sources.storage import read_stored
+from chatpulse.sources.storage import read_stored, table_versions
 from chatpulse.sources.tables import read_landing_folder, read_telemetry
 
 FIRST_DAYS = "event_date <= '2026-06-04'"
@@ -62,6 +62,18 @@ def test_erasure_leaves_a_build_of_the_other_records(spark, odd_dir, scratch_dir
     assert totals["conversation_stats"] == len({r["event_date"] for r in records})
 
 
+def test_erasure_replaces_the_feed_in_one_step(spark, scratch_dir):
+    # Records made up for this test: user, session and file; some have no user.
+    records = [("u", "s", "1"), (None, "s", "2"), ("v", "s", "3"), (None, "t", "4"), (None, None, "5")]
+    values = [{"event_date": dt.date(2026, 6, 1), "user_id": u, "session_id": s, "source_file": f} for u, s, f in records]
+    feed = spark.createDataFrame([tuple(v.get(c) for c in contract.BRONZE_SCHEMA.names) for v in values], contract.BRONZE_SCHEMA)
+    D.store_delivery(spark, feed, scratch_dir, "all")
+    D.refresh_changed_days(spark, scratch_dir)
+    D.erase_user(spark, scratch_dir, "u")
+    assert {r["source_file"] for r in D.read_feed(spark, scratch_dir).collect()} == {"3", "4", "5"}
+    assert table_versions(spark, f"{scratch_dir}/feed") == [1, 2]
+
+
 def test_drift_tells_unknown_missing_and_wrongly_typed_fields(spark):
     # Documents made up for this test.
     common = {"event_id": "1", "event_timestamp": None, "event_date": "2026-06-01", "schema_version": "2.0"}
