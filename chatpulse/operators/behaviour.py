@@ -58,13 +58,10 @@ def conversation_turns(silver: DataFrame) -> DataFrame:
             "response_id", "feedback_type", "rating_value",
         )
     )
-    responses = once.where("event_type = 'model_response'").select(
-        "event_id", "conversation_id", "model_name", "status", "total_latency_ms", "estimated_cost_usd"
-    )
+    responses = place_in_conversation(once, "model_name", "status", "total_latency_ms", "estimated_cost_usd")
     feedback = feedback_per_response(once).select(F.col("_rid").alias("event_id"), "fb_rows", "rated", "rating_sum")
     return (
-        responses.join(place_in_conversation(once), "event_id")
-        .join(feedback, "event_id", "left")
+        responses.join(feedback, "event_id", "left")
         .select(
             "event_id",
             "conversation_id",

@@ -361,13 +361,17 @@ def feedback_by_model(silver: DataFrame) -> DataFrame:
     )
 
 
-def place_in_conversation(events: DataFrame) -> DataFrame:
+#: Events without a time come after those of every hour.
+NO_HOUR = 1 << 62
+
+
+def place_in_conversation(events: DataFrame, *columns: str) -> DataFrame:
     """Each response's turn in its conversation and the latest prompt not after it.
 
     ``events`` holds prompts and responses, each id once. Turns follow the time, those without a
     time last, then the id. Among prompts of one time the greatest id counts; a response without a
     time has no prompt. A conversation is split by the hour, so that a very long one is many tasks.
-    Returns event_id, turn, prompt_event_id and prompt_category.
+    Returns event_id, conversation_id, turn, prompt_event_id, prompt_category and the given columns of the response.
     """
     is_response = F.col("event_type") == "model_response"
     timed = F.col("event_timestamp").isNotNull()
@@ -378,7 +382,8 @@ def place_in_conversation(events: DataFrame) -> DataFrame:
         "event_timestamp",
         is_response.cast("int").alias("_response"),
         F.when(~is_response, prompt).alias("_prompt"),
-        F.floor(F.unix_micros("event_timestamp") / 3_600_000_000).alias("_hour"),
+        F.coalesce(F.floor(F.unix_micros("event_timestamp") / 3_600_000_000), F.lit(NO_HOUR)).alias("_hour"),
+        *columns,
     )
     order = (F.col("event_timestamp").asc_nulls_last(), "_response", "event_id")
     in_piece = Window.partitionBy("conversation_id", "_hour").orderBy(*order).rowsBetween(*SO_FAR)
@@ -391,20 +396,21 @@ def place_in_conversation(events: DataFrame) -> DataFrame:
         F.sum("_response").alias("_responses"),
         F.max_by("_prompt", F.when(F.col("_prompt").isNotNull(), F.struct("event_timestamp", "event_id"))).alias("_last"),
     )
-    earlier = Window.partitionBy("conversation_id").orderBy(F.col("_hour").asc_nulls_last()).rowsBetween(*BEFORE)
+    earlier = Window.partitionBy("conversation_id").orderBy("_hour").rowsBetween(*BEFORE)
     carried = pieces.select(
-        F.col("conversation_id").alias("_conversation"),
-        F.col("_hour").alias("_piece"),
+        "conversation_id",
+        "_hour",
         F.coalesce(F.sum("_responses").over(earlier), F.lit(0)).alias("_turns_before"),
         F.last("_last", ignorenulls=True).over(earlier).alias("_prompt_before"),
     )
-    same_piece = (F.col("conversation_id") == F.col("_conversation")) & F.col("_hour").eqNullSafe(F.col("_piece"))
     answered = F.when(timed, F.coalesce("_latest", "_prompt_before"))
-    return placed.join(carried, same_piece).select(
+    return placed.join(carried, ["conversation_id", "_hour"]).select(
         "event_id",
+        "conversation_id",
         (F.col("_turn") + F.col("_turns_before")).alias("turn"),
         answered["id"].alias("prompt_event_id"),
         answered["category"].alias("prompt_category"),
+        *columns,
     )
 
 

@@ -64,6 +64,24 @@ def test_an_id_of_two_event_types_counts_as_the_earlier(spark):
     assert [(r["event_id"], r["turn"]) for r in turns] == [("b", 1)]
 
 
+def test_turns_carry_the_columns_of_their_response(spark):
+    at = dt.datetime(2026, 6, 1, 9)
+    event = lambda i, kind, time, **more: {
+        "event_id": i, "event_type": kind, "event_date": at.date(), "conversation_id": "c", "event_timestamp": time, **more,
+    }
+    # Made-up events; the last response has no time, so it comes last and has no prompt.
+    rows = [
+        event("p", "prompt_submitted", at, prompt_category="math"),
+        event("a", "model_response", at + dt.timedelta(hours=2), model_name="m"),
+        event("b", "model_response", None, model_name="n"),
+    ]
+    turns = behaviour.conversation_turns(_silver(spark, rows))
+    found = sorted((r["turn"], r["event_id"], r["model_name"], r["prompt_event_id"]) for r in turns.collect())
+    assert found == [(1, "a", "m", "p"), (2, "b", "n", None)]
+    # Responses meet what came before in their conversation, and their feedback, but not themselves.
+    assert turns._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 2
+
+
 def test_cost_changes_split_into_volume_usage_and_price(spark):
     response = lambda i, day, tokens, cost: {
         "event_id": i, "event_type": "model_response", "event_date": dt.date(2026, 6, day), "model_name": "m",
