@@ -90,9 +90,10 @@ def refresh_batch(
         .where(F.col("event_date").isin(days))
         .select(*contract.BRONZE_COLUMNS)
     )
-    silver = C.clean_feed(bronze)
-    replace_days(spark, silver, lake.silver, days, sort_within=("event_timestamp",))
-    replace_days(spark, C.silver_rejects(bronze), lake.quarantine, days)
+    with C.repeated_ids(bronze) as repeated:
+        silver = C.clean_feed(bronze, repeated)
+        replace_days(spark, silver, lake.silver, days, sort_within=("event_timestamp",))
+        replace_days(spark, C.silver_rejects(bronze, repeated), lake.quarantine, days)
     stored = read_stored(spark, lake.silver, contract.SILVER_SCHEMA).where(F.col("event_date").isin(days))
     for name, build in tables.items():
         replace_days(spark, build(stored), lake.table(name), days)
